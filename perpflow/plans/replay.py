@@ -13,10 +13,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perpflow import feeds
+from perpflow import feeds, schemas
 from perpflow.operators import aggregate, events
+from perpflow.operators import ingest as ingest_ops
 from perpflow.operators.latest import latest_revisions
 from perpflow.plans import batch
+from perpflow.plans import ingest as ingest_jobs
+from perpflow.sinks import append, topic
+from perpflow.sources import backfill
+from perpflow.streaming import decode
+from perpflow.streaming import jobs as stream_jobs
 from perpflow.sources.tables import Bounds, TableFolder, Warehouse, new_run_folder
 
 # Run stamp of a replay (2026-06-01T00:00:00Z) and, where a job needs a
@@ -193,3 +199,150 @@ def binance_market_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_to_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _warehouse(spark, data_dir, "raw-to-hourly", layered=False)
     return batch.raw_to_hourly(_folder(spark, data_dir), out, REPLAY_RUN_MS, ALL)
+
+
+# Ingest from recorded pages ----------------------------------------------
+
+def _ingest(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
+    out = _warehouse(spark, data_dir, f"{feed.name}-ingest", layered=False)
+    responses = _folder(spark, data_dir).read("api_responses")
+    return ingest_jobs.ingest_feed(responses, out, feed, REPLAY_RUN_MS).rows
+
+
+def binance_kline_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, feeds.BINANCE_KLINE)
+
+
+def binance_funding_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, feeds.BINANCE_FUNDING)
+
+
+def binance_oi_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, feeds.BINANCE_OI)
+
+
+def bybit_kline_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, feeds.BYBIT_KLINE)
+
+
+def bybit_funding_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, feeds.BYBIT_FUNDING)
+
+
+def bybit_oi_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, feeds.BYBIT_OI)
+
+
+def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest_jobs.ingest_rejects(_folder(spark, data_dir).read("api_responses"))
+
+
+def pages_to_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _warehouse(spark, data_dir, "pages-to-hourly", layered=False)
+    responses = _folder(spark, data_dir).read("api_responses")
+    return ingest_jobs.pages_to_hourly(responses, out, REPLAY_RUN_MS, REPLAY_RUN2_MS, ALL)
+
+
+def binance_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest_ops.binance_instruments(_folder(spark, data_dir).read("api_responses"))
+
+
+def bybit_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest_ops.bybit_instruments(_folder(spark, data_dir).read("api_responses"))
+
+
+def market_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = _folder(spark, data_dir)
+    return ingest_ops.market_universe(folder.read("configured_markets"), folder.read("api_responses"))
+
+
+# Backfill bookkeeping -----------------------------------------------------
+
+# Backfill range of a replay: the whole of 2025 UTC, both ends inclusive.
+REPLAY_BACKFILL_START_MS = 1_735_689_600_000
+REPLAY_BACKFILL_END_MS = 1_767_225_599_999
+
+
+def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page-sized requests for every market of both exchanges' candle and
+    funding ingests over the replay's backfill range."""
+    universe = market_universe(spark, data_dir)
+    plans = [
+        backfill.backfill_plan(universe, exchange, feed, REPLAY_BACKFILL_START_MS, REPLAY_BACKFILL_END_MS)
+        for exchange in ("binance", "bybit")
+        for feed in ("kline", "funding")
+    ]
+    out = plans[0]
+    for p in plans[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def backfill_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backfill.backfill_progress(_folder(spark, data_dir).read("api_responses"))
+
+
+def backfill_remaining(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backfill.backfill_remaining(_folder(spark, data_dir).read("api_responses"))
+
+
+# Topic and streams --------------------------------------------------------
+
+def _topic_file(data_dir: str) -> str:
+    """The stored topic file as a one-file glob, which a file stream accepts
+    where it would refuse a plain file path."""
+    return f"{data_dir.rstrip('/')}/event_messages[.]parquet"
+
+
+def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    messages = _folder(spark, data_dir).read("event_messages")
+    return decode.flatten(decode.decoded_events(messages), REPLAY_RUN_MS)
+
+
+def message_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decode.dead_letters(_folder(spark, data_dir).read("event_messages"))
+
+
+def event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_folder(spark, "event-publish")
+    events_flat = batch.all_exchange_events(_folder(spark, data_dir), REPLAY_RUN_MS, ALL)
+    topic.publish(events_flat, f"{root}/topic", REPLAY_RUN_MS)
+    return topic.published_events(topic.read_topic(spark, f"{root}/topic"))
+
+
+def event_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_folder(spark, "event-stream")
+    out = Warehouse(spark, f"{root}/tables")
+    query = stream_jobs.start_event_ingest(spark, _topic_file(data_dir), out, f"{root}/checkpoint")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return out.read("futures_exchanges_events_1h")
+
+
+def event_stream_drain(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_folder(spark, "event-drain")
+    out = Warehouse(spark, f"{root}/tables")
+    # A second run on the same checkpoint finds nothing new and appends nothing.
+    for _ in range(2):
+        stream_jobs.drain_events(spark, _topic_file(data_dir), out, f"{root}/checkpoint")
+    return out.read("futures_exchanges_events_1h")
+
+
+def hourly_stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_folder(spark, "hourly-stream")
+    out = Warehouse(spark, f"{root}/tables", base=_folder(spark, data_dir))
+    query = stream_jobs.start_hourly_refresh(
+        spark, _topic_file(data_dir), out, f"{root}/checkpoint", available_now=True
+    )
+    query.awaitTermination()
+    return aggregate.hourly_current(out.read("futures_aggregates_1h"))
+
+
+def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _warehouse(spark, data_dir, "table-append", layered=False)
+    batch_rows = _folder(spark, data_dir).read("futures_exchanges_events_1h")
+    append.append_checked(out, "futures_exchanges_events_1h", batch_rows, schemas.EVENT_TABLE_REQUIRED,
+                          REPLAY_RUN_MS)
+    return out.read("futures_exchanges_events_1h")

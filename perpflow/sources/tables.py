@@ -150,13 +150,17 @@ class Warehouse:
         fields += [T.StructField("dt", T.StringType()), T.StructField("write_id", T.StringType())]
         return T.StructType(fields)
 
-    def scan_own(self, name: str, bounds: Bounds, column: str | None = None) -> DataFrame:
-        """Rows written to this warehouse, range-filtered with day pruning."""
+    def scan_own(self, name: str, bounds: Bounds, column: str | None = None,
+                 exclude_write: str | None = None) -> DataFrame:
+        """Rows written to this warehouse, range-filtered with day pruning,
+        optionally leaving out the rows of one write."""
         schema = table_schema(name)
         try:
             df = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
         except AnalysisException:
             return _empty(self.spark, schema)
+        if exclude_write is not None:
+            df = df.where(F.col("write_id") != exclude_write)
         column = column or time_column(name)
         if bounds.lo is not None or bounds.hi is not None:
             if column is None:
