@@ -128,15 +128,19 @@ def hourly_merge_upsert(target: DataFrame, event_table: DataFrame, out: Warehous
 
 def raw_to_hourly(store: Store, out: Warehouse, run_ms: int, bounds: Bounds | None = None) -> DataFrame:
     """Direct route end to end in one batch: the six raw tables through
-    newest revisions and events to the hourly table. The events are appended
-    to the event table first; the hourly rows are computed from those written
-    events, so the two tables agree even if the job is retried."""
+    newest revisions and events to the hourly table. The events are computed
+    once and persisted; they are appended to the event table and merged into
+    hourly rows from the same persisted rows. Both writes use a write id of
+    the run, so a retried run replaces its own output."""
     bounds = bounds or Bounds.lookback(run_ms)
     wid = f"raw-to-hourly-{run_ms}"
-    out.append("futures_exchanges_events_1h", all_exchange_events(store, run_ms, bounds), write_id=wid)
-    written = out.written("futures_exchanges_events_1h", wid)
-    hourly = aggregate.stamped(aggregate.hourly_market_aggregates(written), run_ms)
-    out.append("futures_aggregates_1h", hourly, write_id=wid)
+    flat = all_exchange_events(store, run_ms, bounds).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        out.append("futures_exchanges_events_1h", flat, write_id=wid)
+        hourly = aggregate.stamped(aggregate.hourly_market_aggregates(flat), run_ms)
+        out.append("futures_aggregates_1h", hourly, write_id=wid)
+    finally:
+        flat.unpersist()
     return out.written("futures_aggregates_1h", wid)
 
 

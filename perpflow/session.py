@@ -6,12 +6,16 @@ from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC so that day partitions and time text are
 # zone-free, adaptive execution to coalesce small shuffles and split skewed
-# ones at run time, and no web UI.
+# ones at run time, and no web UI. Coalesced partitions may be as small as
+# 256 KB so that a write of many small day folders still runs in parallel;
+# large inputs are unaffected.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.ui.enabled": "false",
 }

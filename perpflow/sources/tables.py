@@ -196,9 +196,13 @@ class Warehouse:
             dt = F.lit(_day(stamp_ms))
         else:
             dt = day_of(F.unix_millis(F.current_timestamp()))
-        return conform(df, table_schema(name)).withColumn("dt", F.coalesce(dt, F.lit("unknown"))).withColumn(
+        rows = conform(df, table_schema(name)).withColumn("dt", F.coalesce(dt, F.lit("unknown"))).withColumn(
             "write_id", F.lit(write_id)
         )
+        # Cluster rows by day before writing, so each day folder gets a few
+        # well-sized files instead of one small file per task. Adaptive
+        # execution coalesces small days and splits a day that is too big.
+        return rows.hint("rebalance", "dt")
 
     def append(self, name: str, df: DataFrame, write_id: str | None = None, stamp_ms: int | None = None) -> str:
         """Append ``df`` to table ``name`` in one Spark job and return its

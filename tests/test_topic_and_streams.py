@@ -1,0 +1,132 @@
+"""Topic route and streaming jobs. Messages below are made up for the tests."""
+
+import json
+import os
+from datetime import datetime
+
+import rows as R
+from conftest import H, HOUR
+from pyspark.sql import functions as F
+
+from perpflow import feeds, schemas
+from perpflow.operators import aggregate
+from perpflow.plans import batch
+from perpflow.plans.ingest import RowSets
+from perpflow.sinks import topic
+from perpflow.sources.tables import Bounds, Warehouse
+from perpflow.streaming import decode, jobs
+
+GOOD_1 = json.dumps({"event_timestamp": H, "exchange": "binance", "market": "btc-usd", "base": "btc", "quot": "usd",
+                     "price": {"price_open": 1.5, "price_close": 2.0}, "processed_timestamp": H + 5,
+                     "source_timestamp": H, "source_symbol": "btcusdt", "unknown": 3})
+GOOD_2 = json.dumps({"event_timestamp": H, "exchange": "bybit", "market": "eth-usd", "base": "eth", "quot": "usd",
+                     "volume": {"volume_base": 3.0, "volume_quot": None}, "oi": None})
+NO_PAYLOAD = json.dumps({"event_timestamp": H, "exchange": "bybit", "market": "eth-usd", "base": "eth", "quot": "usd"})
+BAD = ['{"event_timestamp": 1', "", "null", "[1, 2]",
+       json.dumps({"event_timestamp": str(H), "exchange": "bybit"}),
+       json.dumps({"event_timestamp": H, "price": {"price_open": 1.0}, "oi": {"oi_open": 2.0}})]
+
+
+def _messages(spark, values, ids=None):
+    ids = ids or [f"m{i}" for i in range(len(values))]
+    rows = [(i, datetime(2024, 1, 1, 0, 0, n), v) for n, (i, v) in enumerate(zip(ids, values, strict=True))]
+    return spark.createDataFrame(rows, schemas.EVENT_MESSAGES)
+
+
+def test_decode_sorts_messages_into_events_and_dead_letters(spark):
+    msgs = _messages(spark, [GOOD_1, GOOD_2, NO_PAYLOAD, *BAD, BAD[0]], ids=[*"abcdefghi", "d"])
+    flat = {r.exchange + r.event: r for r in decode.flatten(decode.decoded_events(msgs), 77).collect()}
+    assert set(flat) == {"binanceprice", "bybitvolume", "bybitprice"}
+    p = flat["binanceprice"]
+    assert (p.price_open, p.price_close, p.price_high, p.updated_timestamp, p.source_symbol) == (1.5, 2.0, None, 77,
+                                                                                                  "btcusdt")
+    assert flat["bybitvolume"].source_symbol is None
+    assert all(getattr(flat["bybitprice"], m) is None for m in schemas.METRIC_NAMES)
+    dead = decode.dead_letters(msgs).collect()
+    assert sorted(r.message_id for r in dead) == list("defghi")
+    assert [r.value for r in dead if r.message_id == "d"] == [BAD[0]]
+
+
+def test_publish_then_decode_equals_the_direct_route(spark, scratch):
+    store = RowSets({
+        **{f.table: spark.createDataFrame([], f.schema) for f in feeds.FEEDS},
+        feeds.BINANCE_KLINE.table: R.frame(spark, schemas.BINANCE_KLINES, [R.binance_kline(ts=H, open="n/a"),
+                                                                            R.binance_kline("ETHUSDT", H + HOUR)]),
+        feeds.BYBIT_FUNDING.table: R.frame(spark, schemas.BYBIT_FUNDING, [R.bybit_funding(ts=H, rate="1e-4")]),
+    })
+    direct = batch.all_exchange_events(store, 123, Bounds())
+    topic.publish(direct, f"{scratch}/topic", 123, messages_per_file=2)
+    messages = topic.read_topic(spark, f"{scratch}/topic")
+    assert len([f for f in os.listdir(f"{scratch}/topic") if f.endswith(".parquet")]) >= 3
+    routed = decode.flatten(decode.decoded_events(messages), 123)
+    assert sorted(routed.collect()) == sorted(direct.collect())
+    listed = topic.published_events(messages)
+    # The bad candle gives volume and trades, the good one all three kinds.
+    assert listed.count() == direct.count() == 2 + 3 + 1
+    assert listed.select("exchange", "event", "source_symbol", "source_timestamp").distinct().count() == 6
+
+
+def _topic(spark, folder, values, start=0):
+    msgs = _messages(spark, values, ids=[f"id{start + i}" for i in range(len(values))])
+    msgs.coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_drain_consumes_the_backlog_once_and_resumes(spark, scratch):
+    folder, out = f"{scratch}/topic", Warehouse(spark, f"{scratch}/tables")
+    _topic(spark, folder, [GOOD_1, GOOD_2, BAD[0]])
+    for _ in range(2):
+        jobs.drain_events(spark, folder, out, f"{scratch}/checkpoint")
+        assert out.read("futures_exchanges_events_1h").count() == 2
+        assert out.read("message_dead_letters").count() == 1
+    _topic(spark, folder, [NO_PAYLOAD, BAD[0]], start=10)
+    jobs.drain_events(spark, folder, out, f"{scratch}/checkpoint")
+    assert out.read("futures_exchanges_events_1h").count() == 3
+    # The malformed message came again under a new id: a new dead letter.
+    assert out.read("message_dead_letters").count() == 2
+
+
+def test_stream_restarts_neither_lose_nor_repeat(spark, scratch):
+    folder, out = f"{scratch}/topic", Warehouse(spark, f"{scratch}/tables")
+    _topic(spark, folder, [GOOD_1, GOOD_2])
+    q = jobs.start_event_ingest(spark, folder, out, f"{scratch}/checkpoint", trigger_seconds=1)
+    q.processAllAvailable()
+    q.stop()
+    _topic(spark, folder, [NO_PAYLOAD, GOOD_1], start=5)
+    q = jobs.start_event_ingest(spark, folder, out, f"{scratch}/checkpoint", trigger_seconds=1)
+    q.processAllAvailable()
+    q.stop()
+    stored = out.read("futures_exchanges_events_1h")
+    assert stored.count() == 4
+    stamps = [r.updated_timestamp for r in stored.select("updated_timestamp").distinct().collect()]
+    assert len(stamps) == 2 and all(s is not None for s in stamps)
+
+
+def test_a_replayed_micro_batch_replaces_its_own_rows(spark, scratch):
+    out = Warehouse(spark, scratch)
+    msgs = _messages(spark, [GOOD_1, BAD[0]])
+    jobs._write_batch(out, msgs, "q-7", 100)
+    jobs._write_batch(out, msgs, "q-7", 101)
+    assert out.read("futures_exchanges_events_1h").count() == 1
+    assert out.read("message_dead_letters").count() == 1
+
+
+def test_hourly_stream_refresh_updates_only_touched_keys(spark, scratch):
+    base_events = R.frame(spark, schemas.EVENT_TABLE, [
+        R.event_row("price", H - 7 * 24 * HOUR, u=1, price_open=1.0),
+        R.event_row("price", H, u=1, price_open=10.0),
+    ])
+    base = Warehouse(spark, f"{scratch}/base")
+    base.append("futures_exchanges_events_1h", base_events)
+    base.append("futures_aggregates_1h", aggregate.stamped(aggregate.hourly_market_aggregates(base_events), 50))
+    revision = json.dumps({"event_timestamp": H - 7 * 24 * HOUR, "exchange": "binance", "market": "btc-usd",
+                           "base": "btc", "quot": "usd", "price": {"price_open": 2.0},
+                           "source_timestamp": H, "source_symbol": "btcusdt"})
+    folder = f"{scratch}/topic"
+    _topic(spark, folder, [revision])
+    q = jobs.start_hourly_refresh(spark, folder, base, f"{scratch}/checkpoint", available_now=True)
+    q.awaitTermination()
+    current = {r.agg_timestamp: r for r in aggregate.hourly_current(base.read("futures_aggregates_1h")).collect()}
+    assert current[H - 7 * 24 * HOUR].price_open == 2.0
+    assert current[H - 7 * 24 * HOUR].updated_timestamp > 50
+    assert (current[H].price_open, current[H].updated_timestamp) == (10.0, 50)
+    assert base.read("futures_aggregates_1h").where(F.col("agg_timestamp") == H).count() == 1
