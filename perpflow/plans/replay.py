@@ -20,7 +20,7 @@ from perpflow.operators.latest import latest_revisions
 from perpflow.plans import batch
 from perpflow.plans import ingest as ingest_jobs
 from perpflow.sinks import append, topic
-from perpflow.sources import backfill
+from perpflow.sources import backfill, fetch
 from perpflow.streaming import decode
 from perpflow.streaming import jobs as stream_jobs
 from perpflow.sources.tables import Bounds, TableFolder, Warehouse, new_run_folder
@@ -278,6 +278,39 @@ def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def adaptive_backfill_paging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adaptive paging walk's requests for every market of both
+    exchanges' candle and funding ingests over the replay's backfill range."""
+    universe = market_universe(spark, data_dir)
+    walks = [
+        fetch.adaptive_paging(universe, exchange, feed, REPLAY_BACKFILL_START_MS, REPLAY_BACKFILL_END_MS)
+        for exchange in ("binance", "bybit")
+        for feed in ("kline", "funding")
+    ]
+    out = walks[0]
+    for w in walks[1:]:
+        out = out.unionByName(w)
+    return out
+
+
+def history_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candle and funding history fetched for every recorded request, with
+    the recorded responses standing in for the exchanges: up to three
+    attempts per request, newest request first, a short page ending the
+    market's range."""
+    responses = _folder(spark, data_dir).read("api_responses")
+    requests = fetch.recorded_requests(responses, ("kline", "funding"))
+    return fetch.fetch_pages(requests, fetch.RecordedTransport(), requests_per_second=None)
+
+
+def snapshot_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open interest and long/short ratio fetched for every recorded
+    open-interest request, replaying the recorded responses."""
+    responses = _folder(spark, data_dir).read("api_responses")
+    markets = fetch.recorded_snapshot_markets(responses)
+    return fetch.fetch_snapshots(markets, fetch.RecordedTransport(), requests_per_second=None)
+
+
 def backfill_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.backfill_progress(_folder(spark, data_dir).read("api_responses"))
 
