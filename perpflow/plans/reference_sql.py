@@ -233,3 +233,151 @@ SYMBOL_COLLISIONS_SQL = (
     "FROM futures_exchanges_events_1h GROUP BY exchange, market, event_timestamp "
     "HAVING count(DISTINCT source_symbol) >= 2"
 )
+
+# Instrument listings and the market universe -------------------------------
+
+
+def _listed(exchange: str, path: str) -> str:
+    return (
+        "SELECT DISTINCT s AS symbol FROM (SELECT unnest(json_extract_string(body, '" + path + "')) AS s "
+        f"FROM api_responses WHERE exchange = '{exchange}' AND feed = 'instruments' AND error IS NULL "
+        "AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT') WHERE s IS NOT NULL"
+    )
+
+
+BINANCE_LISTED_SYMBOLS_SQL = f"SELECT symbol FROM ({_listed('binance', '$.symbols[*].symbol')}) " \
+                             "WHERE NOT contains(symbol, '_')"
+
+BYBIT_LISTED_SYMBOLS_SQL = (
+    f"SELECT f.feed, u.symbol FROM ({_listed('bybit', '$.result.list[*].symbol')}) u "
+    "CROSS JOIN (VALUES ('kline'), ('funding'), ('oi')) f(feed) "
+    "WHERE NOT regexp_matches(u.symbol, '[_-]') AND NOT (f.feed = 'oi' AND suffix(u.symbol, 'PERP'))"
+)
+
+MARKET_UNIVERSE_SQL = (
+    "WITH conf AS (SELECT DISTINCT exchange, feed, symbol FROM configured_markets WHERE symbol IS NOT NULL), "
+    "disc AS (SELECT 'binance' AS exchange, f.feed, b.symbol FROM (" + BINANCE_LISTED_SYMBOLS_SQL + ") b "
+    "CROSS JOIN (VALUES ('kline'), ('funding'), ('oi')) f(feed) "
+    "UNION ALL SELECT 'bybit' AS exchange, feed, symbol FROM (" + BYBIT_LISTED_SYMBOLS_SQL + ")) "
+    "SELECT * FROM (SELECT exchange, feed, symbol, 'configured' AS origin FROM conf "
+    "UNION ALL SELECT d.exchange, d.feed, d.symbol, 'discovered' AS origin FROM disc d "
+    "WHERE NOT EXISTS (SELECT 1 FROM conf c WHERE c.exchange = d.exchange AND c.feed = d.feed)) "
+    "WHERE exchange IN ('binance', 'bybit') AND feed IN ('kline', 'funding', 'oi')"
+)
+
+# Backfill bookkeeping -------------------------------------------------------
+
+# The replay's backfill range: the whole of 2025 UTC, both ends inclusive.
+_BACKFILL_START, _BACKFILL_END = 1_735_689_600_000, 1_767_225_599_999
+
+
+def _plan(exchange: str, feed: str) -> str:
+    p = {"binance": 1000, "bybit": 200}[exchange] * 3_600_000
+    return (
+        f"SELECT exchange, feed, symbol, s AS start_ms, least(s + {p - 1}, {_BACKFILL_END}) AS end_ms "
+        f"FROM (SELECT DISTINCT exchange, feed, symbol FROM ({MARKET_UNIVERSE_SQL}) "
+        f"WHERE exchange = '{exchange}' AND feed = '{feed}') "
+        f"CROSS JOIN unnest(generate_series({_BACKFILL_START}, {_BACKFILL_END}, {p})) t(s)"
+    )
+
+
+BACKFILL_REQUEST_PLAN_SQL = " UNION ALL ".join(
+    _plan(e, f) for e in ("binance", "bybit") for f in ("kline", "funding")
+)
+
+_REQUESTS = (
+    "SELECT fetch_id, min(run_id) AS run_id, min(exchange) AS exchange, min(feed) AS feed, "
+    "min(symbol) AS symbol, min(start_ms) AS start_ms, max(end_ms) AS end_ms, "
+    "bool_or(error IS NULL AND body IS NOT NULL) AS finished FROM api_responses "
+    "WHERE feed IN ('kline', 'funding', 'oi') GROUP BY fetch_id"
+)
+
+BACKFILL_PERCENT_DONE_SQL = (
+    "SELECT run_id, exchange, feed, CAST(CASE WHEN coalesce(span * markets, 0) = 0 "
+    "THEN CASE WHEN all_finished THEN 100 ELSE 0 END ELSE (100 * done) // (span * markets) END AS INTEGER) "
+    "AS percent FROM (SELECT run_id, exchange, feed, max(end_ms) - min(start_ms) AS span, "
+    "count(DISTINCT symbol) AS markets, sum(CASE WHEN finished THEN end_ms - start_ms ELSE 0 END) AS done, "
+    f"bool_and(finished) AS all_finished FROM ({_REQUESTS}) GROUP BY run_id, exchange, feed)"
+)
+
+OPEN_BACKFILL_REQUESTS_SQL = (
+    "SELECT fetch_id, newest.exchange AS exchange, newest.feed AS feed, newest.symbol AS symbol, "
+    "newest.start_ms AS start_ms, newest.end_ms AS end_ms, attempts, newest.error AS last_error FROM ("
+    "SELECT fetch_id, arg_max({'exchange': exchange, 'feed': feed, 'symbol': symbol, 'start_ms': start_ms, "
+    "'end_ms': end_ms, 'error': error}, {'a': attempt, 'p': page_id}) AS newest, count(*) AS attempts, "
+    "bool_or(error IS NULL AND body IS NOT NULL) AS finished FROM api_responses "
+    "WHERE feed IN ('kline', 'funding', 'oi') GROUP BY fetch_id) WHERE NOT finished"
+)
+
+# Message decoding ------------------------------------------------------------
+# A message decodes when its value is a JSON object, every integer field is a
+# JSON integer within 64 bits, every double field a JSON number, every payload
+# an object, and at most one payload is set. Text fields take any value.
+
+
+def _is_long(path: str) -> str:
+    t = f"json_type(value, '{path}')"
+    return (
+        f"({t} IS NULL OR {t} = 'NULL' OR ({t} IN ('BIGINT', 'UBIGINT') "
+        f"AND TRY_CAST(json_extract_string(value, '{path}') AS BIGINT) IS NOT NULL))"
+    )
+
+
+def _is_double(path: str) -> str:
+    t = f"json_type(value, '{path}')"
+    return f"({t} IS NULL OR {t} IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'))"
+
+
+def _is_object(path: str) -> str:
+    t = f"json_type(value, '{path}')"
+    return f"({t} IS NULL OR {t} IN ('NULL', 'OBJECT'))"
+
+
+_FIELD_CHECKS = [_is_long(f"$.{f}") for f in ("event_timestamp", "processed_timestamp", "source_timestamp")]
+for _kind, _metrics in schemas.KIND_METRICS.items():
+    _FIELD_CHECKS.append(_is_object(f"$.{_kind}"))
+    for _m, _t in _metrics:
+        _FIELD_CHECKS.append(_is_long(f"$.{_kind}.{_m}") if _t.typeName() == "long" else _is_double(f"$.{_kind}.{_m}"))
+_PAYLOADS_SET = " + ".join(f"CAST(json_type(value, '$.{k}') = 'OBJECT' AS INTEGER)" for k in schemas.EVENT_KINDS)
+
+# Nested CASE, because DuckDB evaluates both sides of AND and the JSON
+# functions fail on malformed text.
+DECODABLE = (
+    "CASE WHEN coalesce(json_valid(value), false) THEN CASE WHEN json_type(value) = 'OBJECT' THEN coalesce("
+    + " AND ".join(_FIELD_CHECKS)
+    + f" AND coalesce({_PAYLOADS_SET}, 0) <= 1, false) ELSE false END ELSE false END"
+)
+
+UNDECODABLE_MESSAGES_SQL = (
+    "SELECT message_id, min(publish_time) AS publish_time, arg_min(value, publish_time) AS value "
+    f"FROM event_messages WHERE NOT {DECODABLE} GROUP BY message_id"
+)
+
+
+def _metric_from_json(kind: str, m: str, t) -> str:
+    dtype = "BIGINT" if t.typeName() == "long" else "DOUBLE"
+    return f"TRY_CAST(json_extract_string(value, '$.{kind}.{m}') AS {dtype}) AS {m}"
+
+
+_KIND_LABEL = "CASE " + " ".join(
+    f"WHEN json_type(value, '$.{k}') = 'OBJECT' THEN '{k}'" for k in schemas.EVENT_KINDS
+) + " ELSE 'price' END"
+
+FLATTENED_MESSAGES_SQL = (
+    f"SELECT {_KIND_LABEL} AS event, "
+    "TRY_CAST(json_extract_string(value, '$.event_timestamp') AS BIGINT) AS event_timestamp, "
+    + ", ".join(f"json_extract_string(value, '$.{c}') AS {c}" for c in ("exchange", "market", "base", "quot"))
+    + ", "
+    + ", ".join(_metric_from_json(k, m, t) for k, ms in schemas.KIND_METRICS.items() for m, t in ms)
+    + f", {REPLAY_RUN_MS} AS updated_timestamp, "
+    "TRY_CAST(json_extract_string(value, '$.source_timestamp') AS BIGINT) AS source_timestamp, "
+    "json_extract_string(value, '$.source_symbol') AS source_symbol "
+    f"FROM (SELECT value FROM event_messages WHERE {DECODABLE})"
+)
+
+# Checked append of the stored event table into an empty one: the rows whose
+# declared non-NULL columns are set.
+EVENT_ROWS_THAT_FIT_SQL = (
+    f"SELECT {_FLAT_COLUMNS} FROM futures_exchanges_events_1h WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in schemas.EVENT_TABLE_REQUIRED)
+)

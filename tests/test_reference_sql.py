@@ -37,6 +37,15 @@ CASES = {
     "hourly_merge_upsert": sql.HOURLY_MERGE_UPSERT_SQL,
     "binance_market_hours": sql.BINANCE_MARKET_HOURS_SQL,
     "raw_to_hourly": sql.RAW_TO_HOURLY_SQL,
+    "binance_instruments": sql.BINANCE_LISTED_SYMBOLS_SQL,
+    "bybit_instruments": sql.BYBIT_LISTED_SYMBOLS_SQL,
+    "market_universe": sql.MARKET_UNIVERSE_SQL,
+    "backfill_plan": sql.BACKFILL_REQUEST_PLAN_SQL,
+    "backfill_progress": sql.BACKFILL_PERCENT_DONE_SQL,
+    "backfill_remaining": sql.OPEN_BACKFILL_REQUESTS_SQL,
+    "table_append": sql.EVENT_ROWS_THAT_FIT_SQL,
+    "message_dead_letters": sql.UNDECODABLE_MESSAGES_SQL,
+    "flatten_events": sql.FLATTENED_MESSAGES_SQL,
 }
 
 
