@@ -327,6 +327,14 @@ def _topic_file(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/event_messages[.]parquet"
 
 
+def event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every decodable stored message as its nested event (header, one payload
+    struct per kind, processing stamp, source columns), copies kept;
+    undecodable messages are left out here and listed by
+    ``message_dead_letters``."""
+    return decode.decoded_events(_folder(spark, data_dir).read("event_messages"))
+
+
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = _folder(spark, data_dir).read("event_messages")
     return decode.flatten(decode.decoded_events(messages), REPLAY_RUN_MS)

@@ -241,14 +241,17 @@ class Warehouse:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    A cluster sets it to storage every executor can reach. Only when the
-    session has none (a local test session) is a fresh local folder set.
+    A cluster sets it to storage every executor can reach. Only a local
+    session without one gets a fresh local folder; a cluster session without
+    one is refused, since a machine-local folder would be lost with its node.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir")
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on storage shared by every executor")
     root = configured or tempfile.mkdtemp(prefix="perpflow-checkpoints-")
     sc.setCheckpointDir(root)
     return root

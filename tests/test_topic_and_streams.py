@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from perpflow import feeds, schemas
 from perpflow.operators import aggregate
 from perpflow.plans import batch
+from perpflow.plans import replay as replay_jobs
 from perpflow.plans.ingest import RowSets
 from perpflow.sinks import topic
 from perpflow.sources.tables import Bounds, Warehouse
@@ -47,6 +48,21 @@ def test_decode_sorts_messages_into_events_and_dead_letters(spark):
     assert [r.value for r in dead if r.message_id == "d"] == [BAD[0]]
 
 
+def test_stored_messages_split_into_decoded_events_and_dead_letters(spark, data_root):
+    for sample in ("odd", "sf0.001"):
+        folder = str(data_root / sample)
+        messages = replay_jobs._folder(spark, folder).read("event_messages")
+        decoded = replay_jobs.event_decode(spark, folder)
+        assert decoded.columns == schemas.EVENT.fieldNames()
+        undecodable = decode.decode_messages(messages).where(~F.col("decodable"))
+        assert decoded.count() + undecodable.count() == messages.count()
+        dead_ids = {r.message_id for r in replay_jobs.message_dead_letters(spark, folder).collect()}
+        assert dead_ids == {r.message_id for r in undecodable.select("message_id").collect()}
+        flat = replay_jobs.flatten_events(spark, folder)
+        again = decode.flatten(decoded, replay_jobs.REPLAY_RUN_MS)
+        assert again.exceptAll(flat).count() == 0 and flat.exceptAll(again).count() == 0
+
+
 def test_publish_then_decode_equals_the_direct_route(spark, scratch):
     store = RowSets({
         **{f.table: spark.createDataFrame([], f.schema) for f in feeds.FEEDS},
