@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from perpflow import feeds, schemas
 from perpflow.operators import events as ev
-from perpflow.plans.replay import REPLAY_RUN_MS
+from perpflow.plans.replay import REPLAY_RUN2_MS, REPLAY_RUN_MS
 
 NUMBER_PATTERN = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
@@ -381,3 +381,217 @@ EVENT_ROWS_THAT_FIT_SQL = (
     f"SELECT {_FLAT_COLUMNS} FROM futures_exchanges_events_1h WHERE "
     + " AND ".join(f"{c} IS NOT NULL" for c in schemas.EVENT_TABLE_REQUIRED)
 )
+
+
+# Ingest from recorded pages ---------------------------------------------------
+# Raw rows of every usable page of one exchange and feed (error NULL, symbol of
+# four or more characters, body of the feed's JSON shape), and the quarantine:
+# unusable pages with their first reason, and Bybit items whose time text is
+# not a strict integer. JSON checks are nested in CASE, since DuckDB evaluates
+# both sides of AND and its JSON functions fail on malformed text.
+
+
+def _strict_int(x: str) -> str:
+    return f"coalesce(regexp_full_match({x}, '[+-]?[0-9]+') AND TRY_CAST({x} AS BIGINT) IS NOT NULL, false)"
+
+
+def _hour(x: str) -> str:
+    return f"({x} - ((({x}) % 3600000) + 3600000) % 3600000)"
+
+
+def _is_int(doc: str, path: str) -> str:
+    """The JSON value at ``path`` is an integer within 64 bits."""
+    return (f"coalesce(json_type({doc}, '{path}') IN ('BIGINT', 'UBIGINT') "
+            f"AND TRY_CAST(json_extract_string({doc}, '{path}') AS BIGINT) IS NOT NULL, false)")
+
+
+def _valid(doc: str, cond: str) -> str:
+    return f"CASE WHEN coalesce(json_valid({doc}), false) THEN coalesce({cond}, false) ELSE false END"
+
+
+def _all(items: str, var: str, cond: str) -> str:
+    return f"coalesce(list_bool_and(list_transform({items}, lambda {var}: {cond})), true)"
+
+
+_SPLIT = "symbol, left(symbol, length(symbol) - 4) AS base, right(symbol, 4) AS quot"
+
+
+def _pages(exchange: str, feed: str) -> str:
+    return (f"SELECT page_id, fetch_id, attempt, exchange, feed, symbol, body FROM api_responses "
+            f"WHERE exchange = '{exchange}' AND feed = '{feed}' AND error IS NULL")
+
+
+_SHORT = "coalesce(length(symbol) < 4, true)"
+
+# Shape of each feed's body, as a condition on ``body``.
+_BINANCE_KLINE_SHAPE = _valid("body", "json_type(body) = 'ARRAY' AND " + _all(
+    "json_extract(body, '$[*]')", "k",
+    "json_type(k) = 'ARRAY' AND json_array_length(k) >= 11 AND "
+    + " AND ".join(_strict_int(f"json_extract_string(k, '$[{i}]')") for i in (0, 6, 8))))
+_BINANCE_FUNDING_SHAPE = _valid("body", "json_type(body) = 'ARRAY' AND " + _all(
+    "json_extract(body, '$[*]')", "r", "json_type(r) = 'OBJECT' AND " + _is_int("r", "$.fundingTime")))
+_BINANCE_OI_SHAPE = _valid(
+    "body", "json_type(body) = 'OBJECT' AND (json_type(body, '$.time') IS NULL OR json_type(body, '$.time') = 'NULL' "
+    "OR " + _is_int("body", "$.time") + ") AND (json_type(body, '$.openInterest') IS NULL "
+    "OR json_type(body, '$.openInterest') = 'NULL' OR " + _is_int("body", "$.time") + ")")
+_BINANCE_HAS_OI = "coalesce(json_type(body, '$.openInterest') <> 'NULL', false)"
+
+
+def _bybit_list(element_ok: str) -> str:
+    return _valid("body", "json_type(body) = 'OBJECT' AND json_type(body, '$.result') = 'OBJECT' "
+                  "AND json_type(body, '$.result.list') = 'ARRAY' AND "
+                  + _all("json_extract(body, '$.result.list[*]')", "e", element_ok))
+
+
+_BYBIT_KLINE_SHAPE = _bybit_list("json_type(e) = 'ARRAY' AND json_array_length(e) >= 7")
+_BYBIT_FUNDING_SHAPE = _bybit_list("json_type(e) = 'OBJECT'")
+_BYBIT_OI_SHAPE = _bybit_list("json_type(e) IN ('OBJECT', 'NULL')")
+_BYBIT_HAS_OI = "coalesce(json_type(body, '$.result.list[0].openInterest') <> 'NULL', false)"
+
+
+def _reason(shape: str, has_oi: str | None = None) -> str:
+    oi = f" WHEN NOT {has_oi} THEN 'missing_oi'" if has_oi else ""
+    return f"CASE WHEN {_SHORT} THEN 'short_symbol' WHEN NOT {shape} THEN 'bad_body'{oi} END"
+
+
+def _usable(exchange: str, feed: str, shape: str, has_oi: str | None = None) -> str:
+    return f"SELECT * FROM ({_pages(exchange, feed)}) WHERE {_reason(shape, has_oi)} IS NULL"
+
+
+BINANCE_CANDLE_ROWS_OF_PAGES_SQL = (
+    f"SELECT {_SPLIT}, {_hour('open_time')} AS kline_timestamp, open_time, close_time, open, high, low, close, "
+    "volume, trade_num, quot_asset_volume, taker_buy_base_asset_volume, taker_buy_quot_asset_volume, "
+    f"{REPLAY_RUN_MS} AS updated_timestamp FROM (SELECT symbol, "
+    "CAST(json_extract_string(k, '$[0]') AS BIGINT) AS open_time, "
+    "CAST(json_extract_string(k, '$[6]') AS BIGINT) AS close_time, "
+    "json_extract_string(k, '$[1]') AS open, json_extract_string(k, '$[2]') AS high, "
+    "json_extract_string(k, '$[3]') AS low, json_extract_string(k, '$[4]') AS close, "
+    "json_extract_string(k, '$[5]') AS volume, CAST(json_extract_string(k, '$[8]') AS BIGINT) AS trade_num, "
+    "json_extract_string(k, '$[7]') AS quot_asset_volume, json_extract_string(k, '$[9]') AS taker_buy_base_asset_volume, "
+    "json_extract_string(k, '$[10]') AS taker_buy_quot_asset_volume "
+    f"FROM (SELECT symbol, unnest(json_extract(body, '$[*]')) AS k "
+    f"FROM ({_usable('binance', 'kline', _BINANCE_KLINE_SHAPE)})))"
+)
+
+BINANCE_FUNDING_ROWS_OF_PAGES_SQL = (
+    f"SELECT {_SPLIT}, {_hour('t')} AS funding_timestamp, rate, mark_price, {REPLAY_RUN_MS} AS updated_timestamp "
+    "FROM (SELECT symbol, CAST(json_extract_string(r, '$.fundingTime') AS BIGINT) AS t, "
+    "json_extract_string(r, '$.fundingRate') AS rate, json_extract_string(r, '$.markPrice') AS mark_price "
+    "FROM (SELECT symbol, unnest(json_extract(body, '$[*]')) AS r "
+    f"FROM ({_usable('binance', 'funding', _BINANCE_FUNDING_SHAPE)})))"
+)
+
+
+def _first_ratio(exchange: str, first: str, fields: dict[str, str]) -> str:
+    """First ratio element per (fetch_id, attempt); with several ratio pages
+    for one attempt, the one with the lowest page id."""
+    picked = ", ".join(f"'{dst}': json_extract_string(first, '$.{src}')" for dst, src in fields.items())
+    return (
+        f"SELECT fetch_id, attempt, arg_min({{{picked}}}, page_id) AS ratio FROM (SELECT fetch_id, attempt, page_id, "
+        f"{first} AS first FROM api_responses WHERE exchange = '{exchange}' AND feed = 'ratio' AND error IS NULL "
+        "AND body IS NOT NULL) GROUP BY fetch_id, attempt"
+    )
+
+
+_BINANCE_RATIO_FIRST = (
+    "CASE WHEN coalesce(json_valid(body), false) THEN CASE "
+    "WHEN json_type(body) = 'ARRAY' AND " + _all(
+        "json_extract(body, '$[*]')", "r",
+        "json_type(r) = 'NULL' OR (json_type(r) = 'OBJECT' AND (json_type(r, '$.timestamp') IS NULL "
+        "OR json_type(r, '$.timestamp') = 'NULL' OR " + _is_int("r", "$.timestamp") + "))")
+    + " THEN json_extract(body, '$[0]') "
+    "WHEN json_type(body) = 'OBJECT' AND (json_type(body, '$.timestamp') IS NULL OR json_type(body, '$.timestamp') = 'NULL' "
+    "OR " + _is_int("body", "$.timestamp") + ") THEN body END END"
+)
+_BYBIT_RATIO_FIRST = (
+    "CASE WHEN " + _bybit_list("json_type(e) IN ('OBJECT', 'NULL')")
+    + " THEN json_extract(body, '$.result.list[0]') END"
+)
+
+BINANCE_OI_ROWS_OF_PAGES_SQL = (
+    f"SELECT {_SPLIT}, CAST(json_extract_string(o.body, '$.time') AS BIGINT) AS oi_timestamp, "
+    "json_extract_string(o.body, '$.openInterest') AS open_interest, "
+    "coalesce(ratio.long_short_ratio, '') AS long_short_ratio, coalesce(ratio.long_account, '') AS long_account, "
+    f"coalesce(ratio.short_account, '') AS short_account, {REPLAY_RUN_MS} AS updated_timestamp "
+    f"FROM ({_usable('binance', 'oi', _BINANCE_OI_SHAPE, _BINANCE_HAS_OI)}) AS o LEFT JOIN ("
+    + _first_ratio("binance", _BINANCE_RATIO_FIRST, {"long_short_ratio": "longShortRatio",
+                                                     "long_account": "longAccount", "short_account": "shortAccount"})
+    + ") AS r USING (fetch_id, attempt)"
+)
+
+BYBIT_CANDLE_ROWS_OF_PAGES_SQL = (
+    f"SELECT {_SPLIT}, {_hour('CAST(start_time AS BIGINT)')} AS kline_timestamp, start_time, open, high, low, close, "
+    f"volume, turnover, {REPLAY_RUN_MS} AS updated_timestamp FROM (SELECT symbol, "
+    "json_extract_string(k, '$[0]') AS start_time, json_extract_string(k, '$[1]') AS open, "
+    "json_extract_string(k, '$[2]') AS high, json_extract_string(k, '$[3]') AS low, "
+    "json_extract_string(k, '$[4]') AS close, json_extract_string(k, '$[5]') AS volume, "
+    "json_extract_string(k, '$[6]') AS turnover "
+    "FROM (SELECT symbol, unnest(json_extract(body, '$.result.list[*]')) AS k "
+    f"FROM ({_usable('bybit', 'kline', _BYBIT_KLINE_SHAPE)}))) WHERE {_strict_int('start_time')}"
+)
+
+BYBIT_FUNDING_ROWS_OF_PAGES_SQL = (
+    f"SELECT {_SPLIT}, {_hour('CAST(t AS BIGINT)')} AS funding_timestamp, rate, {REPLAY_RUN_MS} AS updated_timestamp "
+    "FROM (SELECT symbol, json_extract_string(r, '$.fundingRateTimestamp') AS t, "
+    "json_extract_string(r, '$.fundingRate') AS rate "
+    "FROM (SELECT symbol, unnest(json_extract(body, '$.result.list[*]')) AS r "
+    f"FROM ({_usable('bybit', 'funding', _BYBIT_FUNDING_SHAPE)}))) WHERE {_strict_int('t')}"
+)
+
+BYBIT_OI_ROWS_OF_PAGES_SQL = (
+    f"SELECT {_SPLIT}, {_hour('CAST(t AS BIGINT)')} AS oi_timestamp, open_interest, "
+    "coalesce(ratio.buy_ratio, '') AS buy_ratio, coalesce(ratio.sell_ratio, '') AS sell_ratio, "
+    f"{REPLAY_RUN_MS} AS updated_timestamp FROM (SELECT symbol, fetch_id, attempt, "
+    "json_extract_string(body, '$.result.list[0].timestamp') AS t, "
+    "json_extract_string(body, '$.result.list[0].openInterest') AS open_interest "
+    f"FROM ({_usable('bybit', 'oi', _BYBIT_OI_SHAPE, _BYBIT_HAS_OI)})) AS o LEFT JOIN ("
+    + _first_ratio("bybit", _BYBIT_RATIO_FIRST, {"buy_ratio": "buyRatio", "sell_ratio": "sellRatio"})
+    + f") AS r USING (fetch_id, attempt) WHERE {_strict_int('t')}"
+)
+
+
+def _page_rejects(exchange: str, feed: str, shape: str, has_oi: str | None = None) -> str:
+    return (
+        "SELECT page_id, CAST(NULL AS INTEGER) AS item_index, exchange, feed, symbol, reason FROM ("
+        f"SELECT *, {_reason(shape, has_oi)} AS reason FROM ({_pages(exchange, feed)})) WHERE reason IS NOT NULL"
+    )
+
+
+def _bad_times(feed: str, shape: str, items: str, time_text: str, has_oi: str | None = None) -> str:
+    return (
+        "SELECT page_id, CAST(i - 1 AS INTEGER) AS item_index, exchange, feed, symbol, 'bad_time' AS reason FROM ("
+        f"SELECT page_id, exchange, feed, symbol, unnest({items}) AS e, generate_subscripts({items}, 1) AS i "
+        f"FROM ({_usable('bybit', feed, shape, has_oi)})) WHERE NOT {_strict_int(time_text)}"
+    )
+
+
+QUARANTINED_PAGES_AND_ITEMS_SQL = " UNION ALL ".join([
+    _page_rejects("binance", "kline", _BINANCE_KLINE_SHAPE),
+    _page_rejects("binance", "funding", _BINANCE_FUNDING_SHAPE),
+    _page_rejects("binance", "oi", _BINANCE_OI_SHAPE, _BINANCE_HAS_OI),
+    _page_rejects("bybit", "kline", _BYBIT_KLINE_SHAPE),
+    _page_rejects("bybit", "funding", _BYBIT_FUNDING_SHAPE),
+    _page_rejects("bybit", "oi", _BYBIT_OI_SHAPE, _BYBIT_HAS_OI),
+    _bad_times("kline", _BYBIT_KLINE_SHAPE, "json_extract(body, '$.result.list[*]')", "json_extract_string(e, '$[0]')"),
+    _bad_times("funding", _BYBIT_FUNDING_SHAPE, "json_extract(body, '$.result.list[*]')",
+               "json_extract_string(e, '$.fundingRateTimestamp')"),
+    _bad_times("oi", _BYBIT_OI_SHAPE, "list_value(json_extract(body, '$.result.list[0]'))",
+               "json_extract_string(e, '$.timestamp')", _BYBIT_HAS_OI),
+])
+
+# The six ingests stamped with the first run, then newest revisions, events and
+# the hourly merge stamped with the second: the raw tables of the direct route
+# are replaced by the rows made of the recorded pages.
+_RAW_ROWS_OF_PAGES = ", ".join(f"{table} AS ({rows})" for table, rows in [
+    ("binance_futures_klines_1h", BINANCE_CANDLE_ROWS_OF_PAGES_SQL),
+    ("binance_futures_funding_1h", BINANCE_FUNDING_ROWS_OF_PAGES_SQL),
+    ("binance_futures_open_interest_1h", BINANCE_OI_ROWS_OF_PAGES_SQL),
+    ("bybit_futures_klines_1h", BYBIT_CANDLE_ROWS_OF_PAGES_SQL),
+    ("bybit_futures_funding_1h", BYBIT_FUNDING_ROWS_OF_PAGES_SQL),
+    ("bybit_futures_open_interest_1h", BYBIT_OI_ROWS_OF_PAGES_SQL),
+])
+
+PAGES_TO_HOURLY_SQL = (
+    f"WITH {_RAW_ROWS_OF_PAGES} SELECT {_HOURLY_VALUES}, {REPLAY_RUN2_MS} AS updated_timestamp "
+    f"FROM ({_hourly_from(ALL_EXCHANGE_EVENTS_SQL)})"
+)

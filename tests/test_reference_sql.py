@@ -46,6 +46,14 @@ CASES = {
     "table_append": sql.EVENT_ROWS_THAT_FIT_SQL,
     "message_dead_letters": sql.UNDECODABLE_MESSAGES_SQL,
     "flatten_events": sql.FLATTENED_MESSAGES_SQL,
+    "binance_kline_ingest": sql.BINANCE_CANDLE_ROWS_OF_PAGES_SQL,
+    "binance_funding_ingest": sql.BINANCE_FUNDING_ROWS_OF_PAGES_SQL,
+    "binance_oi_ingest": sql.BINANCE_OI_ROWS_OF_PAGES_SQL,
+    "bybit_kline_ingest": sql.BYBIT_CANDLE_ROWS_OF_PAGES_SQL,
+    "bybit_funding_ingest": sql.BYBIT_FUNDING_ROWS_OF_PAGES_SQL,
+    "bybit_oi_ingest": sql.BYBIT_OI_ROWS_OF_PAGES_SQL,
+    "ingest_rejects": sql.QUARANTINED_PAGES_AND_ITEMS_SQL,
+    "pages_to_hourly": sql.PAGES_TO_HOURLY_SQL,
 }
 
 
