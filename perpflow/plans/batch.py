@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from perpflow import feeds, schemas
 from perpflow.feeds import Feed
+from perpflow.functions.columns import day_of
 from perpflow.operators import aggregate, events
 from perpflow.operators.latest import latest_revisions
 from perpflow.sources.tables import Bounds, TableFolder, Warehouse
@@ -112,17 +113,26 @@ def hourly_refresh(store: Store, out: Warehouse, run_ms: int, bounds: Bounds | N
     return out.written("futures_aggregates_1h", wid)
 
 
-def hourly_merge_upsert(target: DataFrame, event_table: DataFrame, out: Warehouse, run_ms: int,
+def hourly_merge_upsert(target: DataFrame | Warehouse, event_table: DataFrame, out: Warehouse, run_ms: int,
                         bounds: Bounds | None = None) -> DataFrame:
     """Upsert form of the hourly refresh: recompute ``bounds`` and merge the
     rows into the hourly table so that exactly one row per key remains.
-    The merged table replaces the stored one in one write."""
+
+    ``target`` is the stored hourly table: a warehouse (usually ``out``
+    itself) or a DataFrame of its rows. Only the UTC days that ``bounds``
+    touch are read from it, merged and rewritten (one or two day folders for
+    the default lookback); every other day stays as stored. Returns the
+    whole table after the merge."""
     bounds = bounds or Bounds.lookback(run_ms)
-    ev = event_table.where(bounds.on("event_timestamp")) if (bounds.lo is not None or bounds.hi is not None) \
-        else event_table
+    bounded = bounds.lo is not None or bounds.hi is not None
+    ev = event_table.where(bounds.on("event_timestamp")) if bounded else event_table
     source = aggregate.stamped(aggregate.hourly_market_aggregates(ev), run_ms)
-    merged = aggregate.merge_hourly(target, source)
-    out.replace("futures_aggregates_1h", merged, write_id=f"upsert-{run_ms}")
+    if isinstance(target, Warehouse):
+        touched = target.scan_days("futures_aggregates_1h", bounds)
+    else:
+        touched = target.where(bounds.on_days(day_of("agg_timestamp"))) if bounded else target
+    merged = aggregate.merge_hourly(touched, source)
+    out.replace("futures_aggregates_1h", merged, days=bounds)
     return out.scan_own("futures_aggregates_1h", Bounds())
 
 

@@ -188,6 +188,20 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.scan(name, Bounds())
 
+    def scan_days(self, name: str, days: Bounds) -> DataFrame:
+        """Every row of the UTC days that ``days`` touch, whole days, read by
+        pruning day folders."""
+        schema = table_schema(name)
+        try:
+            own = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
+        except AnalysisException:
+            own = None
+        own = _empty(self.spark, schema) if own is None else own.where(days.on_days("dt")).select(*schema.fieldNames())
+        if self.base is None or name in self._replaced:
+            return own
+        base = self.base.read(name)
+        return own.unionByName(base.where(days.on_days(day_of(time_column(name)))))
+
     def _partitioned(self, name: str, df: DataFrame, write_id: str, stamp_ms: int | None) -> DataFrame:
         column = time_column(name)
         if column is not None:
@@ -222,20 +236,33 @@ class Warehouse:
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
         return wid
 
-    def replace(self, name: str, df: DataFrame, write_id: str | None = None) -> None:
-        """Replace the whole table with ``df`` in one write.
+    # Write id of every partition of a table that is kept by replacing days.
+    REPLACED_WRITE = "replaced"
+
+    def replace(self, name: str, df: DataFrame, days: Bounds = Bounds()) -> None:
+        """Replace the day partitions of table ``name`` that ``days`` touch
+        with ``df`` in one write; with open bounds, the whole table.
 
+        Days outside the bounds are not read or rewritten, so an hourly run
+        rewrites one or two day folders however large the table is. ``df``
+        must hold every row of the touched days and no row outside them. A
+        table kept this way is written only by this method: all its rows
+        sit under one write id, which a day's rewrite replaces whole.
         ``df`` may be computed from this very table, so its result is first
         materialised with ``checkpoint()`` in the shared checkpoint folder,
-        which cuts the lineage back to the files being replaced. From then on
-        the base folder's copy of the table is no longer part of reads.
+        which cuts the lineage back to the files being replaced. After a
+        whole-table replace the base folder's copy of the table is no longer
+        part of reads.
         """
         ensure_checkpoint_dir(self.spark)
         materialised = df.checkpoint(eager=True)
-        wid = write_id or f"w{uuid.uuid4().hex}"
-        out = self._partitioned(name, materialised, wid, None)
-        out.write.partitionBy(*self.PARTITIONS).mode("overwrite").parquet(self.path(name))
-        self._replaced.add(name)
+        out = self._partitioned(name, materialised, self.REPLACED_WRITE, None)
+        writer = out.write.partitionBy(*self.PARTITIONS).mode("overwrite")
+        if days.lo is None and days.hi is None:
+            writer.parquet(self.path(name))
+            self._replaced.add(name)
+        else:
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

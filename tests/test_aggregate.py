@@ -1,3 +1,5 @@
+import os
+
 import rows as R
 from conftest import H, HOUR
 
@@ -5,7 +7,7 @@ from perpflow import feeds, schemas
 from perpflow.operators import aggregate
 from perpflow.plans import batch
 from perpflow.plans.ingest import RowSets
-from perpflow.sources.tables import Bounds
+from perpflow.sources.tables import Bounds, Warehouse
 
 
 def _events(spark, rows):
@@ -124,3 +126,26 @@ def test_symbol_collisions_count_all_rows_and_distinct_symbols(spark):
     assert [(r.event_timestamp, r.symbols, r.n_symbols, r.n_rows) for r in out] == [
         (H, ["btcusdc", "btcusdt"], 2, 4)
     ]
+
+
+def test_upsert_rewrites_only_the_days_its_range_touches(spark, scratch):
+    day = 24 * HOUR
+    out = Warehouse(spark, scratch)
+    first = _events(spark, [
+        R.event_row("price", H, u=1, price_open=1.0),
+        R.event_row("price", H + day, u=1, price_open=2.0),
+        R.event_row("oi", H + day + HOUR, u=1, oi_open=7.0),
+    ])
+    batch.hourly_merge_upsert(spark.createDataFrame([], schemas.HOURLY), first, out, 10, Bounds())
+    day_one = os.path.join(out.path("futures_aggregates_1h"), "dt=2024-01-01")
+    files_before = sorted(os.listdir(os.path.join(day_one, os.listdir(day_one)[0])))
+
+    # A revised price on the second day and a late open interest there.
+    late = first.unionByName(_events(spark, [
+        R.event_row("price", H + day, u=2, price_open=3.0),
+        R.event_row("oi", H + day, u=2, oi_open=8.0),
+    ]))
+    whole = batch.hourly_merge_upsert(out, late, out, 20, Bounds(H + day, H + day + HOUR))
+    got = {r.agg_timestamp: (r.price_open, r.oi_open, r.updated_timestamp) for r in whole.collect()}
+    assert got == {H: (1.0, None, 10), H + day: (3.0, 8.0, 20), H + day + HOUR: (None, 7.0, 20)}
+    assert sorted(os.listdir(os.path.join(day_one, os.listdir(day_one)[0]))) == files_before
