@@ -93,12 +93,17 @@ def test_drain_consumes_the_backlog_once_and_resumes(spark, scratch):
     for _ in range(2):
         jobs.drain_events(spark, folder, out, f"{scratch}/checkpoint")
         assert out.read("futures_exchanges_events_1h").count() == 2
-        assert out.read("message_dead_letters").count() == 1
+        assert jobs.stored_dead_letters(out).count() == 1
     _topic(spark, folder, [NO_PAYLOAD, BAD[0]], start=10)
     jobs.drain_events(spark, folder, out, f"{scratch}/checkpoint")
     assert out.read("futures_exchanges_events_1h").count() == 3
     # The malformed message came again under a new id: a new dead letter.
-    assert out.read("message_dead_letters").count() == 2
+    assert jobs.stored_dead_letters(out).count() == 2
+    # A redelivery of an earlier dead letter, same id, in a later batch.
+    _topic(spark, folder, [BAD[0]], start=2)
+    jobs.drain_events(spark, folder, out, f"{scratch}/checkpoint")
+    assert out.read("message_dead_letters").count() == 3
+    assert jobs.stored_dead_letters(out).count() == 2
 
 
 def test_stream_restarts_neither_lose_nor_repeat(spark, scratch):
@@ -123,7 +128,7 @@ def test_a_replayed_micro_batch_replaces_its_own_rows(spark, scratch):
     jobs._write_batch(out, msgs, "q-7", 100)
     jobs._write_batch(out, msgs, "q-7", 101)
     assert out.read("futures_exchanges_events_1h").count() == 1
-    assert out.read("message_dead_letters").count() == 1
+    assert jobs.stored_dead_letters(out).count() == 1
 
 
 def test_hourly_stream_refresh_updates_only_touched_keys(spark, scratch):
