@@ -202,6 +202,21 @@ class Warehouse:
         base = self.base.read(name)
         return own.unionByName(base.where(days.on_days(day_of(time_column(name)))))
 
+    def scan_on_days(self, name: str, days: list[str]) -> DataFrame:
+        """Every row of the listed UTC days ('yyyy-MM-dd'), read from those
+        day folders only."""
+        schema = table_schema(name)
+        try:
+            own = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
+        except AnalysisException:
+            own = None
+        own = _empty(self.spark, schema) if own is None else own.where(F.col("dt").isin(days)).select(
+            *schema.fieldNames()
+        )
+        if self.base is None or name in self._replaced:
+            return own
+        return own.unionByName(self.base.read(name).where(day_of(time_column(name)).isin(days)))
+
     def _partitioned(self, name: str, df: DataFrame, write_id: str, stamp_ms: int | None) -> DataFrame:
         column = time_column(name)
         if column is not None:
