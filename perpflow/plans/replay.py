@@ -12,6 +12,7 @@ stored tables, so that a replay gives the same rows every time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from perpflow import feeds, schemas
 from perpflow.operators import aggregate, events
@@ -278,12 +279,30 @@ def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+# Record times of each exchange's history, as the stored raw tables hold them:
+# (exchange, feed) -> (raw table, time column).
+HISTORY_COLUMNS = {
+    ("binance", "kline"): ("binance_futures_klines_1h", "open_time"),
+    ("binance", "funding"): ("binance_futures_funding_1h", "funding_timestamp"),
+    ("bybit", "kline"): ("bybit_futures_klines_1h", "kline_timestamp"),
+    ("bybit", "funding"): ("bybit_futures_funding_1h", "funding_timestamp"),
+}
+
+
 def adaptive_backfill_paging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adaptive paging walk's requests for every market of both
-    exchanges' candle and funding ingests over the replay's backfill range."""
+    exchanges' candle and funding ingests over the replay's backfill range,
+    with the stored raw tables standing in for each exchange's history."""
+    folder = _folder(spark, data_dir)
     universe = market_universe(spark, data_dir)
+
+    def history(exchange: str, feed: str) -> DataFrame:
+        table, column = HISTORY_COLUMNS[(exchange, feed)]
+        return folder.read(table).select("symbol", F.col(column).alias("record_ms"))
+
     walks = [
-        fetch.adaptive_paging(universe, exchange, feed, REPLAY_BACKFILL_START_MS, REPLAY_BACKFILL_END_MS)
+        fetch.adaptive_paging(universe, history(exchange, feed), exchange, feed, REPLAY_BACKFILL_START_MS,
+                              REPLAY_BACKFILL_END_MS)
         for exchange in ("binance", "bybit")
         for feed in ("kline", "funding")
     ]

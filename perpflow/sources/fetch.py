@@ -26,9 +26,10 @@ import time
 import urllib.parse
 import urllib.request
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -291,17 +292,42 @@ def dense_page(exchange: str, feed: str, start: int, end: int) -> tuple[int, int
     return last - (n - 1) * step, n  # newest first
 
 
-def adaptive_walk(exchange: str, feed: str, start: int, end: int) -> Iterator[tuple[int, int, int, int, bool]]:
+def stored_page(exchange: str, feed: str, times: np.ndarray, start: int, end: int) -> tuple[int | None, int]:
+    """(first record time, rows) of the page a request returns from a history
+    whose record times are ``times`` (sorted, distinct); no first time for an
+    empty page. Binance candle requests send only an end time and a limit of
+    the range's whole hours + 1, so they return the newest candles up to the
+    end, older ones than the start included; the other requests return the
+    records between start and end, oldest first on Binance and newest first
+    on Bybit, up to a page."""
+    limit = PAGE_ROWS[(exchange, feed)]
+    hi = int(np.searchsorted(times, end, side="right"))
+    if exchange == "binance" and feed == "kline":
+        n = min(limit, (end - start) // HOUR_MS + 1, hi)
+        return (int(times[hi - n]) if n else None), n
+    lo = int(np.searchsorted(times, start, side="left"))
+    n = min(limit, max(0, hi - lo))
+    if n == 0:
+        return None, 0
+    return (int(times[lo]) if exchange == "binance" else int(times[hi - n])), n
+
+
+def adaptive_walk(exchange: str, feed: str, start: int, end: int,
+                  page: Callable[[int, int], tuple[int | None, int]] | None = None,
+                  ) -> Iterator[tuple[int, int, int | None, int, bool]]:
     """Requests of the adaptive backfill walk for one market, in queue order:
-    (start, end, first record time of the page, rows, last page)."""
+    (start, end, first record time of the page, rows, last page). ``page``
+    answers a request with (first record time, rows); by default the
+    exchange has a record at every step (``dense_page``)."""
+    page = page or (lambda s, e: dense_page(exchange, feed, s, e))
     quantum = QUANTUM_HOURS[exchange] * HOUR_MS
     queue = deque([(start, end)])
     while queue:
         s, e = queue.popleft()
-        first, rows = dense_page(exchange, feed, s, e)
+        first, rows = page(s, e)
         last = rows < PAGE_ROWS[(exchange, feed)]
         yield s, e, first, rows, last
-        if s < first and not last:
+        if first is not None and s < first and not last:
             e = first - 1
             if s + 2 * quantum < e:
                 mid = s + (e - s) // 2
@@ -310,18 +336,40 @@ def adaptive_walk(exchange: str, feed: str, start: int, end: int) -> Iterator[tu
             queue.append((s, e))
 
 
-def adaptive_paging(universe: DataFrame, exchange: str, feed: str, start_ms: int, end_ms: int) -> DataFrame:
+def adaptive_paging(universe: DataFrame, history: DataFrame, exchange: str, feed: str, start_ms: int,
+                    end_ms: int) -> DataFrame:
     """The request walk of the adaptive backfill for every market of
-    ``exchange`` and ``feed`` over ``[start_ms, end_ms]``, assuming a full
-    history. Markets are spread over tasks; each task walks its markets."""
+    ``exchange`` and ``feed`` in ``universe`` over ``[start_ms, end_ms]``,
+    each request answered from ``history`` (symbol, record_ms): the record
+    times the exchange holds for each market.
+
+    Each market's walk is sequential (a request depends on the page before
+    it) and runs as one pandas group on an executor; the group holds the
+    market's distinct record times near the range, at most one per record
+    step, however many revisions or markets the tables hold. Markets without
+    history get one empty page.
+    """
     markets = universe.where((F.col("exchange") == exchange) & (F.col("feed") == feed)).select("symbol").distinct()
+    reach = PAGE_ROWS[(exchange, feed)] * RECORD_MS[feed]
+    times = (
+        history.where(F.col("record_ms").between(start_ms - reach, end_ms))
+        .select("symbol", "record_ms")
+        .distinct()
+    )
+    per_market = markets.join(times, "symbol", "left")
+
+    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
+        sym = pdf["symbol"].iloc[0]
+        recorded = np.sort(pdf["record_ms"].dropna().to_numpy(dtype=np.int64))
+
+        def page(s: int, e: int) -> tuple[int | None, int]:
+            return stored_page(exchange, feed, recorded, s, e)
 
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for sym in pdf["symbol"]:
-                for i, (s, e, first, n, last) in enumerate(adaptive_walk(exchange, feed, start_ms, end_ms)):
-                    rows.append((exchange, feed, sym, i, s, e, first, n, last))
-            yield pd.DataFrame(rows, columns=WALK_SCHEMA.fieldNames())
+        rows = [
+            (exchange, feed, sym, i, s, e, first, n, last)
+            for i, (s, e, first, n, last) in enumerate(adaptive_walk(exchange, feed, start_ms, end_ms, page))
+        ]
+        out = pd.DataFrame(rows, columns=WALK_SCHEMA.fieldNames())
+        return out.astype({"page_first_ms": "Int64"})
 
-    return markets.mapInPandas(walk, WALK_SCHEMA)
+    return per_market.groupBy("symbol").applyInPandas(walk, WALK_SCHEMA)
