@@ -375,6 +375,28 @@ FLATTENED_MESSAGES_SQL = (
     f"FROM (SELECT value FROM event_messages WHERE {DECODABLE})"
 )
 
+def _payload_from_json(kind: str, metrics) -> str:
+    fields = ", ".join(
+        f"'{m}': TRY_CAST(json_extract_string(value, '$.{kind}.{m}') AS "
+        f"{'BIGINT' if t.typeName() == 'long' else 'DOUBLE'})"
+        for m, t in metrics
+    )
+    return f"CASE WHEN json_type(value, '$.{kind}') = 'OBJECT' THEN {{{fields}}} END AS {kind}"
+
+
+# Every decodable message as its nested event: header, one struct per payload
+# kind (NULL unless the message carries it), processing stamp, source columns.
+DECODED_MESSAGES_SQL = (
+    "SELECT TRY_CAST(json_extract_string(value, '$.event_timestamp') AS BIGINT) AS event_timestamp, "
+    + ", ".join(f"json_extract_string(value, '$.{c}') AS {c}" for c in ("exchange", "market", "base", "quot"))
+    + ", "
+    + ", ".join(_payload_from_json(k, ms) for k, ms in schemas.KIND_METRICS.items())
+    + ", TRY_CAST(json_extract_string(value, '$.processed_timestamp') AS BIGINT) AS processed_timestamp, "
+    "TRY_CAST(json_extract_string(value, '$.source_timestamp') AS BIGINT) AS source_timestamp, "
+    "json_extract_string(value, '$.source_symbol') AS source_symbol "
+    f"FROM (SELECT value FROM event_messages WHERE {DECODABLE})"
+)
+
 # Checked append of the stored event table into an empty one: the rows whose
 # declared non-NULL columns are set.
 EVENT_ROWS_THAT_FIT_SQL = (

@@ -30,6 +30,8 @@ def _norm(v):
         return float(f"{v:.12g}")
     if isinstance(v, list | tuple):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if hasattr(v, "tzinfo") and v is not None and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v

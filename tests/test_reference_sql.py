@@ -46,6 +46,7 @@ CASES = {
     "table_append": sql.EVENT_ROWS_THAT_FIT_SQL,
     "message_dead_letters": sql.UNDECODABLE_MESSAGES_SQL,
     "flatten_events": sql.FLATTENED_MESSAGES_SQL,
+    "event_decode": sql.DECODED_MESSAGES_SQL,
     "binance_kline_ingest": sql.BINANCE_CANDLE_ROWS_OF_PAGES_SQL,
     "binance_funding_ingest": sql.BINANCE_FUNDING_ROWS_OF_PAGES_SQL,
     "binance_oi_ingest": sql.BINANCE_OI_ROWS_OF_PAGES_SQL,
