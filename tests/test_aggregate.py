@@ -1,13 +1,14 @@
 import os
 
 import rows as R
+from pyspark.sql import functions as F
 from conftest import H, HOUR
 
 from perpflow import feeds, schemas
 from perpflow.operators import aggregate
 from perpflow.plans import batch
 from perpflow.plans.ingest import RowSets
-from perpflow.sources.tables import Bounds, Warehouse
+from perpflow.sources.tables import Bounds, TableFolder, Warehouse
 
 
 def _events(spark, rows):
@@ -149,3 +150,22 @@ def test_upsert_rewrites_only_the_days_its_range_touches(spark, scratch):
     got = {r.agg_timestamp: (r.price_open, r.oi_open, r.updated_timestamp) for r in whole.collect()}
     assert got == {H: (1.0, None, 10), H + day: (3.0, 8.0, 20), H + day + HOUR: (None, 7.0, 20)}
     assert sorted(os.listdir(os.path.join(day_one, os.listdir(day_one)[0]))) == files_before
+
+
+def test_fused_hourly_merge_equals_latest_values_then_merge(spark, data_root):
+    # Each metric belongs to one kind, so merging the per-kind latest values of
+    # a market-hour must give the fused merge wherever rows keep to their kind.
+    owner = {m: k for k, ms in schemas.KIND_METRICS.items() for m, _ in ms}
+    for sample in ("odd", "sf0.001"):
+        stored = TableFolder(spark, str(data_root / sample)).read("futures_exchanges_events_1h")
+        kept = stored.where(F.col("event").isin(*schemas.EVENT_KINDS))
+        for m, k in owner.items():
+            kept = kept.withColumn(m, F.when(F.col("event") == k, F.col(m)))
+        per_kind = aggregate.latest_event_values(kept)
+        merged = per_kind.groupBy(F.col("event_timestamp").alias("agg_timestamp"), "exchange", "market").agg(
+            F.min("base").alias("base"), F.min("quot").alias("quot"),
+            *[F.max(F.when(F.col("event") == owner[m], F.col(m))).alias(m) for m in schemas.METRIC_NAMES],
+        )
+        fused = aggregate.hourly_market_aggregates(kept)
+        assert fused.count() == merged.count()
+        assert fused.exceptAll(merged.select(*fused.columns)).count() == 0

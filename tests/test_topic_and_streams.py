@@ -151,3 +151,12 @@ def test_hourly_stream_refresh_updates_only_touched_keys(spark, scratch):
     assert current[H - 7 * 24 * HOUR].updated_timestamp > 50
     assert (current[H].price_open, current[H].updated_timestamp) == (10.0, 50)
     assert base.read("futures_aggregates_1h").where(F.col("agg_timestamp") == H).count() == 1
+
+
+def test_stream_route_equals_the_batch_route_on_stored_messages(spark, data_root):
+    for sample in ("odd", "sf0.001"):
+        folder = str(data_root / sample)
+        streamed = replay_jobs.event_stream_ingest(spark, folder).drop("updated_timestamp")
+        batched = replay_jobs.flatten_events(spark, folder).drop("updated_timestamp")
+        assert streamed.count() == batched.count()
+        assert streamed.exceptAll(batched).count() == 0 and batched.exceptAll(streamed).count() == 0
