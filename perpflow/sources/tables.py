@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -135,6 +136,8 @@ class Warehouse:
     optionally layered over a read-only ``TableFolder``."""
 
     PARTITIONS = ["dt", "write_id"]
+    # Write id of every partition of a table that is kept by replacing days.
+    REPLACED_WRITE = "replaced"
 
     def __init__(self, spark: SparkSession, root: str, base: TableFolder | None = None):
         self.spark = spark
@@ -188,34 +191,26 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.scan(name, Bounds())
 
-    def scan_days(self, name: str, days: Bounds) -> DataFrame:
-        """Every row of the UTC days that ``days`` touch, whole days, read by
-        pruning day folders."""
+    def _whole_days(self, name: str, on_day: Callable[[Column], Column]) -> DataFrame:
+        """Rows of the days that ``on_day`` accepts: stored rows by their day
+        folder (pruned), base rows by the day of their time column."""
         schema = table_schema(name)
         try:
-            own = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
+            stored = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
+            own = stored.where(on_day(F.col("dt"))).select(*schema.fieldNames())
         except AnalysisException:
-            own = None
-        own = _empty(self.spark, schema) if own is None else own.where(days.on_days("dt")).select(*schema.fieldNames())
+            own = _empty(self.spark, schema)
         if self.base is None or name in self._replaced:
             return own
-        base = self.base.read(name)
-        return own.unionByName(base.where(days.on_days(day_of(time_column(name)))))
+        return own.unionByName(self.base.read(name).where(on_day(day_of(time_column(name)))))
+
+    def scan_days(self, name: str, days: Bounds) -> DataFrame:
+        """Every row of the UTC days that ``days`` touch, whole days."""
+        return self._whole_days(name, days.on_days)
 
     def scan_on_days(self, name: str, days: list[str]) -> DataFrame:
-        """Every row of the listed UTC days ('yyyy-MM-dd'), read from those
-        day folders only."""
-        schema = table_schema(name)
-        try:
-            own = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
-        except AnalysisException:
-            own = None
-        own = _empty(self.spark, schema) if own is None else own.where(F.col("dt").isin(days)).select(
-            *schema.fieldNames()
-        )
-        if self.base is None or name in self._replaced:
-            return own
-        return own.unionByName(self.base.read(name).where(day_of(time_column(name)).isin(days)))
+        """Every row of the listed UTC days ('yyyy-MM-dd')."""
+        return self._whole_days(name, lambda dt: dt.isin(days))
 
     def _partitioned(self, name: str, df: DataFrame, write_id: str, stamp_ms: int | None) -> DataFrame:
         column = time_column(name)
@@ -251,9 +246,6 @@ class Warehouse:
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
         return wid
 
-    # Write id of every partition of a table that is kept by replacing days.
-    REPLACED_WRITE = "replaced"
-
     def replace(self, name: str, df: DataFrame, days: Bounds = Bounds()) -> None:
         """Replace the day partitions of table ``name`` that ``days`` touch
         with ``df`` in one write; with open bounds, the whole table.
