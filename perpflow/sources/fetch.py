@@ -128,16 +128,16 @@ class HttpTransport:
 
 @dataclass(frozen=True)
 class RecordedTransport:
-    """Replays the attempts recorded for each request, in attempt order; a
-    request has them in its ``recorded`` list of (attempt, body, error)."""
+    """Replays the attempt recorded under the same attempt number; a request
+    has its recorded attempts in a ``recorded`` list of (attempt, body,
+    error)."""
 
     def __call__(self, request: dict, attempt: int) -> tuple[str | None, str | None]:
-        attempts = request.get("recorded")
-        recorded = sorted([] if attempts is None else list(attempts), key=lambda a: a["attempt"])
-        if attempt > len(recorded):
-            return None, "no recorded response"
-        a = recorded[attempt - 1]
-        return a["body"], a["error"]
+        recorded = request.get("recorded")
+        for a in [] if recorded is None else recorded:
+            if a["attempt"] == attempt:
+                return a["body"], a["error"]
+        return None, "no recorded response"
 
 
 # Fetch jobs ---------------------------------------------------------------
@@ -203,17 +203,32 @@ def fetch_pages(requests: DataFrame, transport, max_attempts: int = 3, requests_
     return pages.withColumn("page_id", page_id).select("page_id", *PAGE_SCHEMA.fieldNames())
 
 
-def recorded_requests(responses: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
+def _one_page_per_attempt(pages: DataFrame, keys: list[str], max_attempts: int) -> DataFrame:
+    """One recorded page per request and attempt number (the lowest page id),
+    for the attempts a fetch can make. A request's list of attempts is then
+    at most ``max_attempts`` long, however many pages were recorded for it;
+    copies are reduced before the shuffle."""
+    return (
+        pages.where(F.col("attempt").between(1, max_attempts))
+        .groupBy(*keys, "attempt")
+        .agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"),
+             F.min_by(F.struct("body", "error"), "page_id").alias("_page"))
+        .select(*keys, "start_ms", "end_ms", F.struct("attempt", "_page.body", "_page.error").alias("_attempt"))
+    )
+
+
+def recorded_requests(responses: DataFrame, feeds: tuple[str, ...], max_attempts: int = 3) -> DataFrame:
     """Requests recorded in ``responses`` for ``feeds``, each with its
-    recorded attempts, as input for ``fetch_pages`` with a
-    ``RecordedTransport``; each ingest run is one backfill range. Attempts
-    number at most a few per request."""
-    attempts = F.struct("attempt", "body", "error")
+    recorded attempts (one per attempt number up to ``max_attempts``), as
+    input for ``fetch_pages`` with a ``RecordedTransport``; each ingest run
+    is one backfill range."""
+    keys = ["fetch_id", "range_id", "exchange", "feed", "symbol"]
+    pages = responses.where(F.col("feed").isin(*feeds)).withColumnRenamed("run_id", "range_id")
     return (
-        responses.where(F.col("feed").isin(*feeds))
-        .groupBy("fetch_id", F.col("run_id").alias("range_id"), "exchange", "feed", "symbol")
+        _one_page_per_attempt(pages, keys, max_attempts)
+        .groupBy(*keys)
         .agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"),
-             F.sort_array(F.collect_list(attempts)).alias("recorded"))
+             F.sort_array(F.collect_list("_attempt")).alias("recorded"))
     )
 
 
@@ -236,19 +251,19 @@ def fetch_snapshots(markets: DataFrame, transport, max_attempts: int = 3,
                        stop_on_short_page=False)
 
 
-def recorded_snapshot_markets(responses: DataFrame) -> DataFrame:
+def recorded_snapshot_markets(responses: DataFrame, max_attempts: int = 3) -> DataFrame:
     """The open-interest requests recorded in ``responses``, one row per
-    fetch id with the recorded attempts of its 'oi' and 'ratio' calls."""
-    attempts = F.struct("attempt", "body", "error")
-    per_feed = (
-        responses.where(F.col("feed").isin("oi", "ratio"))
-        .groupBy("fetch_id", "exchange", "symbol")
+    fetch id with the recorded attempts (one per attempt number up to
+    ``max_attempts``) of its 'oi' and 'ratio' calls."""
+    keys = ["fetch_id", "exchange", "symbol", "feed"]
+    attempts = _one_page_per_attempt(responses.where(F.col("feed").isin("oi", "ratio")), keys, max_attempts)
+    return (
+        attempts.groupBy("fetch_id", "exchange", "symbol")
         .agg(
-            F.sort_array(F.collect_list(F.when(F.col("feed") == "oi", attempts))).alias("recorded_oi"),
-            F.sort_array(F.collect_list(F.when(F.col("feed") == "ratio", attempts))).alias("recorded_ratio"),
+            F.sort_array(F.collect_list(F.when(F.col("feed") == "oi", F.col("_attempt")))).alias("recorded_oi"),
+            F.sort_array(F.collect_list(F.when(F.col("feed") == "ratio", F.col("_attempt")))).alias("recorded_ratio"),
         )
     )
-    return per_feed
 
 
 # Adaptive paging walk -----------------------------------------------------
