@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from perpflow import feeds, schemas
 from perpflow.feeds import Feed
