@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from perpflow.llm.storage import stored
+from perpflow.llm.workers import share_package
 
 # A turn is START, the role, a line feed, the text, END and a line feed.
 START, END = "<|turn|>", "<|end|>"
@@ -108,6 +109,7 @@ def format_conversations(messages: DataFrame) -> DataFrame:
                 rows.append((turns[0]["message_id"], leaf, score, len(turns), text, spans))
             yield pd.DataFrame(rows, columns=["root_id", "leaf_id", "score", "n_turns", "formatted", "loss_spans"])
 
+    share_package(messages.sparkSession)
     turn = F.struct(
         (-F.col("steps")).alias("place"),
         F.col("message_id").cast("string").alias("message_id"),

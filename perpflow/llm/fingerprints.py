@@ -14,6 +14,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from perpflow.llm.workers import share_package
+
 GRAM, WINDOW = 24, 100
 _BASE = 0x9E3779B97F4A7C15
 _WORD = 1 << 64
@@ -104,4 +106,5 @@ def fingerprint_texts(
                 result[f"near_{name}"] = list(map(likeness, own, marks))
             yield pd.DataFrame(result)
 
+    share_package(rows.sparkSession)
     return rows.select("doc_id", text, *others.values(), *keep).mapInPandas(process, schema)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perpflow.llm.storage import stored
+from perpflow.llm.workers import share_package
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset(
@@ -153,6 +154,7 @@ def style_importance(pages: DataFrame) -> DataFrame:
                 rows += [(host, path, crc32("\n".join(texts).encode()), len(texts)) for path, texts in branches.items()]
             yield pd.DataFrame(rows, columns=["host", "path", "content", "layout"])
 
+    share_package(pages.sparkSession)
     found = _with_host(pages).mapInPandas(nodes, "host string, path string, content long, layout long")
     seen = found.groupBy("host", "path", "content", "layout").count()
     layouts = seen.groupBy("host", "path", "layout").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.log("count")).alias("content"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from perpflow.llm.storage import stored
+from perpflow.llm.workers import share_package
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 1
@@ -95,6 +96,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, w
             names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * with_ids
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
+    share_package(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perpflow.llm import html_text, licences, mixing, packing, personal_data, quality, secret_scan
+from perpflow.llm import html_text, licences, mixing, packing, personal_data, quality, secret_scan, similarity
 from perpflow.llm.spans import by_place, digest, labelled
 from perpflow.llm.storage import stored
 
@@ -88,3 +88,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page of ``pages``."""
     return html_text.extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates of each document of ``documents``."""
+    return similarity.join_similar(_table(spark, folder, "documents"))
