@@ -105,14 +105,18 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
 
 def mixed_documents(docs: DataFrame, **settings: object) -> DataFrame:
     """The mix itself: ``docs`` with each document as often as it is taken,
-    and cut behind the last word taken where it is taken in part. The columns
-    stay; ``n_chars``, if there is one, follows the text."""
+    and cut behind the last word taken where it is taken in part; documents
+    without words are left out. The columns stay; ``n_chars``, if there is one, follows the text."""
     taken = mix_sources(docs, **settings).select("doc_id", "size", "taken")
-    full = F.array_repeat(F.col("size"), F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size"))).otherwise(0).cast("int"))
-    part = F.when(F.col("size") > 0, F.col("taken") % F.col("size")).otherwise(0)
-    copies = docs.join(taken, "doc_id").withColumn("words", F.explode(F.concat(full, F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<long>")))))
-    head = F.regexp_extract("text", F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), F.col("words").cast("string"), F.lit("}+")), 0)
-    cut = copies.withColumn("text", F.when(F.col("words") < F.col("size"), head).otherwise(F.col("text")))
+    size, left = F.col("size"), F.col("taken") % F.col("size")
+    whole = F.array_repeat(size, F.floor(F.col("taken") / size).cast("int"))
+    copies = docs.join(taken.where("taken > 0"), "doc_id").withColumn(
+        "words", F.explode(F.concat(whole, F.when(left > 0, F.array(left)).otherwise(F.array().cast("array<long>"))))
+    )
+    head = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), F.col("words").cast("string"), F.lit("}+"))
+    cut = copies.withColumn(
+        "text", F.when(F.col("words") < size, F.call_function("regexp_extract", "text", head, F.lit(0))).otherwise(F.col("text"))
+    )
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(*docs.columns)

@@ -3,9 +3,13 @@ documents that lost too much."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perpflow.llm.spans import with_text
+
 _SPACE = r"\x20\x09-\x0D"
 _WORD = rf"[^{_SPACE}]++"
 _SYMBOL = "[#*$%&|<>]"
@@ -23,21 +27,29 @@ BOILERPLATE = (
 )
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once for each row. Otherwise an
+    expression that the optimizer moves would compute it for every element of
+    an array that ``use`` goes through."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _repeated_words(words: Column) -> Column:
     """How many words stand in a window of three words that occurs more than
     once. Equal windows meet when the windows are sorted by hash."""
-    windows = F.transform(
-        F.sequence(F.lit(0), F.size(words) - 3),
-        lambda i: F.struct(F.xxhash64(words[i], words[i + 1], words[i + 2]).alias("hash"), i.alias("at")),
-    )
+
+    def windows(words: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), F.size(words) - 3),
+            lambda i: F.struct(F.xxhash64(words[i], words[i + 1], words[i + 2]).alias("hash"), i.alias("at")),
+        )
 
     def repeated(ordered: Column) -> Column:
         same = lambda window, other: F.coalesce(F.get(ordered, other)["hash"] == window["hash"], F.lit(False))
         again = F.filter(ordered, lambda window, i: same(window, i - 1) | same(window, i + 1))
         return F.size(F.array_distinct(F.flatten(F.transform(again, lambda w: F.array(w["at"], w["at"] + 1, w["at"] + 2)))))
 
-    # A one-element array binds the sorted windows, so that they are sorted once.
-    return F.when(F.size(words) < 4, 0).otherwise(F.transform(F.array(F.array_sort(windows)), repeated)[0])
+    return _once(words, lambda words: F.when(F.size(words) < 4, 0).otherwise(_once(F.array_sort(windows(words)), repeated)))
 
 
 def _line_passes(line: Column) -> Column:
@@ -48,7 +60,9 @@ def _line_passes(line: Column) -> Column:
     return punctuated & ~bare.rlike(f"^({'|'.join(NAVIGATION)})$") & ~bare.rlike("|".join(BOILERPLATE))
 
 
-def judge(docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5, least_left: float = 0.5) -> DataFrame:
+def judge(
+    docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5, least_left: float = 0.5, keep: Sequence[str] = ()
+) -> DataFrame:
     """Every document's measures, its cleaned text and the verdict.
 
     Returns ``doc_id``; ``n_words``, ``word_chars``, ``n_symbols``,
@@ -58,14 +72,15 @@ def judge(docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5, le
     the share ``most_repeated`` of repeated ones; and ``kept``, which also
     asks that the cleaned text has the share ``least_left`` of the characters.
 
-    A NULL text counts as empty, and an empty text is rejected. Columns other
-    than ``doc_id`` and ``text`` are ignored.
+    A NULL text counts as empty, and an empty text is rejected. The columns
+    named in ``keep`` stay; others than ``doc_id`` and ``text`` are ignored.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select("doc_id", *keep, F.coalesce("text", F.lit("")).alias("text"))
     split = texts.withColumns({"words": F.regexp_extract_all("text", F.lit(f"({_WORD})"), F.lit(1)), "lines": F.split("text", "\n", -1)})
     written = F.filter("lines", lambda line: line.rlike(f"[^{_SPACE}]"))
     measured = split.select(
         "doc_id",
+        *keep,
         "text",
         F.size("words").cast("long").alias("n_words"),
         (F.length("text") - F.regexp_count("text", F.lit(f"[{_SPACE}]"))).cast("long").alias("word_chars"),
@@ -77,3 +92,11 @@ def judge(docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5, le
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     enough = F.length("cleaned") >= least_left * F.length("text")
     return measured.withColumns({"base_failed": failed, "kept": ~failed & enough}).drop("text")
+
+
+def clean_documents(docs: DataFrame, **thresholds: float) -> DataFrame:
+    """The documents that are kept, without their failing lines. All columns
+    stay; ``n_chars``, if there is one, follows the text."""
+    whole = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    kept = judge(whole, keep=("document",), **thresholds).where("kept")
+    return with_text(kept, docs, F.col("cleaned"))

@@ -10,13 +10,14 @@ every document.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from re import _constants as ops
 from re import _parser as parser
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perpflow.llm.spans import by_place, labelled, masked, with_spans
+from perpflow.llm.spans import by_place, labelled, masked, with_spans, with_text
 
 # Rule names and patterns, in the order in which spans at one place are listed.
 RULES = {
@@ -91,14 +92,15 @@ def _long_enough(span: Column) -> Column:
     return F.length(assigned) >= ASSIGNED_LENGTH
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
+def find_secrets(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``text`` (NULL becomes empty) and one column of spans for
     each of ``RULES``, for every document.
 
-    Document ids must be unique. Columns other than ``doc_id`` and ``text``
-    are ignored; an empty table gives an empty result.
+    Document ids must be unique. The columns named in ``keep`` stay, others
+    than ``doc_id`` and ``text`` are ignored; an empty table gives an empty
+    result.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select("doc_id", *keep, F.coalesce("text", F.lit("")).alias("text"))
     narrowed = texts.join(_candidates(texts), "doc_id", "left")
     unindexed = {rule for rule, pattern in RULES.items() if not all(trigram_query(pattern))}
     where = {
@@ -109,7 +111,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the ``text`` of every document, with a mark in place of
-    each secret."""
-    found = find_secrets(docs)
-    return found.select("doc_id", masked(F.col("text"), by_place(labelled(tuple(RULES)), tuple(RULES))).alias("text"))
+    """Every document with a mark in place of each secret. All columns stay;
+    ``n_chars``, if there is one, follows the text."""
+    found = find_secrets(docs.select("doc_id", "text", F.struct("*").alias("document")), keep=("document",))
+    return with_text(found, docs, masked(F.col("text"), by_place(labelled(tuple(RULES)), tuple(RULES))))

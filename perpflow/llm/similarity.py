@@ -235,3 +235,10 @@ def join_similar(docs: DataFrame, threshold: float = THRESHOLD, n: int = NGRAM,
         F.coalesce("class_id", "first").alias("class_id"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
+
+
+def one_of_each(docs: DataFrame, **settings: float) -> DataFrame:
+    """The documents without their near duplicates: of each class, the one
+    with the least id stays."""
+    first = join_similar(docs, **settings).where("doc_id = class_id").select("doc_id")
+    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)

@@ -98,3 +98,15 @@ def masked(text: Column, spans: Column) -> Column:
     nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     rest = lambda done: F.concat(F.array_join(done["parts"], ""), text.substr(done["at"] + 1, F.length(text)))
     return F.when(F.size(spans) > 0, F.aggregate(spans, nothing, step, rest)).otherwise(text)
+
+
+def with_text(rows: DataFrame, docs: DataFrame, text: Column) -> DataFrame:
+    """The columns of ``docs``, which ``rows`` holds in the struct
+    ``document``, with a new text and its length in ``n_chars``."""
+    new = {"text": text, "n_chars": F.length(text)}
+    return rows.select(
+        *(
+            new[field.name].cast(field.dataType).alias(field.name) if field.name in new else F.col(f"document.`{field.name}`")
+            for field in docs.schema
+        )
+    )
