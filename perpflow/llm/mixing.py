@@ -67,10 +67,13 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     )
     targets = source_targets(rows.select("source", "size"), weights, share, most)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    budgets = (
+    # One row for each source. Written first, so that joins know how small they
+    # are and leave the documents where they lie.
+    budgets = stored(
         targets.withColumn("whole", whole.cast("long"))
         .withColumn("budget", F.floor("target") - F.col("whole") * F.col("source_size"))
-        .select(F.struct("source").alias("key"), "source_size", "target", "whole", "budget")
+        .select(F.struct("source").alias("key"), "source_size", "target", "whole", "budget"),
+        "source-budgets",
     )
     keyed = rows.withColumn("key", F.struct("source"))
     # Find, level by level, the bucket in which each source's budget ends.
@@ -81,12 +84,13 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
         counts = within.groupBy("key", "budget", inside.alias("bucket")).agg(F.sum("size").alias("words"))
         below = Window.partitionBy("key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
         left = F.col("budget") - F.coalesce(F.sum("words").over(below), F.lit(0))
-        edges = (
+        edges = stored(
             counts.withColumn("left", left)
             .where(F.col("left") >= 0)
             .groupBy("key")
             .agg(F.max_by(F.struct("bucket", "left"), "bucket").alias("last"))
-            .select("key", F.col("last.left").alias("budget"), F.col("last.bucket").alias("edge"))
+            .select("key", F.col("last.left").alias("budget"), F.col("last.bucket").alias("edge")),
+            "source-edges",
         )
     marked = keyed.join(budgets.drop("budget"), "key").join(edges, "key")
     at_edge = F.col("hash") == F.col("edge")
