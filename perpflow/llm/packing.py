@@ -9,14 +9,17 @@ place that the patterns have for that length.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 from pathlib import Path
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,6 +33,23 @@ END_OF_TEXT = 1
 RANK_GROUPS = 256
 
 
+def _fast_words(definition: str) -> tiktoken.Encoding:
+    """The tokenizer's merges as ranks, for single words of lower-case letters.
+
+    The vocabulary writes bytes as printable characters and marks a word's end
+    by ``</w>``; here a zero byte marks it. A token's id is its rank.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in printable]
+    byte_of = {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
+    ranks = {}
+    for token, rank in json.loads(definition)["model"]["vocab"].items():
+        letters = token.removesuffix("</w>") or token
+        if all(letter in byte_of for letter in letters) and not token.startswith("<|"):
+            ranks[bytes(byte_of[letter] for letter in letters) + b"\0" * (letters != token)] = rank
+    return tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+
 class WordIds(dict):
     """The token ids of words, as little-endian 32-bit integers.
 
@@ -37,13 +57,15 @@ class WordIds(dict):
     emptied when it has grown to ``most`` words, which bounds its memory.
     """
 
-    def __init__(self, tokenizer: Tokenizer, most: int = 500_000) -> None:
+    def __init__(self, definition: str, most: int = 500_000) -> None:
         super().__init__()
-        self.tokenizer, self.most = tokenizer, most
+        self.tokenizer, self.fast, self.most = Tokenizer.from_str(definition), _fast_words(definition), most
 
     def __missing__(self, word: str) -> bytes:
         if len(word) > 1 and word[-1] in ".," and word[-2].isalnum():
             ids = self[word[:-1]] + self[word[-1]]
+        elif word.isalpha() and word.islower() and is_normalized("NFC", word):
+            ids = np.array(self.fast.encode_ordinary(f"{word}\0"), dtype="<u4").tobytes()
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
         if len(self) >= self.most:
@@ -62,7 +84,7 @@ class WordIds(dict):
 @cache
 def _word_ids(definition: str) -> WordIds:
     """One for each Python worker, which keeps it from task to task."""
-    return WordIds(Tokenizer.from_str(definition))
+    return WordIds(definition)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, with_ids: bool = True) -> DataFrame:
