@@ -84,3 +84,13 @@ def day_of(ms: Column | str) -> Column:
     """
     days = F.floor(_col(ms) / F.lit(86_400_000)).cast("int")
     return F.date_from_unix_date(days).cast("string")
+
+
+# Reader options for JSON as the standard defines it: no single quotes, no NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_one_json_value(text: Column) -> Column:
+    """Whether ``text`` holds one JSON value and nothing after it. Readers stop
+    at the end of the first value; inside an array, what follows shows."""
+    return F.coalesce(F.size(F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", STRICT_JSON)) == 2, F.lit(False))

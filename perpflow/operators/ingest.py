@@ -21,10 +21,18 @@ from pyspark.sql import functions as F
 
 from perpflow import feeds, schemas
 from perpflow.feeds import Feed
-from perpflow.functions.columns import hour_floor, is_strict_long, strict_long, symbol_base, symbol_quot
+from perpflow.functions.columns import (
+    STRICT_JSON,
+    hour_floor,
+    is_one_json_value,
+    is_strict_long,
+    strict_long,
+    symbol_base,
+    symbol_quot,
+)
 
 CORRUPT = "_corrupt"
-_JSON_OPTS = {"columnNameOfCorruptRecord": CORRUPT}
+_JSON_OPTS = {**STRICT_JSON, "columnNameOfCorruptRecord": CORRUPT}
 
 # JSON shapes of the recorded bodies.
 BINANCE_KLINE_BODY = "array<array<string>>"
@@ -54,10 +62,15 @@ def successful_pages(responses: DataFrame, exchange: str, feed: str) -> DataFram
     )
 
 
+def _array(schema: str) -> Column:
+    """The page's body as a JSON array, NULL when it is no such array."""
+    return F.when(is_one_json_value(F.col("body")), F.from_json("body", schema, STRICT_JSON))
+
+
 def _object(body: Column, schema: str) -> Column:
     """Decoded JSON object, NULL when the text is not such an object."""
     parsed = F.from_json(body, schema, _JSON_OPTS)
-    return F.when(parsed.isNotNull() & parsed[CORRUPT].isNull(), parsed)
+    return F.when(parsed.isNotNull() & parsed[CORRUPT].isNull() & is_one_json_value(body), parsed)
 
 
 def _short_symbol() -> Column:
@@ -77,7 +90,7 @@ def _page_columns(pages: DataFrame) -> list[str]:
 
 def binance_kline_pages(responses: DataFrame) -> DataFrame:
     pages = successful_pages(responses, "binance", "kline")
-    body = F.from_json("body", BINANCE_KLINE_BODY)
+    body = _array(BINANCE_KLINE_BODY)
 
     def valid(k: Column) -> Column:
         return (F.size(k) >= 11) & is_strict_long(F.get(k, 0)) & is_strict_long(F.get(k, 6)) & is_strict_long(
@@ -111,7 +124,7 @@ def binance_kline_pages(responses: DataFrame) -> DataFrame:
 
 def binance_funding_pages(responses: DataFrame) -> DataFrame:
     pages = successful_pages(responses, "binance", "funding")
-    parsed = pages.select(*_page_columns(pages), F.from_json("body", BINANCE_FUNDING_BODY).alias("_body"))
+    parsed = pages.select(*_page_columns(pages), _array(BINANCE_FUNDING_BODY).alias("_body"))
     shape_ok = F.col("_body").isNotNull() & F.forall("_body", lambda r: r.isNotNull() & r["fundingTime"].isNotNull())
 
     def item(r: Column) -> Column:
@@ -132,7 +145,7 @@ def _first_ratio(responses: DataFrame, exchange: str, schema: str, fields: dict[
     attempt); when a request has several such pages the lowest page id wins."""
     pages = successful_pages(responses, exchange, "ratio").where(F.col("body").isNotNull())
     if exchange == "binance":
-        first = F.get(F.from_json("body", schema), 0)
+        first = F.get(_array(schema), 0)
     else:
         first = F.get(_object(F.col("body"), schema)["result"]["list"], 0)
     ratio = F.struct(*[first[src].alias(dst) for dst, src in fields.items()])

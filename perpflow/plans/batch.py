@@ -85,13 +85,13 @@ def generate_events(store: Store, out: Warehouse, feed: Feed, run_ms: int,
     before parsing, appends the events to the event table and the dropped
     events to ``event_rejects``. Rejects never stop the job. The outcomes
     are persisted so both writes share one scan and one shuffle; the write
-    id is derived from feed and run stamp, so re-running the same run
+    id is derived from feed, run stamp and bounds, so re-running the same run
     replaces its own output instead of duplicating it.
     """
     bounds = bounds or Bounds.lookback(run_ms)
     outcomes = feed_outcomes(store, feed, run_ms, bounds).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        wid = f"{feed.name}-events-{run_ms}"
+        wid = f"{feed.name}-events-{run_ms}-{bounds.lo}-{bounds.hi}"
         out.append("futures_exchanges_events_1h", events.flat_events(events.outcome_events(outcomes), run_ms),
                    write_id=wid)
         out.append("event_rejects", events.outcome_rejects(outcomes), write_id=wid)
@@ -108,7 +108,7 @@ def hourly_refresh(store: Store, out: Warehouse, run_ms: int, bounds: Bounds | N
     bounds = bounds or Bounds.lookback(run_ms)
     ev = store.scan("futures_exchanges_events_1h", bounds)
     rows = aggregate.stamped(aggregate.hourly_market_aggregates(ev), run_ms)
-    wid = out.append("futures_aggregates_1h", rows, write_id=f"hourly-{run_ms}")
+    wid = out.append("futures_aggregates_1h", rows, write_id=f"hourly-{run_ms}-{bounds.lo}-{bounds.hi}")
     return out.written("futures_aggregates_1h", wid)
 
 
@@ -142,7 +142,7 @@ def raw_to_hourly(store: Store, out: Warehouse, run_ms: int, bounds: Bounds | No
     hourly rows from the same persisted rows. Both writes use a write id of
     the run, so a retried run replaces its own output."""
     bounds = bounds or Bounds.lookback(run_ms)
-    wid = f"raw-to-hourly-{run_ms}"
+    wid = f"raw-to-hourly-{run_ms}-{bounds.lo}-{bounds.hi}"
     flat = all_exchange_events(store, run_ms, bounds).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         out.append("futures_exchanges_events_1h", flat, write_id=wid)

@@ -338,7 +338,7 @@ def backfill_remaining(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.backfill_remaining(_folder(spark, data_dir).read("api_responses"))
 
 
-# Topic and streams --------------------------------------------------------
+# Topic messages --------------------------------------------------------
 
 def _topic_file(data_dir: str) -> str:
     """The stored topic file as a one-file glob, which a file stream accepts

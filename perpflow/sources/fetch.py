@@ -121,7 +121,10 @@ class HttpTransport:
     def __call__(self, request: dict, attempt: int) -> tuple[str | None, str | None]:
         try:
             with urllib.request.urlopen(self.url(request), timeout=self.timeout_s) as resp:
-                return resp.read().decode("utf-8"), None
+                body = resp.read().decode("utf-8")
+            # Bybit reports errors, such as too many requests, in a normal body.
+            failed = request["exchange"] == "bybit" and json.loads(body).get("retCode")
+            return (None, f"retCode {failed}") if failed else (body, None)
         except Exception as e:  # an error page, a timeout or a refused call
             return None, str(e)
 
@@ -156,18 +159,13 @@ def _pacer(requests_per_second: float | None):
     return wait
 
 
-def _fetch_market(requests: pd.DataFrame, transport, max_attempts: int, rps: float | None,
-                  budget: int | None, stop_on_short_page: bool) -> pd.DataFrame:
-    wait = _pacer(rps)
-    out, used = [], 0
+def _fetch_market(requests: pd.DataFrame, transport, max_attempts: int, wait: Callable[[], None]) -> pd.DataFrame:
+    out = []
     for r in requests.sort_values("start_ms", ascending=False).to_dict("records"):
-        full = PAGE_ROWS.get((r["exchange"], r["feed"]))
-        short = False
-        for attempt in range(1, max_attempts + 1):
-            if budget is not None and used >= budget:
-                break
+        recorded = r.get("recorded")
+        attempts = max([max_attempts, *(a["attempt"] for a in ([] if recorded is None else recorded))])
+        for attempt in range(1, attempts + 1):
             wait()
-            used += 1
             body, error = transport(r, attempt)
             rows = page_rows(r["exchange"], r["feed"], body) if error is None else None
             out.append({
@@ -176,56 +174,56 @@ def _fetch_market(requests: pd.DataFrame, transport, max_attempts: int, rps: flo
                 "received_ms": int(time.time() * 1000), "body": body, "error": error, "page_rows": rows,
             })
             if error is None and body is not None:
-                short = full is not None and rows is not None and rows < full
                 break
-        if stop_on_short_page and short:
-            break
     return pd.DataFrame(out, columns=PAGE_SCHEMA.fieldNames())
 
 
 def fetch_pages(requests: DataFrame, transport, max_attempts: int = 3, requests_per_second: float | None = 7.0,
-                parallel_tasks: int = 1, max_requests_per_market: int | None = None,
-                stop_on_short_page: bool = True) -> DataFrame:
+                parallel_tasks: int = 1) -> DataFrame:
     """Fetch every request of ``requests`` (exchange, feed, symbol, start_ms,
-    end_ms, fetch_id, optionally ``range_id`` naming the backfill range a
-    request belongs to, and for recorded replays ``recorded``), one pandas
-    task per market and range. The job-wide ``requests_per_second`` is shared
-    evenly among ``parallel_tasks`` concurrent tasks."""
-    rps = requests_per_second / max(parallel_tasks, 1) if requests_per_second else None
+    end_ms; optionally ``fetch_id``, else derived from these; and for recorded
+    replays ``recorded``). A backfill plan can be passed as it is: each of its
+    requests fits one page, and a short or empty page ends that request only.
+
+    A failed attempt is repeated up to ``max_attempts`` times, a replay as
+    often as it was recorded. Under a limit of ``requests_per_second``, the
+    markets are dealt to ``parallel_tasks`` tasks, each of which keeps to its
+    even share of the limit."""
+    wait = _pacer(requests_per_second / parallel_tasks if requests_per_second else None)
+    market = ["exchange", "feed", "symbol"]
+    if "fetch_id" not in requests.columns:
+        requests = requests.withColumn("fetch_id", F.xxhash64(*market, "start_ms", "end_ms"))
 
     def fetch(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _fetch_market(pdf, transport, max_attempts, rps, max_requests_per_market, stop_on_short_page)
+        return _fetch_market(pdf, transport, max_attempts, wait)
 
-    if "range_id" not in requests.columns:
-        requests = requests.withColumn("range_id", F.lit(0).cast("long"))
-    pages = requests.groupBy("range_id", "exchange", "feed", "symbol").applyInPandas(fetch, PAGE_SCHEMA)
+    if requests_per_second:
+        requests = requests.repartition(parallel_tasks, *market)
+    pages = requests.groupBy(*market).applyInPandas(fetch, PAGE_SCHEMA)
     page_id = F.xxhash64("fetch_id", "feed", "attempt")
     return pages.withColumn("page_id", page_id).select("page_id", *PAGE_SCHEMA.fieldNames())
 
 
-def _one_page_per_attempt(pages: DataFrame, keys: list[str], max_attempts: int) -> DataFrame:
-    """One recorded page per request and attempt number (the lowest page id),
-    for the attempts a fetch can make. A request's list of attempts is then
-    at most ``max_attempts`` long, however many pages were recorded for it;
+def _one_page_per_attempt(pages: DataFrame, keys: list[str]) -> DataFrame:
+    """One recorded page per request and attempt number (the lowest page id);
     copies are reduced before the shuffle."""
     return (
-        pages.where(F.col("attempt").between(1, max_attempts))
-        .groupBy(*keys, "attempt")
+        pages.groupBy(*keys, "attempt")
         .agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"),
              F.min_by(F.struct("body", "error"), "page_id").alias("_page"))
         .select(*keys, "start_ms", "end_ms", F.struct("attempt", "_page.body", "_page.error").alias("_attempt"))
     )
 
 
-def recorded_requests(responses: DataFrame, feeds: tuple[str, ...], max_attempts: int = 3) -> DataFrame:
+def recorded_requests(responses: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
     """Requests recorded in ``responses`` for ``feeds``, each with its
-    recorded attempts (one per attempt number up to ``max_attempts``), as
+    recorded attempts (one per attempt number), as
     input for ``fetch_pages`` with a ``RecordedTransport``; each ingest run
     is one backfill range."""
     keys = ["fetch_id", "range_id", "exchange", "feed", "symbol"]
     pages = responses.where(F.col("feed").isin(*feeds)).withColumnRenamed("run_id", "range_id")
     return (
-        _one_page_per_attempt(pages, keys, max_attempts)
+        _one_page_per_attempt(pages, keys)
         .groupBy(*keys)
         .agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"),
              F.sort_array(F.collect_list("_attempt")).alias("recorded"))
@@ -247,16 +245,14 @@ def fetch_snapshots(markets: DataFrame, transport, max_attempts: int = 3,
             "recorded", F.when(F.col("feed") == "oi", F.col("recorded_oi")).otherwise(F.col("recorded_ratio"))
         ).drop("recorded_oi", "recorded_ratio")
     both = both.withColumn("start_ms", F.lit(None).cast("long")).withColumn("end_ms", F.lit(None).cast("long"))
-    return fetch_pages(both, transport, max_attempts, requests_per_second, parallel_tasks,
-                       stop_on_short_page=False)
+    return fetch_pages(both, transport, max_attempts, requests_per_second, parallel_tasks)
 
 
-def recorded_snapshot_markets(responses: DataFrame, max_attempts: int = 3) -> DataFrame:
+def recorded_snapshot_markets(responses: DataFrame) -> DataFrame:
     """The open-interest requests recorded in ``responses``, one row per
-    fetch id with the recorded attempts (one per attempt number up to
-    ``max_attempts``) of its 'oi' and 'ratio' calls."""
+    fetch id with the recorded attempts (one per attempt number) of its 'oi' and 'ratio' calls."""
     keys = ["fetch_id", "exchange", "symbol", "feed"]
-    attempts = _one_page_per_attempt(responses.where(F.col("feed").isin("oi", "ratio")), keys, max_attempts)
+    attempts = _one_page_per_attempt(responses.where(F.col("feed").isin("oi", "ratio")), keys)
     return (
         attempts.groupBy("fetch_id", "exchange", "symbol")
         .agg(

@@ -104,6 +104,13 @@ def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _only_if_never_written(error: AnalysisException) -> None:
+    """A warehouse table without a folder is empty; any other failure to read
+    one is raised, since missing rows would look like absent ones."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 class TableFolder:
     """A read-only folder holding ``<name>.parquet`` per table."""
 
@@ -121,10 +128,7 @@ class TableFolder:
         """Rows whose time column lies in ``bounds``; the filter is pushed to
         the parquet reader as row-group statistics predicates."""
         schema = table_schema(name)
-        try:
-            df = self.spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException:
-            return _empty(self.spark, schema)
+        df = self.spark.read.schema(schema).parquet(self.path(name))
         column = column or time_column(name)
         if column is not None and (bounds.lo is not None or bounds.hi is not None):
             df = df.where(bounds.on(column))
@@ -160,7 +164,8 @@ class Warehouse:
         schema = table_schema(name)
         try:
             df = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as e:
+            _only_if_never_written(e)
             return _empty(self.spark, schema)
         if exclude_write is not None:
             df = df.where(F.col("write_id") != exclude_write)
@@ -178,7 +183,8 @@ class Warehouse:
         schema = table_schema(name)
         try:
             df = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as e:
+            _only_if_never_written(e)
             return _empty(self.spark, schema)
         return df.where(F.col("write_id") == write_id).select(*schema.fieldNames())
 
@@ -198,7 +204,8 @@ class Warehouse:
         try:
             stored = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
             own = stored.where(on_day(F.col("dt"))).select(*schema.fieldNames())
-        except AnalysisException:
+        except AnalysisException as e:
+            _only_if_never_written(e)
             own = _empty(self.spark, schema)
         if self.base is None or name in self._replaced:
             return own

@@ -7,7 +7,7 @@ import numpy as np
 
 from conftest import H, HOUR
 
-from perpflow.sources import fetch
+from perpflow.sources import backfill, fetch
 
 
 def _hours_covered(exchange, feed, start, end):
@@ -109,7 +109,7 @@ def _requests(spark, rows):
     return spark.createDataFrame(rows, schema)
 
 
-def test_fetch_retries_and_stops_a_range_at_a_short_page(spark):
+def test_a_short_page_ends_only_its_own_request(spark):
     full = json.dumps({"result": {"list": [["1"] * 7] * 200}})
     short = json.dumps({"result": {"list": [["1"] * 7] * 3}})
     rows = [
@@ -121,19 +121,24 @@ def test_fetch_retries_and_stops_a_range_at_a_short_page(spark):
     ]
     pages = fetch.fetch_pages(_requests(spark, rows), fetch.RecordedTransport(), requests_per_second=None)
     got = sorted((r.fetch_id, r.attempt, r.error, r.page_rows) for r in pages.collect())
-    # Request 3 is older than the short page of request 2 in the same range:
-    # not fetched. Request 4 gives up after three attempts.
-    assert got == [(1, 1, "HTTP 500", None), (1, 2, None, 200), (2, 1, None, 3),
-                   (4, 1, "e1", None), (4, 2, "e2", None), (4, 3, "e3", None)]
-    assert pages.select("page_id").distinct().count() == 6
+    assert got == [(1, 1, "HTTP 500", None), (1, 2, None, 200), (2, 1, None, 3), (3, 1, None, 200),
+                   (4, 1, "e1", None), (4, 2, "e2", None), (4, 3, "e3", None), (4, 4, None, 200)]
+    assert pages.select("page_id").distinct().count() == 8
 
 
-def test_fetch_respects_the_request_budget(spark):
-    full = json.dumps([[0] * 12] * 1000)
-    rows = [(i, 1, "binance", "kline", "Y", H + i * HOUR, H + i * HOUR, [(1, full, None)]) for i in range(5)]
-    pages = fetch.fetch_pages(_requests(spark, rows), fetch.RecordedTransport(), requests_per_second=None,
-                              max_requests_per_market=2)
-    assert sorted(r.fetch_id for r in pages.collect()) == [3, 4]
+def test_a_backfill_plan_is_fetched_whole_and_within_the_rate(spark):
+    def history(request, attempt):
+        hours = range(request["start_ms"], request["end_ms"] + 1, HOUR)
+        return json.dumps({"result": {"list": [[str(t)] * 7 for t in hours]}}), None
+
+    universe = spark.createDataFrame([("bybit", "kline", s, "configured") for s in "ABCD"],
+                                     "exchange string, feed string, symbol string, origin string")
+    plan = backfill.backfill_plan(universe, "bybit", "kline", H, H + 449 * HOUR)
+    pages = fetch.fetch_pages(plan, history, requests_per_second=10, parallel_tasks=2).collect()
+    assert sum(r.page_rows for r in pages) == 4 * 450
+    assert len({r.page_id for r in pages}) == 12
+    # Twelve requests at ten a second take a second at least.
+    assert max(r.received_ms for r in pages) - min(r.received_ms for r in pages) >= 900
 
 
 def test_snapshots_fetch_oi_and_ratio_per_market(spark):
@@ -148,7 +153,7 @@ def test_snapshots_fetch_oi_and_ratio_per_market(spark):
 
 def test_recorded_requests_keep_one_page_per_attempt_number(spark):
     # Made-up recorded responses: request 9 has two pages for attempt 1
-    # (the lower page id counts) and one beyond the retry limit; request 10
+    # (the lower page id counts) and four attempts; request 10
     # was recorded only at its second attempt.
     cols = ("page_id long, fetch_id long, run_id long, attempt int, exchange string, feed string, symbol string, "
             "start_ms long, end_ms long, received_ms long, body string, error string")
@@ -162,8 +167,8 @@ def test_recorded_requests_keep_one_page_per_attempt_number(spark):
         (6, 10, 1, 2, "bybit", "kline", "Y", H, H + 199 * HOUR, 0, short, None),
     ], cols)
     requests = fetch.recorded_requests(responses, ("kline",))
-    assert {r.fetch_id: [a.attempt for a in r.recorded] for r in requests.collect()} == {9: [1, 2, 3], 10: [2]}
+    assert {r.fetch_id: [a.attempt for a in r.recorded] for r in requests.collect()} == {9: [1, 2, 3, 4], 10: [2]}
     pages = fetch.fetch_pages(requests, fetch.RecordedTransport(), requests_per_second=None)
     got = sorted((r.fetch_id, r.attempt, r.error, r.page_rows) for r in pages.collect())
-    assert got == [(9, 1, "HTTP 500", None), (9, 2, "HTTP 502", None), (9, 3, "HTTP 503", None),
+    assert got == [(9, 1, "HTTP 500", None), (9, 2, "HTTP 502", None), (9, 3, "HTTP 503", None), (9, 4, None, 3),
                    (10, 1, "no recorded response", None), (10, 2, None, 3)]

@@ -4,8 +4,10 @@ import json
 import os
 from datetime import datetime
 
+import pytest
 import rows as R
 from conftest import H, HOUR
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from perpflow import feeds, schemas
@@ -14,7 +16,7 @@ from perpflow.plans import batch
 from perpflow.plans import replay as replay_jobs
 from perpflow.plans.ingest import RowSets
 from perpflow.sinks import topic
-from perpflow.sources.tables import Bounds, Warehouse
+from perpflow.sources.tables import Bounds, TableFolder, Warehouse
 from perpflow.streaming import decode, jobs
 
 GOOD_1 = json.dumps({"event_timestamp": H, "exchange": "binance", "market": "btc-usd", "base": "btc", "quot": "usd",
@@ -26,6 +28,9 @@ NO_PAYLOAD = json.dumps({"event_timestamp": H, "exchange": "bybit", "market": "e
 BAD = ['{"event_timestamp": 1', "", "null", "[1, 2]",
        json.dumps({"event_timestamp": str(H), "exchange": "bybit"}),
        json.dumps({"event_timestamp": H, "price": {"price_open": 1.0}, "oi": {"oi_open": 2.0}})]
+# Not one JSON object as the standard defines it, or a field of another type.
+MALFORMED = [GOOD_2 + " tail", GOOD_2 * 2, "{'event_timestamp': 1}", '{"price": {"price_open": NaN}}',
+             '{"price": {"price_open": "NaN"}}', '{"exchange": 5}', '{"market": {"a": 1}}']
 
 
 def _messages(spark, values, ids=None):
@@ -48,6 +53,30 @@ def test_decode_sorts_messages_into_events_and_dead_letters(spark):
     assert [r.value for r in dead if r.message_id == "d"] == [BAD[0]]
 
 
+def test_malformed_messages_are_dead_letters(spark):
+    assert not [r.value for r in decode.decode_messages(_messages(spark, MALFORMED)).where("decodable").collect()]
+
+
+def test_two_streams_and_two_ranges_keep_each_others_rows(spark, scratch):
+    out = Warehouse(spark, f"{scratch}/tables")
+    for n, message in enumerate((GOOD_1, GOOD_2)):
+        _messages(spark, [message]).write.parquet(f"{scratch}/topic{n}")
+        jobs.drain_events(spark, f"{scratch}/topic{n}", out, f"{scratch}/checkpoint{n}")
+    assert sorted(r.event for r in out.read("futures_exchanges_events_1h").collect()) == ["price", "volume"]
+    later = json.loads(GOOD_1) | {"event_timestamp": H + HOUR}
+    _messages(spark, [json.dumps(later)]).write.parquet(f"{scratch}/topic2")
+    jobs.drain_events(spark, f"{scratch}/topic2", out, f"{scratch}/checkpoint2")
+    for hour in (H, H + HOUR):
+        batch.hourly_refresh(out, out, H + 9 * HOUR, Bounds(hour, hour))
+    assert sorted(r.agg_timestamp for r in out.read("futures_aggregates_1h").collect()) == [H, H, H + HOUR]
+
+
+def test_missing_input_fails_and_an_unwritten_table_is_empty(spark, scratch):
+    assert Warehouse(spark, scratch).read("futures_aggregates_1h").count() == 0
+    with pytest.raises(AnalysisException):
+        TableFolder(spark, f"{scratch}/none").read("futures_aggregates_1h")
+
+
 def test_stored_messages_split_into_decoded_events_and_dead_letters(spark, data_root):
     for sample in ("odd", "sf0.001"):
         folder = str(data_root / sample)
