@@ -169,7 +169,8 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     before = Window.partitionBy("length").orderBy("rank_group").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.withColumn("before", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count")
     turn = F.row_number().over(Window.partitionBy("length", "rank_group").orderBy("doc_id", "start")) - 1
-    ranked = grouped.withColumn("turn", turn).join(starts, ["length", "rank_group"]).withColumn("rank", F.col("turn") + F.col("before"))
+    # One row for each length and rank group at most, so it is small at any size.
+    ranked = grouped.withColumn("turn", turn).join(F.broadcast(starts), ["length", "rank_group"]).withColumn("rank", F.col("turn") + F.col("before"))
     within = (ranked["length"] == places["length"]) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("behind"))
     placed = ranked.join(places, within).withColumn("sequence_id", F.col("sequence") + F.col("rank") - F.col("first"))
     return placed.select(*(ranked[column] for column in pieces.columns), "sequence_id", "offset")

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perpflow.llm.storage import stored
+from perpflow.llm.storage import discard, stored
 from perpflow.llm.workers import share_package
 
 NGRAM, THRESHOLD, RECALL = 5, 0.8, 0.99
@@ -230,11 +230,14 @@ def join_similar(docs: DataFrame, threshold: float = THRESHOLD, n: int = NGRAM,
     classes = components(links.select(F.col("doc_id").alias("a"), F.col("least").alias("b"))).toDF("first", "class_id")
     counted = links.groupBy(F.col("doc_id").alias("first")).agg(F.sum("links").alias("links"))
     found = groups.join(classes, "first", "left").join(counted, "first", "left")
-    return sets.select("doc_id", "set_key").join(found, "set_key").select(
+    result = sets.select("doc_id", "set_key").join(found, "set_key").select(
         "doc_id",
         F.coalesce("class_id", "first").alias("class_id"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
+    result = stored(result, "similar-documents")
+    discard(sets, groups, sketches, clusters, links)
+    return result
 
 
 def one_of_each(docs: DataFrame, **settings: float) -> DataFrame:

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 from perpflow.sources.tables import new_run_folder
 
 
+# The folders that this process has written, by the DataFrame that reads them.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as Parquet to a fresh folder on the shared storage named
     by ``spark.checkpoint.dir``, and read back.
@@ -16,4 +22,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     folder = new_run_folder(df.sparkSession, label)
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    result = df.sparkSession.read.schema(df.schema).parquet(folder)
+    _FOLDERS[result] = folder
+    return result
+
+
+def discard(*results: DataFrame) -> None:
+    """Delete the files of results of ``stored`` that nothing reads any more."""
+    for result in results:
+        spark = result.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(result))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
