@@ -34,4 +34,3 @@ BYBIT_FUNDING = Feed("bybit", "funding", "bybit_futures_funding_1h", "funding_ti
 BYBIT_OI = Feed("bybit", "oi", "bybit_futures_open_interest_1h", "oi_timestamp", None)
 
 FEEDS = [BINANCE_KLINE, BINANCE_FUNDING, BINANCE_OI, BYBIT_KLINE, BYBIT_FUNDING, BYBIT_OI]
-FEED_BY_NAME = {f.name: f for f in FEEDS}

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perpflow import schemas
+from perpflow.functions.columns import day_of
 from perpflow.operators.latest import newest_per_key
 from perpflow.sources.tables import Bounds
 
@@ -120,3 +121,58 @@ def symbol_collisions(events: DataFrame, bounds: Bounds = Bounds()) -> DataFrame
         .where(F.col("n_symbols") >= 2)
         .select("exchange", "market", "event_timestamp", "symbols", "n_symbols", "n_rows")
     )
+
+
+def _present(metric: str) -> Column:
+    """The metric, NULL where it is NaN."""
+    return F.when(~F.isnan(metric), F.col(metric))
+
+
+def market_daily(hourly: DataFrame) -> DataFrame:
+    """Each market's UTC days from the versioned hourly table: open, high, low
+    and close, summed volumes, trades and funding rates, the last open
+    interest, and the number of hours. Only current hourly rows count; each
+    column skips NULL and NaN on its own."""
+    price_open, price_close, oi = _present("price_open"), _present("price_close"), _present("oi_open")
+    hour = F.col("agg_timestamp")
+
+    def at(pick, value: Column) -> Column:
+        return pick(value, F.when(value.isNotNull(), hour))
+
+    return (
+        hourly_current(hourly)
+        .groupBy(day_of("agg_timestamp").cast("date").alias("day"), "exchange", "market")
+        .agg(
+            at(F.min_by, price_open).alias("open"),
+            F.max(_present("price_high")).alias("high"),
+            F.min(_present("price_low")).alias("low"),
+            at(F.max_by, price_close).alias("close"),
+            F.sum(_present("volume_base")).alias("volume_base"),
+            F.sum(_present("volume_quot")).alias("volume_quot"),
+            F.sum("trades_count").alias("trades_count"),
+            F.sum(_present("funding_rate")).alias("funding_rate"),
+            at(F.max_by, oi).alias("oi_last"),
+            F.count(F.lit(1)).alias("hours"),
+        )
+    )
+
+
+def exchange_spread(hourly: DataFrame) -> DataFrame:
+    """Hours in which both exchanges have a current row for a market: the gap
+    between their closes relative to Bybit's, the gap between their funding
+    rates, and Binance's share of the base volume. A derived value is NULL if
+    an input is NULL or its divisor is 0."""
+    values = F.struct("price_close", "funding_rate", "volume_base")
+    both = (
+        hourly_current(hourly)
+        .groupBy("agg_timestamp", "market")
+        .agg(*[F.max(F.when(F.col("exchange") == e, values)).alias(e) for e in ("binance", "bybit")])
+        .where("binance is not null and bybit is not null")
+    )
+    return both.selectExpr(
+        "agg_timestamp", "market",
+        "binance.price_close as binance_close", "bybit.price_close as bybit_close",
+        "(binance.price_close - bybit.price_close) / nullif(bybit.price_close, 0) as close_gap",
+        "binance.funding_rate - bybit.funding_rate as funding_gap",
+        "binance.volume_base / nullif(binance.volume_base + bybit.volume_base, 0) as binance_volume_share",
+    )

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 
 from perpflow import feeds, schemas
 from perpflow.feeds import Feed
-from perpflow.functions.columns import day_of
 from perpflow.operators import aggregate, events
 from perpflow.operators.latest import latest_revisions
 from perpflow.sources.tables import Bounds, TableFolder, Warehouse
@@ -92,12 +91,12 @@ def generate_events(store: Store, out: Warehouse, feed: Feed, run_ms: int,
     outcomes = feed_outcomes(store, feed, run_ms, bounds).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         wid = f"{feed.name}-events-{run_ms}-{bounds.lo}-{bounds.hi}"
-        out.append("futures_exchanges_events_1h", events.flat_events(events.outcome_events(outcomes), run_ms),
-                   write_id=wid)
-        out.append("event_rejects", events.outcome_rejects(outcomes), write_id=wid)
+        out.rewrite("futures_exchanges_events_1h", events.flat_events(events.outcome_events(outcomes), run_ms),
+                    wid, bounds)
+        out.rewrite("event_rejects", events.outcome_rejects(outcomes), wid)
     finally:
         outcomes.unpersist()
-    return EventRun(out.written("futures_exchanges_events_1h", wid), out.written("event_rejects", wid))
+    return EventRun(out.written("futures_exchanges_events_1h", wid, days=bounds), out.written("event_rejects", wid))
 
 
 def hourly_refresh(store: Store, out: Warehouse, run_ms: int, bounds: Bounds | None = None) -> DataFrame:
@@ -108,8 +107,8 @@ def hourly_refresh(store: Store, out: Warehouse, run_ms: int, bounds: Bounds | N
     bounds = bounds or Bounds.lookback(run_ms)
     ev = store.scan("futures_exchanges_events_1h", bounds)
     rows = aggregate.stamped(aggregate.hourly_market_aggregates(ev), run_ms)
-    wid = out.append("futures_aggregates_1h", rows, write_id=f"hourly-{run_ms}-{bounds.lo}-{bounds.hi}")
-    return out.written("futures_aggregates_1h", wid)
+    wid = out.rewrite("futures_aggregates_1h", rows, f"hourly-{run_ms}-{bounds.lo}-{bounds.hi}", bounds)
+    return out.written("futures_aggregates_1h", wid, days=bounds)
 
 
 def hourly_merge_upsert(target: DataFrame | Warehouse, event_table: DataFrame, out: Warehouse, run_ms: int,
@@ -117,22 +116,21 @@ def hourly_merge_upsert(target: DataFrame | Warehouse, event_table: DataFrame, o
     """Upsert form of the hourly refresh: recompute ``bounds`` and merge the
     rows into the hourly table so that exactly one row per key remains.
 
-    ``target`` is the stored hourly table: a warehouse (usually ``out``
-    itself) or a DataFrame of its rows. Only the UTC days that ``bounds``
-    touch are read from it, merged and rewritten (one or two day folders for
-    the default lookback); every other day stays as stored. Returns the
-    whole table after the merge."""
+    ``target`` is the stored hourly table: ``out`` itself, another warehouse
+    or a DataFrame of its rows. Within ``out``, only the days that ``bounds``
+    touch are merged and rewritten, and those to which refreshes have appended
+    versions since the last merge. Any other target is merged whole into
+    ``out``. Returns the whole table after the merge."""
     bounds = bounds or Bounds.lookback(run_ms)
-    bounded = bounds.lo is not None or bounds.hi is not None
-    ev = event_table.where(bounds.on("event_timestamp")) if bounded else event_table
-    source = aggregate.stamped(aggregate.hourly_market_aggregates(ev), run_ms)
-    if isinstance(target, Warehouse):
-        touched = target.scan_days("futures_aggregates_1h", bounds)
+    table = "futures_aggregates_1h"
+    source = aggregate.stamped(aggregate.hourly_market_aggregates(event_table, bounds), run_ms)
+    days = bounds.days()
+    if target is out and days is not None:
+        stored = out.scan_on_days(table, sorted({*days, *out.appended_days(table)}))
     else:
-        touched = target.where(bounds.on_days(day_of("agg_timestamp"))) if bounded else target
-    merged = aggregate.merge_hourly(touched, source)
-    out.replace("futures_aggregates_1h", merged, days=bounds)
-    return out.scan_own("futures_aggregates_1h", Bounds())
+        stored = target.read(table) if isinstance(target, Warehouse) else target
+    out.replace_days(table, aggregate.merge_hourly(stored, source))
+    return out.read(table)
 
 
 def raw_to_hourly(store: Store, out: Warehouse, run_ms: int, bounds: Bounds | None = None) -> DataFrame:
@@ -145,12 +143,12 @@ def raw_to_hourly(store: Store, out: Warehouse, run_ms: int, bounds: Bounds | No
     wid = f"raw-to-hourly-{run_ms}-{bounds.lo}-{bounds.hi}"
     flat = all_exchange_events(store, run_ms, bounds).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        out.append("futures_exchanges_events_1h", flat, write_id=wid)
+        out.rewrite("futures_exchanges_events_1h", flat, wid, bounds)
         hourly = aggregate.stamped(aggregate.hourly_market_aggregates(flat), run_ms)
-        out.append("futures_aggregates_1h", hourly, write_id=wid)
+        out.rewrite("futures_aggregates_1h", hourly, wid, bounds)
     finally:
         flat.unpersist()
-    return out.written("futures_aggregates_1h", wid)
+    return out.written("futures_aggregates_1h", wid, days=bounds)
 
 
 BINANCE_CANDLE_METRICS = [n for n, _ in schemas.KIND_METRICS["price"] + schemas.KIND_METRICS["volume"]] + [

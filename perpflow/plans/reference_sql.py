@@ -227,6 +227,31 @@ HOURLY_MERGE_UPSERT_SQL = _current(
     priority="src DESC, ",
 )
 
+MARKET_DAILY_SQL = f"""
+SELECT CAST(epoch_ms(agg_timestamp) AS DATE) AS day, exchange, market,
+    arg_min(price_open, agg_timestamp) FILTER (WHERE NOT isnan(price_open)) AS open,
+    max(price_high) FILTER (WHERE NOT isnan(price_high)) AS high,
+    min(price_low) FILTER (WHERE NOT isnan(price_low)) AS low,
+    arg_max(price_close, agg_timestamp) FILTER (WHERE NOT isnan(price_close)) AS close,
+    sum(volume_base) FILTER (WHERE NOT isnan(volume_base)) AS volume_base,
+    sum(volume_quot) FILTER (WHERE NOT isnan(volume_quot)) AS volume_quot,
+    CAST(sum(trades_count) AS BIGINT) AS trades_count,
+    sum(funding_rate) FILTER (WHERE NOT isnan(funding_rate)) AS funding_rate,
+    arg_max(oi_open, agg_timestamp) FILTER (WHERE NOT isnan(oi_open)) AS oi_last,
+    count(*) AS hours
+FROM ({HOURLY_CURRENT_SQL}) GROUP BY ALL
+"""
+
+EXCHANGE_SPREAD_SQL = f"""
+WITH hourly AS ({HOURLY_CURRENT_SQL})
+SELECT a.agg_timestamp, a.market, a.price_close AS binance_close, b.price_close AS bybit_close,
+    (a.price_close - b.price_close) / nullif(b.price_close, 0) AS close_gap,
+    a.funding_rate - b.funding_rate AS funding_gap,
+    a.volume_base / nullif(a.volume_base + b.volume_base, 0) AS binance_volume_share
+FROM hourly a JOIN hourly b USING (agg_timestamp, market)
+WHERE a.exchange = 'binance' AND b.exchange = 'bybit'
+"""
+
 SYMBOL_COLLISIONS_SQL = (
     "SELECT exchange, market, event_timestamp, list_sort(list_distinct(list(source_symbol))) AS symbols, "
     "CAST(count(DISTINCT source_symbol) AS INTEGER) AS n_symbols, count(*) AS n_rows "

@@ -42,6 +42,12 @@ def _warehouse(spark: SparkSession, data_dir: str, job: str, layered: bool = Tru
     return Warehouse(spark, new_run_folder(spark, job), base=_folder(spark, data_dir) if layered else None)
 
 
+def _stored_aside(spark: SparkSession, data_dir: str, name: str, rows: DataFrame) -> DataFrame:
+    """``rows`` written to the side table ``name`` and read back."""
+    out = _warehouse(spark, data_dir, name, layered=False)
+    return out.written(name, out.append(name, rows, stamp_ms=REPLAY_RUN_MS))
+
+
 # Newest revisions ---------------------------------------------------------
 
 def _latest(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
@@ -130,7 +136,8 @@ def all_exchange_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return batch.all_event_rejects(_folder(spark, data_dir), REPLAY_RUN_MS, ALL)
+    rejects = batch.all_event_rejects(_folder(spark, data_dir), REPLAY_RUN_MS, ALL)
+    return _stored_aside(spark, data_dir, "event_rejects", rejects)
 
 
 def _generation(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
@@ -193,6 +200,14 @@ def hourly_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def market_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregate.market_daily(_folder(spark, data_dir).read("futures_aggregates_1h"))
+
+
+def exchange_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregate.exchange_spread(_folder(spark, data_dir).read("futures_aggregates_1h"))
+
+
 def binance_market_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.binance_market_hours(_folder(spark, data_dir), REPLAY_RUN_MS, ALL)
 
@@ -235,7 +250,8 @@ def bybit_oi_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_jobs.ingest_rejects(_folder(spark, data_dir).read("api_responses"))
+    rejects = ingest_jobs.ingest_rejects(_folder(spark, data_dir).read("api_responses"))
+    return _stored_aside(spark, data_dir, "ingest_rejects", rejects)
 
 
 def pages_to_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,7 +376,8 @@ def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode.dead_letters(_folder(spark, data_dir).read("event_messages"))
+    letters = decode.dead_letters(_folder(spark, data_dir).read("event_messages"))
+    return _stored_aside(spark, data_dir, "message_dead_letters", letters)
 
 
 def event_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,6 +139,7 @@ INGEST_REJECTS = _schema(
 )
 DEAD_LETTERS = EVENT_MESSAGES
 INGESTED_PAGES = _schema(("page_id", L), ("feed_table", S), ("run_ms", L))
+INGEST_BATCHES = _schema(("batch_id", S), ("feed_table", S), ("run_ms", L), ("state", S))
 APPEND_REJECTS = _schema(("table_name", S), ("reason", S), ("row_json", S), ("written_ms", L))
 
 # Stored tables by name, with the column that orders them in time and so
@@ -159,5 +160,6 @@ TABLES: dict[str, tuple[T.StructType, str | None]] = {
     "ingest_rejects": (INGEST_REJECTS, None),
     "message_dead_letters": (DEAD_LETTERS, None),
     "ingested_pages": (INGESTED_PAGES, None),
+    "ingest_batches": (INGEST_BATCHES, None),
     "append_rejects": (APPEND_REJECTS, None),
 }

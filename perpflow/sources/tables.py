@@ -4,13 +4,12 @@ Two kinds of table folders exist:
 
 * ``TableFolder``: a read-only folder with one parquet file (or plain parquet
   directory) per table, named ``<name>.parquet``, such as an exported snapshot.
-* ``Warehouse``: a writable folder where each table is a parquet directory
-  partitioned by ``dt`` (UTC day of the table's time column) and ``write_id``
-  (one id per job run or streaming micro-batch). Range scans prune on ``dt``;
-  a retried write with the same id replaces only its own partitions, so a job
-  or micro-batch that is re-executed after a failure does not duplicate rows.
-  A warehouse can sit on top of a read-only base folder: reads see the base
-  rows and every row appended since.
+* ``Warehouse``: a writable folder where each table has a folder per UTC day
+  of its time column, and in it one per write (a job run or a streaming
+  micro-batch). A retried write replaces its own rows, so a job or micro-batch
+  that runs again after a failure does not duplicate them. A warehouse can sit
+  on top of a read-only base folder: reads see the base rows and every row
+  appended since.
 
 Every read binds columns by name to the fixed schema in ``perpflow.schemas``;
 nothing is inferred.
@@ -18,10 +17,11 @@ nothing is inferred.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +32,7 @@ from perpflow import schemas
 from perpflow.functions.columns import HOUR_MS, day_of
 
 LOOKBACK_MS = 7_200_000
+DAY_MS = 24 * HOUR_MS
 
 
 @dataclass(frozen=True)
@@ -62,22 +63,15 @@ class Bounds:
             cond = cond & (c <= F.lit(self.hi))
         return cond
 
-    def on_days(self, dt: Column | str) -> Column:
-        """Predicate on a ``dt`` partition column that keeps every day the
-        bounds touch, so that Spark prunes whole day folders."""
-        dt = F.col(dt) if isinstance(dt, str) else dt
-        cond = F.lit(True)
-        if self.lo is not None:
-            cond = cond & (dt >= F.lit(_day(self.lo)))
-        if self.hi is not None:
-            cond = cond & (dt <= F.lit(_day(self.hi)))
-        return cond
+    def days(self) -> list[str] | None:
+        """The UTC days that the bounds touch; None if a side is open."""
+        if self.lo is None or self.hi is None:
+            return None
+        return [_day(d * DAY_MS) for d in range(self.lo // DAY_MS, max(self.lo, self.hi) // DAY_MS + 1)]
 
 
 def _day(ms: int) -> str:
-    import datetime as _dt
-
-    return (_dt.datetime(1970, 1, 1) + _dt.timedelta(milliseconds=ms)).strftime("%Y-%m-%d")
+    return (datetime(1970, 1, 1) + timedelta(milliseconds=ms)).strftime("%Y-%m-%d")
 
 
 def table_schema(name: str) -> T.StructType:
@@ -136,90 +130,71 @@ class TableFolder:
 
 
 class Warehouse:
-    """A writable folder of day- and write-partitioned parquet tables,
-    optionally layered over a read-only ``TableFolder``."""
+    """A writable folder of parquet tables with one folder per UTC day,
+    optionally layered over a read-only ``TableFolder``.
 
-    PARTITIONS = ["dt", "write_id"]
-    # Write id of every partition of a table that is kept by replacing days.
-    REPLACED_WRITE = "replaced"
+    Appended rows lie in ``dt=<day>/write_id=<id>``, rows of a replaced day
+    directly in ``dt=<day>``. Reads name the day folders that they need, so a
+    read of two hours lists one or two folders however long the history is.
+    """
 
     def __init__(self, spark: SparkSession, root: str, base: TableFolder | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
-        self._replaced: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _stored_schema(self, name: str) -> T.StructType:
-        fields = list(table_schema(name).fields)
-        fields += [T.StructField("dt", T.StringType()), T.StructField("write_id", T.StringType())]
-        return T.StructType(fields)
-
-    def scan_own(self, name: str, bounds: Bounds, column: str | None = None,
-                 exclude_write: str | None = None) -> DataFrame:
-        """Rows written to this warehouse, range-filtered with day pruning,
-        optionally leaving out the rows of one write."""
+    def _files(self, name: str, folders: str = "") -> DataFrame:
+        """Rows of all files below ``folders``, a glob under the table's folder."""
         schema = table_schema(name)
         try:
-            df = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
+            reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+            return reader.parquet(self.path(name) + folders)
         except AnalysisException as e:
             _only_if_never_written(e)
             return _empty(self.spark, schema)
-        if exclude_write is not None:
-            df = df.where(F.col("write_id") != exclude_write)
-        column = column or time_column(name)
-        if bounds.lo is not None or bounds.hi is not None:
-            if column is None:
-                raise ValueError(f"table {name} has no time column to bound")
-            if column == time_column(name):
-                df = df.where(bounds.on_days("dt"))
-            df = df.where(bounds.on(column))
-        return df.select(*schema.fieldNames())
 
-    def written(self, name: str, write_id: str) -> DataFrame:
-        """The rows that write ``write_id`` stored in table ``name``."""
-        schema = table_schema(name)
-        try:
-            df = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
-        except AnalysisException as e:
-            _only_if_never_written(e)
-            return _empty(self.spark, schema)
-        return df.where(F.col("write_id") == write_id).select(*schema.fieldNames())
+    def scan_own(self, name: str, bounds: Bounds, column: str | None = None) -> DataFrame:
+        """Rows written to this warehouse whose time column lies in ``bounds``."""
+        column = column or time_column(name)
+        if bounds == Bounds():
+            return self._files(name)
+        if column is None:
+            raise ValueError(f"table {name} has no time column to bound")
+        days = bounds.days() if column == time_column(name) else None
+        return self._files(name, _day_folders(days)).where(bounds.on(column))
+
+    def written(self, name: str, *write_ids: str, days: Bounds = Bounds()) -> DataFrame:
+        """The rows that the writes ``write_ids`` appended to table ``name``;
+        ``days`` narrows the folders looked into."""
+        return self._files(name, f"{_day_folders(days.days()) or '/dt=*'}/write_id={{{','.join(write_ids)}}}")
 
     def scan(self, name: str, bounds: Bounds = Bounds(), column: str | None = None) -> DataFrame:
         own = self.scan_own(name, bounds, column)
-        if self.base is None or name in self._replaced:
+        if self.base is None:
             return own
         return own.unionByName(self.base.scan(name, bounds, column))
 
     def read(self, name: str) -> DataFrame:
         return self.scan(name, Bounds())
 
-    def _whole_days(self, name: str, on_day: Callable[[Column], Column]) -> DataFrame:
-        """Rows of the days that ``on_day`` accepts: stored rows by their day
-        folder (pruned), base rows by the day of their time column."""
-        schema = table_schema(name)
-        try:
-            stored = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
-            own = stored.where(on_day(F.col("dt"))).select(*schema.fieldNames())
-        except AnalysisException as e:
-            _only_if_never_written(e)
-            own = _empty(self.spark, schema)
-        if self.base is None or name in self._replaced:
-            return own
-        return own.unionByName(self.base.read(name).where(on_day(day_of(time_column(name)))))
-
-    def scan_days(self, name: str, days: Bounds) -> DataFrame:
-        """Every row of the UTC days that ``days`` touch, whole days."""
-        return self._whole_days(name, days.on_days)
-
     def scan_on_days(self, name: str, days: list[str]) -> DataFrame:
         """Every row of the listed UTC days ('yyyy-MM-dd')."""
-        return self._whole_days(name, lambda dt: dt.isin(days))
+        own = self._files(name, _day_folders(days))
+        if self.base is None:
+            return own
+        start, end = (int(datetime.fromisoformat(f"{d}T00:00:00+00:00").timestamp()) * 1000 for d in (min(days), max(days)))
+        span = Bounds(start, end + DAY_MS - 1)
+        return own.unionByName(self.base.scan(name, span).where(day_of(time_column(name)).isin(days)))
+
+    def appended_days(self, name: str) -> list[str]:
+        """Days that hold rows appended since they were last replaced."""
+        files = self._files(name, "/dt=*/write_id=*").inputFiles()
+        return sorted({_day_in_path(f) for f in files})
 
-    def _partitioned(self, name: str, df: DataFrame, write_id: str, stamp_ms: int | None) -> DataFrame:
+    def _by_day(self, name: str, df: DataFrame, stamp_ms: int | None) -> DataFrame:
         column = time_column(name)
         if column is not None:
             dt = day_of(column)
@@ -227,9 +202,7 @@ class Warehouse:
             dt = F.lit(_day(stamp_ms))
         else:
             dt = day_of(F.unix_millis(F.current_timestamp()))
-        rows = conform(df, table_schema(name)).withColumn("dt", F.coalesce(dt, F.lit("unknown"))).withColumn(
-            "write_id", F.lit(write_id)
-        )
+        rows = conform(df, table_schema(name)).withColumn("dt", F.coalesce(dt, F.lit("unknown")))
         # Cluster rows by day before writing, so each day folder gets a few
         # well-sized files instead of one small file per task. Adaptive
         # execution coalesces small days and splits a day that is too big.
@@ -239,44 +212,60 @@ class Warehouse:
         """Append ``df`` to table ``name`` in one Spark job and return its
         write id.
 
-        With a ``write_id`` that was used before, the partitions of that
-        earlier write are replaced instead of added to, which makes a retried
-        job or micro-batch idempotent. Without one, a fresh id is drawn, so
-        appending the same rows twice stores them twice.
+        With a ``write_id`` that was used before, the rows of that earlier
+        write are replaced on every day that ``df`` has rows for, so a retry
+        with the same rows adds nothing. Where a repeat may have other rows,
+        use ``rewrite``. Without an id a fresh one is drawn, so appending the
+        same rows twice stores them twice.
         """
         wid = write_id or f"w{uuid.uuid4().hex}"
-        out = self._partitioned(name, df, wid, stamp_ms)
-        writer = out.write.partitionBy(*self.PARTITIONS)
+        if not re.fullmatch(r"[\w.-]+", wid, re.ASCII):
+            raise ValueError(f"write id {wid!r} has characters other than letters, digits, '_', '.' and '-'")
+        writer = self._by_day(name, df, stamp_ms).withColumn("write_id", F.lit(wid)).write.partitionBy("dt", "write_id")
         if write_id is None:
             writer.mode("append").parquet(self.path(name))
         else:
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
         return wid
 
-    def replace(self, name: str, df: DataFrame, days: Bounds = Bounds()) -> None:
-        """Replace the day partitions of table ``name`` that ``days`` touch
-        with ``df`` in one write; with open bounds, the whole table.
-
-        Days outside the bounds are not read or rewritten, so an hourly run
-        rewrites one or two day folders however large the table is. ``df``
-        must hold every row of the touched days and no row outside them. A
-        table kept this way is written only by this method: all its rows
-        sit under one write id, which a day's rewrite replaces whole.
-        ``df`` may be computed from this very table, so its result is first
-        materialised with ``checkpoint()`` in the shared checkpoint folder,
-        which cuts the lineage back to the files being replaced. After a
-        whole-table replace the base folder's copy of the table is no longer
-        part of reads.
+    def rewrite(self, name: str, df: DataFrame, write_id: str, days: Bounds = Bounds(),
+                stamp_ms: int | None = None) -> str:
+        """``append`` for a job that may be repeated with changed input: also
+        empties the days on which the earlier write had rows and ``df`` has
+        none. ``days`` names the days that the job can write."""
+        earlier = set(self.written(name, write_id, days=days).inputFiles())
+        self.append(name, df, write_id, stamp_ms)
+        if earlier:
+            left = earlier & set(self.written(name, write_id, days=days).inputFiles())
+            for day in sorted({_day_in_path(f) for f in left}):
+                nothing = _empty(self.spark, table_schema(name))
+                nothing.write.mode("overwrite").parquet(f"{self.path(name)}/dt={day}/write_id={write_id}")
+        return write_id
+
+    def replace_days(self, name: str, df: DataFrame) -> None:
+        """Make ``df`` the whole content of every day that it has rows for,
+        rows appended to those days included; other days stay as they are.
+
+        ``df`` may be computed from this very table: its result is first
+        stored with ``checkpoint()``. Spark writes the new files beside the old
+        ones and swaps the day folders when all are complete, so a failed
+        write leaves the table as it was.
         """
+        if self.base is not None:
+            raise ValueError("days of a table layered over a base folder can't be replaced")
         ensure_checkpoint_dir(self.spark)
-        materialised = df.checkpoint(eager=True)
-        out = self._partitioned(name, materialised, self.REPLACED_WRITE, None)
-        writer = out.write.partitionBy(*self.PARTITIONS).mode("overwrite")
-        if days.lo is None and days.hi is None:
-            writer.parquet(self.path(name))
-            self._replaced.add(name)
-        else:
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
+        rows = self._by_day(name, df.checkpoint(eager=True), None)
+        writer = rows.write.partitionBy("dt").mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path(name))
+
+
+def _day_folders(days: list[str] | None) -> str:
+    """Glob of the folders of ``days`` under a table; all of it for None."""
+    return "" if days is None else f"/dt={{{','.join(days)}}}"
+
+
+def _day_in_path(file: str) -> str:
+    return re.search(r"/dt=([^/]+)/", file)[1]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -1,5 +1,6 @@
 import os
 
+import pytest
 import rows as R
 from pyspark.sql import functions as F
 from conftest import H, HOUR
@@ -139,7 +140,7 @@ def test_upsert_rewrites_only_the_days_its_range_touches(spark, scratch):
     ])
     batch.hourly_merge_upsert(spark.createDataFrame([], schemas.HOURLY), first, out, 10, Bounds())
     day_one = os.path.join(out.path("futures_aggregates_1h"), "dt=2024-01-01")
-    files_before = sorted(os.listdir(os.path.join(day_one, os.listdir(day_one)[0])))
+    files_before = sorted(os.listdir(day_one))
 
     # A revised price on the second day and a late open interest there.
     late = first.unionByName(_events(spark, [
@@ -149,7 +150,51 @@ def test_upsert_rewrites_only_the_days_its_range_touches(spark, scratch):
     whole = batch.hourly_merge_upsert(out, late, out, 20, Bounds(H + day, H + day + HOUR))
     got = {r.agg_timestamp: (r.price_open, r.oi_open, r.updated_timestamp) for r in whole.collect()}
     assert got == {H: (1.0, None, 10), H + day: (3.0, 8.0, 20), H + day + HOUR: (None, 7.0, 20)}
-    assert sorted(os.listdir(os.path.join(day_one, os.listdir(day_one)[0]))) == files_before
+    assert sorted(os.listdir(day_one)) == files_before
+
+
+def test_upsert_absorbs_appended_versions_and_survives_a_failed_write(spark, scratch):
+    day = 24 * HOUR
+    out = Warehouse(spark, scratch)
+    hours = [H, H + HOUR, H + day, H + day + HOUR]
+    out.append("futures_exchanges_events_1h",
+               _events(spark, [R.event_row("price", h, u=1, price_open=1.0) for h in hours]))
+    for run in (10, 20):
+        batch.hourly_refresh(out, out, run, Bounds())
+    assert out.read("futures_aggregates_1h").count() == 8
+    events = out.read("futures_exchanges_events_1h")
+    for _ in range(2):
+        whole = batch.hourly_merge_upsert(out, events, out, 30, Bounds(H, H + HOUR))
+        assert sorted((r.agg_timestamp, r.updated_timestamp) for r in whole.collect()) == [
+            (H, 30), (H + HOUR, 30), (H + day, 20), (H + day + HOUR, 20)]
+    failing = events.withColumn("price_open", F.raise_error(F.lit("unreadable")).cast("double"))
+    with pytest.raises(Exception, match="unreadable"):
+        batch.hourly_merge_upsert(out, failing, out, 40, Bounds(H, H + HOUR))
+    assert Warehouse(spark, scratch).read("futures_aggregates_1h").count() == 4
+
+
+def test_ranges_under_one_stamp_are_kept_and_a_repeat_clears_days_without_rows(spark, scratch):
+    day = 24 * HOUR
+    out = Warehouse(spark, scratch)
+    klines = "binance_futures_klines_1h"
+    raw = Warehouse(spark, f"{scratch}/raw")
+    raw.append(klines, R.frame(spark, schemas.BINANCE_KLINES, [R.binance_kline(ts=t) for t in (H, H + HOUR, H + day)]))
+    for bounds in (Bounds(H, H), Bounds(H + HOUR, H + day)):
+        batch.generate_events(raw, out, feeds.BINANCE_KLINE, 10, bounds)
+    assert out.read("futures_exchanges_events_1h").count() == 9
+    fewer = Warehouse(spark, f"{scratch}/fewer")
+    fewer.append(klines, R.frame(spark, schemas.BINANCE_KLINES, [R.binance_kline(ts=H + HOUR)]))
+    batch.generate_events(fewer, out, feeds.BINANCE_KLINE, 10, Bounds(H + HOUR, H + day))
+    hours = [r.event_timestamp for r in out.read("futures_exchanges_events_1h").collect()]
+    assert sorted(hours) == [H] * 3 + [H + HOUR] * 3
+
+
+def test_a_bounded_read_opens_only_the_days_of_its_range(spark, scratch):
+    out = Warehouse(spark, scratch)
+    out.append("futures_aggregates_1h", aggregate.stamped(aggregate.hourly_market_aggregates(
+        _events(spark, [R.event_row("price", H + d * 24 * HOUR, u=1, price_open=1.0) for d in range(5)])), 1))
+    files = out.scan("futures_aggregates_1h", Bounds(H + 23 * HOUR, H + 25 * HOUR)).inputFiles()
+    assert {f.split("/dt=")[1][:10] for f in files} == {"2024-01-01", "2024-01-02"}
 
 
 def test_fused_hourly_merge_equals_latest_values_then_merge(spark, data_root):

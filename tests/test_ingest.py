@@ -4,6 +4,7 @@ tests, in the shapes the exchanges send."""
 import json
 
 from conftest import H
+import pytest
 from pyspark.sql import functions as F
 
 from perpflow import feeds, schemas
@@ -137,6 +138,30 @@ def test_a_page_is_loaded_at_most_once_across_runs(spark, scratch):
     assert first.rows.count() == 1
     second = jobs.ingest_feed(pages, out, feeds.BINANCE_KLINE, RUN + 1)
     assert second.rows.count() == 0
-    # A rerun of the first run (same stamp) after a crash replaces its own rows.
-    jobs.ingest_feed(pages.where("page_id = 1"), Warehouse(spark, scratch), feeds.BINANCE_KLINE, RUN)
+    # The same stamp again, with one more page, adds that page only.
+    more = pages.unionByName(
+        _pages(spark, [(2, 2, 1, "binance", "kline", "ETHUSDT", json.dumps([_kline(H)]), None)]))
+    jobs.ingest_feed(more, out, feeds.BINANCE_KLINE, RUN)
+    assert sorted(r.symbol for r in out.read(feeds.BINANCE_KLINE.table).collect()) == ["BTCUSDT", "ETHUSDT"]
+
+
+@pytest.mark.parametrize("stop_after", range(1, 5))
+def test_an_ingest_stopped_after_any_write_loads_every_page_once(spark, scratch, monkeypatch, stop_after):
+    pages = _pages(spark, [(1, 1, 1, "binance", "kline", "BTCUSDT", json.dumps([_kline(H)]), None),
+                           (2, 2, 1, "binance", "kline", "BTC", "[]", None)])
+    append, writes = Warehouse.append, []
+
+    def stopping(self, *args, **kwargs):
+        if len(writes) == stop_after:
+            raise RuntimeError("stopped")
+        writes.append(args[0])
+        return append(self, *args, **kwargs)
+
+    monkeypatch.setattr(Warehouse, "append", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.ingest_feed(pages, Warehouse(spark, scratch), feeds.BINANCE_KLINE, RUN)
+    monkeypatch.undo()
+    out = Warehouse(spark, scratch)
+    jobs.ingest_feed(pages, out, feeds.BINANCE_KLINE, RUN + 1)
     assert out.read(feeds.BINANCE_KLINE.table).count() == 1
+    assert [r.reason for r in out.read("ingest_rejects").collect()] == ["short_symbol"]

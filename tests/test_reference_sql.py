@@ -35,6 +35,8 @@ CASES = {
     "hourly_current": sql.HOURLY_CURRENT_SQL,
     "hourly_refresh": sql.HOURLY_REFRESH_SQL,
     "hourly_merge_upsert": sql.HOURLY_MERGE_UPSERT_SQL,
+    "market_daily": sql.MARKET_DAILY_SQL,
+    "exchange_spread": sql.EXCHANGE_SPREAD_SQL,
     "binance_market_hours": sql.BINANCE_MARKET_HOURS_SQL,
     "raw_to_hourly": sql.RAW_TO_HOURLY_SQL,
     "binance_instruments": sql.BINANCE_LISTED_SYMBOLS_SQL,
