@@ -93,7 +93,7 @@ def generate_events(store: Store, out: Warehouse, feed: Feed, run_ms: int,
         wid = f"{feed.name}-events-{run_ms}-{bounds.lo}-{bounds.hi}"
         out.rewrite("futures_exchanges_events_1h", events.flat_events(events.outcome_events(outcomes), run_ms),
                     wid, bounds)
-        out.rewrite("event_rejects", events.outcome_rejects(outcomes), wid)
+        out.rewrite("event_rejects", events.outcome_rejects(outcomes), wid, stamp_ms=run_ms)
     finally:
         outcomes.unpersist()
     return EventRun(out.written("futures_exchanges_events_1h", wid, days=bounds), out.written("event_rejects", wid))

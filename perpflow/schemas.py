@@ -156,7 +156,7 @@ TABLES: dict[str, tuple[T.StructType, str | None]] = {
     "api_responses": (API_RESPONSES, "received_ms"),
     "event_messages": (EVENT_MESSAGES, None),
     "configured_markets": (CONFIGURED_MARKETS, None),
-    "event_rejects": (EVENT_REJECTS, "source_timestamp"),
+    "event_rejects": (EVENT_REJECTS, None),
     "ingest_rejects": (INGEST_REJECTS, None),
     "message_dead_letters": (DEAD_LETTERS, None),
     "ingested_pages": (INGESTED_PAGES, None),
