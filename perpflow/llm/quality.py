@@ -13,6 +13,7 @@ from perpflow.llm.spans import with_text
 _SPACE = r"\x20\x09-\x0D"
 _WORD = rf"[^{_SPACE}]++"
 _SYMBOL = "[#*$%&|<>]"
+_MARK = r"\s\p{P}\p{S}"
 
 # Lines that are part of a site rather than of its text. Each must match the
 # whole line, apart from white space and punctuation at its ends.
@@ -49,15 +50,15 @@ def _repeated_words(words: Column) -> Column:
         again = F.filter(ordered, lambda window, i: same(window, i - 1) | same(window, i + 1))
         return F.size(F.array_distinct(F.flatten(F.transform(again, lambda w: F.array(w["at"], w["at"] + 1, w["at"] + 2)))))
 
-    return _once(words, lambda words: F.when(F.size(words) < 4, 0).otherwise(_once(F.array_sort(windows(words)), repeated)))
+    return _once(words, lambda words: F.when(F.size(words) < 4, 0).otherwise(_once(F.sort_array(windows(words)), repeated)))
 
 
 def _line_passes(line: Column) -> Column:
     """Whether a line is text: not mostly symbols, no menu entry, no notice."""
-    bare = F.lower(F.regexp_replace(line, r"^[\s\p{P}\p{S}]++|[\s\p{P}\p{S}]++$", ""))
     symbols = F.regexp_count(line, F.lit(_SYMBOL))
-    punctuated = (bare != "") & (symbols * 20 <= F.length(line))
-    return punctuated & ~bare.rlike(f"^({'|'.join(NAVIGATION)})$") & ~bare.rlike("|".join(BOILERPLATE))
+    punctuated = line.rlike(rf"[^{_MARK}]") & (symbols * 20 <= F.length(line))
+    menu_entry = rf"^[{_MARK}]*+({'|'.join(NAVIGATION)})[{_MARK}]*+$"
+    return punctuated & ~F.lower(line).rlike("|".join((menu_entry, *BOILERPLATE)))
 
 
 def judge(
@@ -83,9 +84,9 @@ def judge(
         *keep,
         "text",
         F.size("words").cast("long").alias("n_words"),
-        (F.length("text") - F.regexp_count("text", F.lit(f"[{_SPACE}]"))).cast("long").alias("word_chars"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(_SYMBOL)).cast("long").alias("n_symbols"),
-        (F.size(written) - F.size(F.array_distinct(written))).cast("long").alias("n_dup_lines"),
+        _once(written, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
         F.array_join(F.filter("lines", lambda line: ~line.rlike(f"[^{_SPACE}]") | _line_passes(line)), "\n").alias("cleaned"),
     )
