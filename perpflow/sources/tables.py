@@ -21,7 +21,7 @@ import re
 import tempfile
 import uuid
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -185,7 +185,7 @@ class Warehouse:
         own = self._files(name, _day_folders(days))
         if self.base is None:
             return own
-        start, end = (int(datetime.fromisoformat(f"{d}T00:00:00+00:00").timestamp()) * 1000 for d in (min(days), max(days)))
+        start, end = ((date.fromisoformat(d) - date(1970, 1, 1)).days * DAY_MS for d in (min(days), max(days)))
         span = Bounds(start, end + DAY_MS - 1)
         return own.unionByName(self.base.scan(name, span).where(day_of(time_column(name)).isin(days)))
 
