@@ -2,15 +2,18 @@
 
 A rule's regular expression can match a text only if the text holds certain
 three-letter sequences. These are derived from the expression as a Boolean
-query. The index has a posting for each document and each trigram that some
-rule asks for; the postings that a query intersects name the few documents on
-which the expression itself must run. Rules without mandatory trigrams run on
-every document.
+query. The index has a posting for each row and each trigram that some rule
+asks for; the expression itself runs only on the few rows whose postings
+satisfy the query. A row's postings stay with it, so repeated rows and rows
+without an id are searched like any other. Rules without mandatory trigrams
+run on every row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from re import _constants as ops
 from re import _parser as parser
 
@@ -63,28 +66,12 @@ def trigram_query(pattern: str) -> list[set[str]]:
     ]
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """``doc_id`` and ``rules``: the rules whose trigram query the document's
-    postings satisfy. Documents that satisfy none are left out."""
-    clauses = [
-        (rule, number, trigram, len(trigrams))
-        for rule, pattern in RULES.items()
-        for number, trigrams in enumerate(trigram_query(pattern))
-        for trigram in sorted(trigrams)
-    ]
-    wanted = sorted({trigram for _, _, trigram, _ in clauses})
-    lowered = texts.select("doc_id", F.lower("text").alias("lowered"))
-    held = F.filter(F.array(*map(F.lit, wanted)), lambda trigram: F.contains(F.col("lowered"), trigram))
-    postings = lowered.select("doc_id", F.explode(held).alias("trigram"))
-    queries = texts.sparkSession.createDataFrame(clauses, "rule string, clause int, trigram string, needed int")
-    return (
-        postings.join(F.broadcast(queries), "trigram")
-        .groupBy("doc_id", "rule", "clause", "needed")
-        .agg(F.count("*").alias("held"))
-        .where(F.col("held") == F.col("needed"))
-        .groupBy("doc_id")
-        .agg(F.collect_set("rule").alias("rules"))
-    )
+def _satisfied(postings: Column) -> Column:
+    """The rules whose trigram query holds for a row's postings."""
+    queries = {rule: trigram_query(pattern) for rule, pattern in RULES.items()}
+    holds = lambda trigrams: F.size(F.array_except(F.array(*map(F.lit, sorted(trigrams))), postings)) == 0
+    named = [F.when(reduce(or_, map(holds, query)), F.lit(rule)) for rule, query in queries.items() if all(query)]
+    return F.array_compact(F.array(*named))
 
 
 def _long_enough(span: Column) -> Column:
@@ -96,12 +83,15 @@ def find_secrets(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``text`` (NULL becomes empty) and one column of spans for
     each of ``RULES``, for every document.
 
-    Document ids must be unique. The columns named in ``keep`` stay, others
+    Ids may repeat or be NULL. The columns named in ``keep`` stay, others
     than ``doc_id`` and ``text`` are ignored; an empty table gives an empty
     result.
     """
     texts = docs.select("doc_id", *keep, F.coalesce("text", F.lit("")).alias("text"))
-    narrowed = texts.join(_candidates(texts), "doc_id", "left")
+    wanted = sorted({trigram for pattern in RULES.values() for trigrams in trigram_query(pattern) for trigram in trigrams})
+    lowered = texts.withColumn("lowered", F.lower("text"))
+    held = F.filter(F.array(*map(F.lit, wanted)), lambda trigram: F.contains("lowered", trigram))
+    narrowed = lowered.withColumn("postings", held).withColumn("rules", _satisfied(F.col("postings"))).drop("lowered", "postings")
     unindexed = {rule for rule, pattern in RULES.items() if not all(trigram_query(pattern))}
     where = {
         rule: F.col("text") if rule in unindexed else F.when(F.array_contains("rules", rule), F.col("text")) for rule in RULES
