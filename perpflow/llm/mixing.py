@@ -1,6 +1,7 @@
 """Mixing of sources to target weights, without sorting the documents.
 
-Every document has a pseudo-random hash that depends on its id alone. A
+Every document has a pseudo-random hash that depends on its id alone, or on
+its text if it has no id. A
 source's budget becomes a threshold: documents with a smaller hash are taken.
 The threshold comes from a histogram of words by source and hash bucket. Only
 the bucket in which the budget runs out is looked at more closely, by the next
@@ -9,9 +10,12 @@ bits of the hash.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from perpflow.llm.spans import with_text
 from perpflow.llm.storage import stored
 
 WEIGHTS = (5, 2, 1)
@@ -48,7 +52,9 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, mos
     return filled.select("source", "source_size", target.cast("double").alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0, keep: Sequence[str] = ()
+) -> DataFrame:
     """How many words the mix takes from each document.
 
     Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``,
@@ -56,13 +62,15 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     must be repeated, once more if its hash lies under the source's threshold,
     and in part where the threshold falls into it; so each source gives its
     target, rounded down. Reruns agree. A NULL text has no words; NULL sources
-    form a source of their own; columns other than ``doc_id``, ``text`` and
-    ``source`` are ignored.
+    form a source of their own; ids may repeat or be NULL. The columns named
+    in ``keep`` stay; others than ``doc_id``, ``text`` and ``source`` are
+    ignored.
     """
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("long")
+    key = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
     # A NULL source is told apart by a flag, as NULL keys never join.
     rows = stored(
-        docs.select("doc_id", "source", size.alias("size"), F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - BITS * LEVELS).alias("hash")),
+        docs.select("doc_id", *keep, "source", size.alias("size"), F.shiftrightunsigned(key, 64 - BITS * LEVELS).alias("hash")),
         "mixing",
     )
     targets = source_targets(rows.select("source", "size"), weights, share, most)
@@ -103,7 +111,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     others = marked.where(~at_edge).withColumn("more", F.when(F.col("hash") < F.col("edge"), F.col("size")).otherwise(0))
     taken = F.col("whole") * F.col("size") + F.col("more")
     return others.unionByName(inside_edge).select(
-        "doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken")
+        "doc_id", *keep, "source", "size", "source_size", "target", taken.cast("long").alias("taken")
     )
 
 
@@ -111,16 +119,13 @@ def mixed_documents(docs: DataFrame, **settings: object) -> DataFrame:
     """The mix itself: ``docs`` with each document as often as it is taken,
     and cut behind the last word taken where it is taken in part; documents
     without words are left out. The columns stay; ``n_chars``, if there is one, follows the text."""
-    taken = mix_sources(docs, **settings).select("doc_id", "size", "taken")
+    whole_rows = docs.select("doc_id", "text", "source", F.struct("*").alias("document"))
+    taken = mix_sources(whole_rows, keep=("document",), **settings)
     size, left = F.col("size"), F.col("taken") % F.col("size")
     whole = F.array_repeat(size, F.floor(F.col("taken") / size).cast("int"))
-    copies = docs.join(taken.where("taken > 0"), "doc_id").withColumn(
+    copies = taken.where("taken > 0").withColumn("text", F.col("document.text")).withColumn(
         "words", F.explode(F.concat(whole, F.when(left > 0, F.array(left)).otherwise(F.array().cast("array<long>"))))
     )
     head = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), F.col("words").cast("string"), F.lit("}+"))
-    cut = copies.withColumn(
-        "text", F.when(F.col("words") < size, F.call_function("regexp_extract", "text", head, F.lit(0))).otherwise(F.col("text"))
-    )
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(*docs.columns)
+    text = F.when(F.col("words") < size, F.call_function("regexp_extract", "text", head, F.lit(0))).otherwise(F.col("text"))
+    return with_text(copies, docs, text)

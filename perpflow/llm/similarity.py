@@ -242,6 +242,11 @@ def join_similar(docs: DataFrame, threshold: float = THRESHOLD, n: int = NGRAM,
 
 def one_of_each(docs: DataFrame, **settings: float) -> DataFrame:
     """The documents without their near duplicates: of each class, the one
-    with the least id stays."""
-    first = join_similar(docs, **settings).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    with the least id stays, or any if none has an id. Ids may repeat."""
+    # Written first, so that the row numbers stay the same on every read.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered-documents")
+    classes = join_similar(rows.select(F.col("row").alias("doc_id"), "document.text"), **settings)
+    ids = rows.select("row", F.col("document.doc_id").alias("id"))
+    order = F.struct(F.isnull("id").alias("unnamed"), "id", "row")
+    first = classes.select(F.col("doc_id").alias("row"), "class_id").join(ids, "row").groupBy("class_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("document.*")
