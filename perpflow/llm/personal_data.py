@@ -2,8 +2,8 @@
 
 Patterns find the protected values: e-mail addresses, IP addresses, card
 numbers and phone numbers. Masking them isn't enough where the words around a
-value reveal it. So the whole corpus is asked how strongly each word near a
-value points to that value. The measure is the pointwise mutual information
+value reveal it. So the whole corpus is asked how strongly each word of a text
+points to the values in it. The measure is the pointwise mutual information
 of the two, as a share of the value's own information content: 1 means that
 whoever reads the word knows the value. Words at or above the disclosure
 threshold are generalised (to the mere fact that a word stood there) or, if
@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perpflow.llm.spans import LABELLED, by_place, labelled, masked, with_spans
+from perpflow.llm.spans import by_place, labelled, masked, with_spans
+from perpflow.llm.storage import stored
 
 KINDS = ("email", "ip", "card", "phone")
 TERM_KINDS = ("generalised", "removed")
@@ -59,88 +60,80 @@ def protected_values(docs: DataFrame) -> DataFrame:
     return found.withColumns({kind: F.filter(kind, valid) for kind, valid in _VALID.items()})
 
 
-def _neighbours(found: DataFrame, reach: int) -> DataFrame:
-    """A row for each word that stands within ``reach`` characters of a
-    protected value and isn't part of one: ``doc_id``, ``entity``, ``term``,
-    ``start``, ``end``."""
-    with_values = found.where(F.size(F.concat(*KINDS)) > 0).withColumn("protected", labelled(KINDS))
-    sides = []
-    for kind in KINDS:
-        text, size = F.col("text"), F.length("text")
-
-        def around(s: Column) -> Column:
-            value = F.lower(s["value"]) if kind == "email" else _digits(s["value"])
-            left, right = F.greatest(s["start"] - reach, F.lit(0)), F.least(s["end"] + reach, size)
-            side = lambda start, end: F.struct(
-                F.xxhash64(F.lit(kind), value).alias("entity"), start.alias("from"), text.substr(start + 1, end - start).alias("words")
-            )
-            return F.array(side(left, s["start"]), side(s["end"], right))
-
-        sides.append(F.flatten(F.transform(kind, around)))
-    places = with_values.select("doc_id", "protected", F.length("text").alias("size"), F.explode(F.concat(*sides)).alias("side"))
-    places = places.select("doc_id", "protected", "size", "side.*")
-    words = with_spans(places, {"word": (F.col("words"), _WORD)})
-    start, end = F.col("from") + F.col("word.start"), F.col("from") + F.col("word.end")
-    cut = ((F.col("word.start") == 0) & (F.col("from") > 0)) | (
-        (F.col("word.end") == F.length("words")) & (F.col("from") + F.length("words") < F.col("size"))
-    )
-    return (
-        words.withColumn("word", F.explode("word"))
-        .where(~cut)
-        .select("doc_id", "protected", "entity", F.lower("word.value").alias("term"), start.alias("start"), end.alias("end"))
-        .where(~F.exists("protected", lambda p: (p["start"] < F.col("end")) & (p["end"] > F.col("start"))))
-        .drop("protected")
-    )
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), F.lower))
 
 
-def revealing_terms(docs: DataFrame, near: DataFrame, disclosure: float, support: int) -> DataFrame:
-    """The pairs of ``entity`` and ``term`` whose ``share`` of disclosed
-    information reaches ``disclosure``, over all documents.
+def revealing_terms(found: DataFrame, disclosure: float) -> DataFrame:
+    """``content`` (the hash of a text), ``term`` and ``share``: the words of
+    each text that disclose the share ``disclosure`` or more of a protected
+    value in it. ``found`` is what ``protected_values`` returns.
 
-    A pair counts only if at least ``support`` different texts show it: one
-    text tells nothing about how words and values go together.
+    One text more is assumed to hold the word without the value. So a value
+    that stands in a single text is judged by how rare the words beside it
+    are, and few texts are weaker evidence than many.
     """
-    total = docs.agg(F.count("*").alias("documents"))
-    together = near.join(docs.select("doc_id", F.xxhash64("text").alias("content")), "doc_id")
-    pairs = (
-        together.groupBy("entity", "term")
-        .agg(F.countDistinct("doc_id").alias("both"), F.countDistinct("content").alias("texts"))
-        .where(F.col("texts") >= support)
+    total = stored(found.agg(F.count("*").alias("documents")), "document-count")
+    plain = lambda kind: lambda s: F.xxhash64(F.lit(kind), F.lower(s["value"]) if kind == "email" else _digits(s["value"]))
+    entities = F.array_distinct(F.concat(*(F.transform(kind, plain(kind)) for kind in KINDS)))
+    holders = stored(
+        found.where(F.size(F.concat(*KINDS)) > 0)
+        .select(F.xxhash64("text").alias("content"), entities.alias("entities"), _words(F.col("text")).alias("words"))
+        .groupBy("content")
+        .agg(F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("words").alias("words")),
+        "texts-with-values",
+    )
+    # Values that stand in the same texts disclose the same, so they count as
+    # one: a long list of addresses needs no row for each address and word.
+    held = holders.select("content", "copies", F.explode("entities").alias("entity"))
+    places = held.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"), F.sum(F.xxhash64("content").cast("decimal(20,0)")).alias("place")
     )
-    values = near.groupBy("entity").agg(F.countDistinct("doc_id").alias("with_entity"))
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("term"))
-    terms = words.groupBy("term").agg(F.count("*").alias("with_term"))
-    scored = pairs.join(values, "entity").join(terms, "term").join(F.broadcast(total))
+    values = stored(held.join(places, "entity").select("content", "copies", "place", "with_entity").distinct(), "value-places")
+    # No more texts can hold a word that discloses enough, even if the most
+    # common value stands in each of them.
+    most = values.agg(F.max("with_entity").alias("most")).join(total).select(
+        (F.pow("most", F.lit(disclosure)) * F.pow("documents", F.lit(1 - disclosure))).alias("limit")
+    )
+    terms = found.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    rare = terms.join(F.broadcast(most), F.col("with_term") <= F.col("limit")).drop("limit")
+    words = stored(holders.select("content", F.explode("words").alias("term")).join(rare, "term"), "rare-words")
+    near = values.join(words, "content")
+    pairs = near.groupBy("place", "with_entity", "term").agg(F.sum("copies").alias("both"), F.first("with_term").alias("with_term"))
     known = -F.log(F.col("with_entity") / F.col("documents"))
-    share = 1 + F.log(F.col("both") / F.col("with_term")) / known
-    return scored.select("entity", "term", F.when(known > 0, share).otherwise(0.0).alias("share")).where(F.col("share") >= disclosure)
+    share = 1 + F.log(F.col("both") / (F.col("with_term") + 1)) / known
+    telling = pairs.join(F.broadcast(total)).where(known > 0).withColumn("share", share).where(F.col("share") >= disclosure)
+    scored = near.join(telling.select("place", "with_entity", "term", "share"), ["place", "with_entity", "term"])
+    return scored.groupBy("content", "term").agg(F.max("share").alias("share"))
 
 
-def find_personal_data(
-    docs: DataFrame, generalise_at: float = 0.8, remove_at: float = 0.95, support: int = 3, reach: int = 80
-) -> DataFrame:
+def find_personal_data(docs: DataFrame, generalise_at: float = 0.8, remove_at: float = 0.95) -> DataFrame:
     """Personal data and revealing words of every document.
 
     Returns ``doc_id``, ``text``, a column of spans for each of ``KINDS``, and
-    ``terms``: the spans of words that disclose a value of the same document,
-    of kind ``generalised`` or ``removed``, sorted by place. A NULL or empty
-    text has no spans; columns other than ``doc_id`` and ``text`` are ignored;
-    an empty table gives an empty result.
+    ``terms``: every mention of a word that discloses a value of the same
+    document, of kind ``generalised`` or ``removed``, sorted by place. A NULL
+    or empty text has no spans; ids may repeat or be NULL; columns other than
+    ``doc_id`` and ``text`` are ignored; an empty table gives an empty result.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = protected_values(docs)
-    near = _neighbours(found, reach)
     kind = F.when(F.col("share") >= remove_at, "removed").otherwise("generalised")
-    telling = (
-        near.join(revealing_terms(texts, near, generalise_at, support), ["entity", "term"])
-        .groupBy("doc_id", "start", "end")
-        .agg(F.max(kind).alias("kind"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("kind", "start", "end")).alias("terms"))
-    )
-    return found.join(telling, "doc_id", "left").withColumn(
-        "terms", by_place(F.coalesce("terms", F.array().cast(LABELLED)), TERM_KINDS)
+    of_kind = lambda name: F.collect_list(F.when(F.col("kind") == name, F.col("term"))).alias(name)
+    # Written first, so that the join knows its size.
+    telling = stored(
+        revealing_terms(found, generalise_at).withColumn("kind", kind).groupBy("content").agg(*map(of_kind, TERM_KINDS)),
+        "revealing-words",
     )
+    # Words are looked for as they are written in the text; a NULL pattern finds none.
+    written = F.array_distinct(F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)))
+    forms = lambda name: F.array_join(F.filter(written, lambda word: F.array_contains(name, F.lower(word))), "|")
+    mention = lambda name: F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), forms(name), F.lit(r")(?![\p{L}\p{N}])"))
+    joined = found.withColumn("content", F.xxhash64("text")).join(telling, "content", "left")
+    patterned = joined.withColumns({f"{name}_pattern": F.when(F.size(name) > 0, mention(name)) for name in TERM_KINDS})
+    searched = {name: (F.col("text"), F.col(f"{name}_pattern")) for name in TERM_KINDS}
+    marked = with_spans(patterned, searched).withColumn("protected", labelled(KINDS))
+    apart = lambda term: ~F.exists("protected", lambda p: (p["start"] < term["end"]) & (p["end"] > term["start"]))
+    return marked.select("doc_id", "text", *KINDS, by_place(F.filter(labelled(TERM_KINDS), apart), TERM_KINDS).alias("terms"))
 
 
 def sanitise(docs: DataFrame, **thresholds: float) -> DataFrame:

@@ -14,7 +14,7 @@ SPANS = "array<struct<start:int,end:int,value:string>>"
 LABELLED = "array<struct<kind:string,start:int,end:int>>"
 
 
-def _located(text: Column, pattern: str, found: Column) -> Column:
+def _located(text: Column, pattern: Column, found: Column) -> Column:
     """The places of the matches ``found``: the text between the matches has
     the lengths that splitting at the pattern gives."""
     pieces = F.zip_with(
@@ -32,9 +32,10 @@ def _located(text: Column, pattern: str, found: Column) -> Column:
     return F.aggregate(pieces, nothing, step, lambda done: done["spans"])
 
 
-def with_spans(rows: DataFrame, patterns: Mapping[str, tuple[Column, str]]) -> DataFrame:
+def with_spans(rows: DataFrame, patterns: Mapping[str, tuple[Column, str | Column]]) -> DataFrame:
     """``rows`` with one column of match spans for each entry of ``patterns``,
-    which maps the new column's name to the text and the regular expression.
+    which maps the new column's name to the text and the regular expression
+    (a column if each row has its own).
 
     Matches are leftmost and don't overlap. A NULL text has none.
     """
@@ -43,7 +44,7 @@ def with_spans(rows: DataFrame, patterns: Mapping[str, tuple[Column, str]]) -> D
     )
     return matched.withColumns(
         {
-            name: F.when(F.size(name) > 0, _located(text, pattern, F.col(name))).otherwise(F.array().cast(SPANS))
+            name: F.when(F.size(name) > 0, _located(text, F.lit(pattern), F.col(name))).otherwise(F.array().cast(SPANS))
             for name, (text, pattern) in patterns.items()
         }
     )
