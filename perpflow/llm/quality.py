@@ -26,6 +26,9 @@ BOILERPLATE = (
     "lorem ipsum", "all rights reserved", "terms of (use|service)", "privacy policy", "cookie policy", "we use cookies",
     "accept (all )?cookies", "enable javascript", "javascript is (disabled|required)",
 )
+# A line is a notice if it has at most so many words for each such phrase. A
+# longer one is running text that mentions it.
+NOTICE_WORDS = 10
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -58,7 +61,10 @@ def _line_passes(line: Column) -> Column:
     symbols = F.regexp_count(line, F.lit(_SYMBOL))
     punctuated = line.rlike(rf"[^{_MARK}]") & (symbols * 20 <= F.length(line))
     menu_entry = rf"^[{_MARK}]*+({'|'.join(NAVIGATION)})[{_MARK}]*+$"
-    return punctuated & ~F.lower(line).rlike("|".join((menu_entry, *BOILERPLATE)))
+    phrases = "|".join((menu_entry, *BOILERPLATE))
+    words = F.regexp_count(line, F.lit(rf"[^{_MARK}]++"))
+    notice = F.lower(line).rlike(phrases) & (words <= NOTICE_WORDS * F.regexp_count(F.lower(line), F.lit(phrases)))
+    return punctuated & ~notice
 
 
 def judge(
