@@ -6,8 +6,8 @@ content or layout differs from page to page carries information; one that
 looks the same everywhere is part of the site's frame. The measure is the
 entropy of the content and of the layout over the pages, from 0 to 1. Branches
 of low importance are removed, as are those that HTML itself or their names
-declare to be menus, adverts and the like. Articles declared as such are
-never removed for their likeness: a site may carry one text many times.
+declare to be menus, adverts and the like. A site may carry one article many
+times; its copies count as one page, so that they aren't taken for a frame.
 """
 
 from __future__ import annotations
@@ -135,8 +135,8 @@ def _with_host(pages: DataFrame) -> DataFrame:
 
 
 def style_importance(pages: DataFrame) -> DataFrame:
-    """``host``, ``path``, ``pages`` and ``importance`` of every style node
-    that stands outside of articles.
+    """``host``, ``path``, ``pages`` and ``importance`` of every style node.
+    Within articles, pages whose longest branch is the same count as one.
 
     The importance is the larger of two entropies over the pages with the
     node: that of its text and that of its layout (how many blocks it has),
@@ -147,16 +147,23 @@ def style_importance(pages: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for host, html in zip(batch["host"], batch["html"], strict=True):
-                branches: dict[str, list[str]] = {}
+                branches: dict[tuple[str, bool], list[str]] = {}
                 for block in page_blocks(html or ""):
-                    if not block.article:
-                        branches.setdefault(block.path, []).append(block.text)
-                rows += [(host, path, crc32("\n".join(texts).encode()), len(texts)) for path, texts in branches.items()]
-            yield pd.DataFrame(rows, columns=["host", "path", "content", "layout"])
+                    if not block.framed:
+                        branches.setdefault((block.path, block.article), []).append(block.text)
+                joined = {branch: "\n".join(texts).encode("utf-8", "surrogatepass") for branch, texts in branches.items()}
+                body = crc32(max((text for (_, article), text in joined.items() if article), key=len, default=b""))
+                rows += [
+                    (host, path, crc32(joined[path, article]), len(texts), body if article else -1)
+                    for (path, article), texts in branches.items()
+                ]
+            yield pd.DataFrame(rows, columns=["host", "path", "content", "layout", "body"])
 
     share_package(pages.sparkSession)
-    found = _with_host(pages).mapInPandas(nodes, "host string, path string, content long, layout long")
-    seen = found.groupBy("host", "path", "content", "layout").count()
+    found = _with_host(pages).mapInPandas(nodes, "host string, path string, content long, layout long, body long")
+    bodies = found.groupBy("host", "path", "content", "layout", "body").agg(F.count("*").alias("copies"))
+    distinct = F.when(F.col("body") < 0, F.col("copies")).otherwise(1)
+    seen = bodies.groupBy("host", "path", "content", "layout").agg(F.sum(distinct).alias("count"))
     layouts = seen.groupBy("host", "path", "layout").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.log("count")).alias("content"))
     total = F.sum("n")
     entropy = lambda weighed: F.when(total > 1, (F.log(total) - weighed / total) / F.log(total)).otherwise(1.0)
@@ -184,7 +191,7 @@ def extract_text(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE, l
             found = []
             for html, paths in zip(batch["html"], batch["removed"], strict=True):
                 frame = frozenset(() if paths is None else paths)
-                blocks = (b for b in page_blocks(html or "") if not b.framed and (b.article or b.path not in frame))
+                blocks = (b for b in page_blocks(html or "") if not b.framed and b.path not in frame)
                 found.append("\n".join(block.text for block in blocks))
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": found})
 
