@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from perpflow.llm.spans import with_text
 from perpflow.llm.storage import stored
 
 WEIGHTS = (5, 2, 1)
@@ -116,16 +115,13 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, **settings: object) -> DataFrame:
-    """The mix itself: ``docs`` with each document as often as it is taken,
-    and cut behind the last word taken where it is taken in part; documents
-    without words are left out. The columns stay; ``n_chars``, if there is one, follows the text."""
+    """The mix itself: ``docs`` with each document as often as it is taken.
+
+    Texts stay whole: the document in which a source's budget ends is taken
+    once more or not, whichever is nearer to the target. Documents without
+    words are left out; the columns stay.
+    """
     whole_rows = docs.select("doc_id", "text", "source", F.struct("*").alias("document"))
-    taken = mix_sources(whole_rows, keep=("document",), **settings)
-    size, left = F.col("size"), F.col("taken") % F.col("size")
-    whole = F.array_repeat(size, F.floor(F.col("taken") / size).cast("int"))
-    copies = taken.where("taken > 0").withColumn("text", F.col("document.text")).withColumn(
-        "words", F.explode(F.concat(whole, F.when(left > 0, F.array(left)).otherwise(F.array().cast("array<long>"))))
-    )
-    head = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), F.col("words").cast("string"), F.lit("}+"))
-    text = F.when(F.col("words") < size, F.call_function("regexp_extract", "text", head, F.lit(0))).otherwise(F.col("text"))
-    return with_text(copies, docs, text)
+    taken = mix_sources(whole_rows, keep=("document",), **settings).where("taken > 0")
+    times = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    return taken.select("document", F.explode(F.array_repeat(F.lit(True), times))).select("document.*")
