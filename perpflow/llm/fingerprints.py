@@ -8,7 +8,8 @@ and its position says where.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from perpflow.llm.workers import share_package
 
 GRAM, WINDOW = 24, 100
+SLICE = 256
 _BASE = 0x9E3779B97F4A7C15
 _WORD = 1 << 64
 
@@ -82,6 +84,35 @@ def as_text(fingerprint: np.ndarray) -> str:
     return fingerprint.astype(">u4").tobytes().hex()
 
 
+@lru_cache(maxsize=2)
+def _marks(text: str) -> np.ndarray:
+    """The fingerprint of a text that may also be the next one asked for."""
+    return winnow(text)
+
+
+def fingerprint_batches(
+    batches: Iterable[pd.DataFrame], text: str = "text", others: Mapping[str, str] | None = None, keep: Sequence[str] = ()
+) -> Iterator[pd.DataFrame]:
+    """``fingerprint_texts`` within a task, in slices of ``SLICE`` rows, so
+    that few fingerprints are held at once."""
+    others = dict(others or {})
+    for batch in batches:
+        for at in range(0, len(batch), SLICE):
+            rows = batch.iloc[at : at + SLICE]
+            result = []
+            for values in rows[[text, *others.values()]].itertuples(index=False, name=None):
+                own, *beside = (_marks(value or "") for value in values)
+                result.append([as_text(own), *(x for marks in beside for x in (as_text(marks), likeness(own, marks)))])
+            names = ["fingerprint", *(x for name in others for x in (f"{name}_fingerprint", f"near_{name}"))]
+            yield pd.concat([rows[["doc_id", *keep]].reset_index(drop=True), pd.DataFrame(result, columns=names)], axis=1)
+
+
+def result_schema(keep: Mapping[str, str], others: Iterable[str] = ()) -> str:
+    """The columns of ``fingerprint_texts``; ``keep`` maps names to types."""
+    kept = "".join(f", {name} {kind}" for name, kind in keep.items())
+    return f"doc_id long{kept}, fingerprint string" + "".join(f", {name}_fingerprint string, near_{name} double" for name in others)
+
+
 def fingerprint_texts(
     rows: DataFrame, text: str = "text", others: Mapping[str, str] | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -93,18 +124,7 @@ def fingerprint_texts(
     in ``keep`` stay; others are ignored.
     """
     others = dict(others or {})
-    kept = "".join(f", {name} {rows.schema[name].dataType.simpleString()}" for name in keep)
-    schema = f"doc_id long{kept}, fingerprint string" + "".join(f", {name}_fingerprint string, near_{name} double" for name in others)
-
-    def process(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            own = [winnow(value or "") for value in batch[text]]
-            result = {name: batch[name] for name in ("doc_id", *keep)} | {"fingerprint": list(map(as_text, own))}
-            for name, column in others.items():
-                marks = [winnow(value or "") for value in batch[column]]
-                result[f"{name}_fingerprint"] = list(map(as_text, marks))
-                result[f"near_{name}"] = list(map(likeness, own, marks))
-            yield pd.DataFrame(result)
-
+    schema = result_schema({name: rows.schema[name].dataType.simpleString() for name in keep}, others)
     share_package(rows.sparkSession)
-    return rows.select("doc_id", text, *others.values(), *keep).mapInPandas(process, schema)
+    asked = rows.select("doc_id", text, *others.values(), *keep)
+    return asked.mapInPandas(lambda batches: fingerprint_batches(batches, text, others, keep), schema)

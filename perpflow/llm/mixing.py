@@ -1,27 +1,26 @@
 """Mixing of sources to target weights, without sorting the documents.
 
-Every document has a pseudo-random hash that depends on its id alone, or on
-its text if it has no id. A
-source's budget becomes a threshold: documents with a smaller hash are taken.
-The threshold comes from a histogram of words by source and hash bucket. Only
-the bucket in which the budget runs out is looked at more closely, by the next
-bits of the hash.
+Every document has a pseudo-random hash of its id and text. A source's budget
+becomes a threshold: documents with a smaller hash are taken. The threshold
+comes from a histogram of words by source and hash bucket. Only the bucket in
+which the budget runs out is looked at more closely, by the next bits of the
+hash. So what a document gives depends on the documents alone, not on how they
+are dealt to tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perpflow.llm.storage import stored
+from perpflow.llm.storage import leaves_only_result, stored
 
 WEIGHTS = (5, 2, 1)
 _WORD = r"[^\x20\x09-\x0D]++"
-# Bits of the hash that one histogram tells apart, and how many histograms
-# follow each other. What is left in one bucket then is a 16-millionth of a source.
-BITS, LEVELS = 12, 2
+# Bits of the hash that each of the histograms tells apart. After two of them a
+# bucket holds a 16-millionth of a source, which the last one takes hash by hash.
+HASH_BITS = 63
+LEVELS = (12, 24, HASH_BITS)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, most: float) -> DataFrame:
@@ -51,77 +50,79 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, mos
     return filled.select("source", "source_size", target.cast("double").alias("target"))
 
 
-def mix_sources(
-    docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0, keep: Sequence[str] = ()
-) -> DataFrame:
-    """How many words the mix takes from each document.
-
-    Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``,
-    ``target`` and ``taken``. A document is taken whole as often as its source
-    must be repeated, once more if its hash lies under the source's threshold,
-    and in part where the threshold falls into it; so each source gives its
-    target, rounded down. Reruns agree. A NULL text has no words; NULL sources
-    form a source of their own; ids may repeat or be NULL. The columns named
-    in ``keep`` stay; others than ``doc_id``, ``text`` and ``source`` are
-    ignored.
-    """
+def _measures() -> list[Column]:
+    """A document's words, hash and source. A NULL source is told apart by the
+    struct, as NULL keys never join."""
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("long")
-    key = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
-    # A NULL source is told apart by a flag, as NULL keys never join.
-    rows = stored(
-        docs.select("doc_id", *keep, "source", size.alias("size"), F.shiftrightunsigned(key, 64 - BITS * LEVELS).alias("hash")),
-        "mixing",
-    )
-    targets = source_targets(rows.select("source", "size"), weights, share, most)
+    drawn = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - HASH_BITS)
+    return [size.alias("size"), drawn.alias("hash"), F.struct("source").alias("key")]
+
+
+def _cuts(rows: DataFrame, weights: tuple[int, ...], share: float, most: float) -> DataFrame:
+    """One row for each source of ``rows`` (``key``, ``size``, ``hash``): how
+    often it is taken ``whole``, and under which hash (``cut``) once more. At
+    the cut itself, each document gives up to ``part`` words."""
+    targets = source_targets(rows.select("key.source", "size"), weights, share, most)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    # One row for each source. Written first, so that joins know how small they
-    # are and leave the documents where they lie.
     budgets = stored(
         targets.withColumn("whole", whole.cast("long"))
         .withColumn("budget", F.floor("target") - F.col("whole") * F.col("source_size"))
         .select(F.struct("source").alias("key"), "source_size", "target", "whole", "budget"),
         "source-budgets",
     )
-    keyed = rows.withColumn("key", F.struct("source"))
-    # Find, level by level, the bucket in which each source's budget ends.
-    edges = budgets.select("key", "budget", F.lit(0).cast("long").alias("edge"))
-    for level in range(1, LEVELS + 1):
-        inside = F.shiftright("hash", BITS * (LEVELS - level))
-        within = keyed.join(edges, "key").where(F.shiftright("hash", BITS * (LEVELS - level + 1)) == F.col("edge"))
-        counts = within.groupBy("key", "budget", inside.alias("bucket")).agg(F.sum("size").alias("words"))
+    cuts = budgets.select("key", F.col("budget").alias("left"), F.lit(0).cast("long").alias("cut"), F.lit(0).cast("long").alias("rows"))
+    known = 0
+    for bits in LEVELS:
+        within = rows.join(cuts.drop("rows"), "key").where(F.shiftright("hash", HASH_BITS - known) == F.col("cut"))
+        bucket = F.shiftright("hash", HASH_BITS - bits).alias("bucket")
+        counts = within.groupBy("key", "left", bucket).agg(F.sum("size").alias("words"), F.count("*").alias("rows"))
         below = Window.partitionBy("key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-        left = F.col("budget") - F.coalesce(F.sum("words").over(below), F.lit(0))
-        edges = stored(
-            counts.withColumn("left", left)
-            .where(F.col("left") >= 0)
-            .groupBy("key")
-            .agg(F.max_by(F.struct("bucket", "left"), "bucket").alias("last"))
-            .select("key", F.col("last.left").alias("budget"), F.col("last.bucket").alias("edge")),
-            "source-edges",
-        )
-    marked = keyed.join(budgets.drop("budget"), "key").join(edges, "key")
-    at_edge = F.col("hash") == F.col("edge")
-    # The last bucket is shared out in the order of the ids; each bucket is a
-    # window of its own, so the documents away from the edge need no window.
-    turn = Window.partitionBy("key").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    inside_edge = marked.where(at_edge).withColumn(
-        "more", F.greatest(F.lit(0), F.least("size", F.col("budget") - F.coalesce(F.sum("size").over(turn), F.lit(0))))
-    )
-    others = marked.where(~at_edge).withColumn("more", F.when(F.col("hash") < F.col("edge"), F.col("size")).otherwise(0))
-    taken = F.col("whole") * F.col("size") + F.col("more")
-    return others.unionByName(inside_edge).select(
-        "doc_id", *keep, "source", "size", "source_size", "target", taken.cast("long").alias("taken")
-    )
+        left = F.col("left") - F.coalesce(F.sum("words").over(below), F.lit(0))
+        last = F.max_by(F.struct("left", F.col("bucket").alias("cut"), "rows"), "bucket").alias("last")
+        cuts = stored(counts.withColumn("left", left).where("left >= 0").groupBy("key").agg(last).select("key", "last.*"), "source-cuts")
+        known = bits
+    return budgets.join(cuts, "key").select("key", "source_size", "target", "whole", "cut", F.expr("left div rows").alias("part"))
+
+
+def _taken() -> Column:
+    once_more = F.when(F.col("hash") < F.col("cut"), F.col("size")).when(F.col("hash") == F.col("cut"), F.least("size", "part"))
+    return (F.col("whole") * F.col("size") + F.coalesce(once_more, F.lit(0))).cast("long")
+
+
+@leaves_only_result("source-mix")
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0) -> DataFrame:
+    """How many words the mix takes from each document.
+
+    Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``,
+    ``target`` and ``taken``. A document is taken whole as often as its source
+    must be repeated, once more if its hash lies under the source's threshold,
+    and in part where the threshold falls on it; so each source gives its
+    target, but for a few words. Reruns agree. A NULL text has no words; NULL
+    sources form a source of their own; ids may repeat or be NULL, and equal
+    rows give equally much. Columns other than ``doc_id``, ``text`` and
+    ``source`` are ignored.
+    """
+    rows = stored(docs.select("doc_id", *_measures()), "mixing")
+    marked = rows.join(_cuts(rows, weights, share, most), "key")
+    return marked.select("doc_id", "key.source", "size", "source_size", "target", _taken().alias("taken"))
+
+
+@leaves_only_result("source-cuts")
+def _document_cuts(docs: DataFrame, weights: tuple[int, ...], share: float, most: float) -> DataFrame:
+    return _cuts(stored(docs.select(*_measures()), "mixing"), weights, share, most)
 
 
-def mixed_documents(docs: DataFrame, **settings: object) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0) -> DataFrame:
     """The mix itself: ``docs`` with each document as often as it is taken.
 
     Texts stay whole: the document in which a source's budget ends is taken
     once more or not, whichever is nearer to the target. Documents without
-    words are left out; the columns stay.
+    words are left out; the columns stay. Texts are read again instead of being
+    kept in between, so ``docs`` must give the same rows each time, as a stored
+    table does.
     """
-    whole_rows = docs.select("doc_id", "text", "source", F.struct("*").alias("document"))
-    taken = mix_sources(whole_rows, keep=("document",), **settings).where("taken > 0")
-    times = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
-    return taken.select("document", F.explode(F.array_repeat(F.lit(True), times))).select("document.*")
+    cuts = _document_cuts(docs, weights, share, most)
+    rows = docs.select(F.struct("*").alias("document"), *_measures()).where("size > 0")
+    times = F.floor(_taken() / F.col("size") + 0.5).cast("int")
+    taken = rows.join(cuts, "key").select("document", times.alias("times")).where("times > 0")
+    return taken.select("document", F.explode(F.array_repeat(F.lit(True), F.col("times")))).select("document.*")

@@ -24,13 +24,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from perpflow.llm.storage import stored
 from perpflow.llm.workers import share_package
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 1
-# Pieces of one length are ranked in so many independent groups.
-RANK_GROUPS = 256
+# Pieces of one length are ranked in independent groups of about so many.
+RANK_GROUP = 10_000
 
 
 def _fast_words(definition: str) -> tiktoken.Encoding:
@@ -146,15 +145,13 @@ def packing_patterns(histogram: dict[int, int], size: int) -> list[tuple[tuple[i
 def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` with the ``sequence_id`` and ``offset`` at which each lies.
 
-    A piece is told apart by ``doc_id`` and ``start`` and has a ``length`` of
-    1 to ``size``; all other columns stay. The driver sees one number for each
-    length. An empty table stays empty.
+    A piece has a ``doc_id``, a ``start`` and a ``length`` of 1 to ``size``;
+    all columns stay. The driver sees one number for each length, and all that
+    is broadcast depends on the lengths, not on the data. An empty table stays
+    empty. ``pieces`` must give the same rows each time, as a stored table does.
     """
-    group = F.pmod(F.xxhash64("doc_id", "start"), F.lit(RANK_GROUPS))
-    grouped = pieces.withColumn("rank_group", group)
-    counts = stored(grouped.groupBy("length", "rank_group").count(), "piece-lengths")
-    histogram = {row["length"]: row["n"] for row in counts.groupBy("length").agg(F.sum("count").alias("n")).collect()}
-
+    spark = pieces.sparkSession
+    histogram = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     places, sequences, used = [], 0, defaultdict(int)
     for pattern, packs in packing_patterns(histogram, size):
         offset = 0
@@ -163,14 +160,16 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
             used[length] += packs
             offset += length
         sequences += packs
-    schema = "length long, first long, behind long, sequence long, offset long"
-    places = pieces.sparkSession.createDataFrame(places, schema)
+    places = spark.createDataFrame(places, "length long, first long, behind long, sequence long, place long")
+    groups = spark.createDataFrame([(length, -(-n // RANK_GROUP)) for length, n in histogram.items()], "length long, groups long")
 
+    key = pieces.select("length", F.xxhash64("doc_id", "start").alias("mixed"), F.struct("doc_id", "start").alias("order"), F.struct("*").alias("piece"))
+    grouped = key.join(F.broadcast(groups), "length").withColumn("rank_group", F.pmod("mixed", "groups"))
     before = Window.partitionBy("length").orderBy("rank_group").rowsBetween(Window.unboundedPreceding, -1)
+    counts = grouped.groupBy("length", "rank_group").count()
     starts = counts.withColumn("before", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count")
-    turn = F.row_number().over(Window.partitionBy("length", "rank_group").orderBy("doc_id", "start")) - 1
-    # One row for each length and rank group at most, so it is small at any size.
-    ranked = grouped.withColumn("turn", turn).join(F.broadcast(starts), ["length", "rank_group"]).withColumn("rank", F.col("turn") + F.col("before"))
-    within = (ranked["length"] == places["length"]) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("behind"))
-    placed = ranked.join(places, within).withColumn("sequence_id", F.col("sequence") + F.col("rank") - F.col("first"))
-    return placed.select(*(ranked[column] for column in pieces.columns), "sequence_id", "offset")
+    # Tokens are shuffled once: the join with the starts has the window's keys.
+    turn = F.row_number().over(Window.partitionBy("length", "rank_group").orderBy("order")) - 1
+    ranked = grouped.withColumn("turn", turn).join(starts, ["length", "rank_group"]).withColumn("rank", F.col("turn") + F.col("before"))
+    placed = ranked.join(F.broadcast(places), "length").where("rank >= first and rank < behind")
+    return placed.select("piece.*", (F.col("sequence") + F.col("rank") - F.col("first")).alias("sequence_id"), F.col("place").alias("offset"))

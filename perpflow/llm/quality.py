@@ -26,6 +26,8 @@ BOILERPLATE = (
     "lorem ipsum", "all rights reserved", "terms of (use|service)", "privacy policy", "cookie policy", "we use cookies",
     "accept (all )?cookies", "enable javascript", "javascript is (disabled|required)",
 )
+# A longer line is prose that may mention such a notice.
+NOTICE_CHARS = 200
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -58,7 +60,7 @@ def _line_passes(line: Column) -> Column:
     symbols = F.regexp_count(line, F.lit(_SYMBOL))
     punctuated = line.rlike(rf"[^{_MARK}]") & (symbols * 20 <= F.length(line))
     menu_entry = rf"^[{_MARK}]*+({'|'.join(NAVIGATION)})[{_MARK}]*+$"
-    return punctuated & ~F.lower(line).rlike("|".join((menu_entry, *BOILERPLATE)))
+    return punctuated & ((F.length(line) > NOTICE_CHARS) | ~F.lower(line).rlike("|".join((menu_entry, *BOILERPLATE))))
 
 
 def judge(

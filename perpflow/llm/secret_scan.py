@@ -27,12 +27,12 @@ RULES = {
     "assign": r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+""",
     "access": r"AKIA[A-Z0-9]{16,}+",
     "hex": r"(?<![0-9a-f])[0-9a-f]{24,}+",
-    "private_key": r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----",
+    "private_key": r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[\s\S]*?(?:-----END [A-Z ]{0,40}PRIVATE KEY-----|$)",
     "code_host": r"(?:ghp_|github_pat_)[A-Za-z0-9_]{22,}+",
     "chat": r"xox[abprs]-[A-Za-z0-9-]{10,}+",
     "payment": r"(?:sk|rk)_live_[A-Za-z0-9]{16,}+",
     "web_token": r"eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+",
-    "login_url": r"://[^\s:/@]{1,80}:[^\s:/@]{3,80}@",
+    "login_url": r"://[^\s:/@]++:[^\s:/@]{3,}+@",
 }
 BASE = ("assign", "access", "hex")
 # An assigned value shorter than this is no secret.

@@ -13,17 +13,18 @@ clusters, and within each cluster all sets are compared exactly, in blocks.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
 from hashlib import blake2b
 from itertools import groupby
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perpflow.llm.storage import discard, stored
+from perpflow.llm.storage import leaves_only_result, stored
 from perpflow.llm.workers import share_package
 
 NGRAM, THRESHOLD, RECALL = 5, 0.8, 0.99
@@ -76,24 +77,24 @@ def _sketch(tokens: np.ndarray) -> np.ndarray:
     return least.view(np.int32)
 
 
-def ngram_sets(docs: DataFrame, n: int = NGRAM) -> DataFrame:
-    """``doc_id``, ``set_key`` (equal for equal sets), ``sketch`` and
-    ``tokens``, the set as packed 32-bit hashes. NULL counts as empty."""
+def ngram_sets(docs: DataFrame, n: int = NGRAM, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, the columns named in ``keep``, ``set_key`` (equal for equal
+    sets), ``sketch`` and ``tokens``, the set as packed 32-bit hashes. NULL
+    counts as empty."""
+    kept = ["doc_id", *keep]
+    types = "".join(f"{name} {docs.schema[name].dataType.simpleString()}, " for name in kept)
 
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [ngram_set(text or "", n) for text in batch["text"]]
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"],
-                    "set_key": [blake2b(tokens.tobytes(), digest_size=16).digest() for tokens in sets],
-                    "sketch": list(map(_sketch, sets)),
-                    "tokens": [tokens.tobytes() for tokens in sets],
-                }
-            )
+            sets = [ngram_set(text.as_py() or "", n) for text in batch["text"]]
+            columns = {name: batch[name] for name in kept}
+            columns["set_key"] = pa.array([blake2b(tokens.tobytes(), digest_size=16).digest() for tokens in sets], pa.binary())
+            columns["sketch"] = pa.array(list(map(_sketch, sets)), pa.list_(pa.int32()))
+            columns["tokens"] = pa.array([tokens.tobytes() for tokens in sets], pa.binary())
+            yield pa.RecordBatch.from_pydict(columns)
 
     share_package(docs.sparkSession)
-    return docs.select("doc_id", "text").mapInPandas(build, "doc_id long, set_key binary, sketch array<int>, tokens binary")
+    return docs.select(*kept, "text").mapInArrow(build, f"{types}set_key binary, sketch array<int>, tokens binary")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -202,7 +203,10 @@ def _links(clusters: DataFrame, threshold: float) -> DataFrame:
     return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(compare, "doc_id long, links long, least long")
 
 
-def join_similar(docs: DataFrame, threshold: float = THRESHOLD, n: int = NGRAM, recall: float = RECALL) -> DataFrame:
+@leaves_only_result("similar-documents")
+def join_similar(
+    docs: DataFrame, threshold: float = THRESHOLD, n: int = NGRAM, recall: float = RECALL, keep: Sequence[str] = ()
+) -> DataFrame:
     """The class of near duplicates of every document.
 
     Returns ``doc_id``, ``class_id`` (the least document id in the class) and
@@ -212,10 +216,11 @@ def join_similar(docs: DataFrame, threshold: float = THRESHOLD, n: int = NGRAM,
     chance that one pair at the threshold meets even in the largest buckets.
 
     Texts without words, NULL ones included, count as copies of each other.
-    Ids must be unique; columns other than ``doc_id`` and ``text`` are ignored.
+    Ids must be unique. The columns named in ``keep`` stay; others than
+    ``doc_id`` and ``text`` are ignored.
     """
     runs = math.ceil(math.log(1 - recall) / math.log(1 - threshold**DEPTH))
-    sets = stored(ngram_sets(docs, n), "ngram-sets")
+    sets = stored(ngram_sets(docs, n, keep), "ngram-sets")
     groups = stored(sets.groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "equal-sets")
     firsts = groups.select(F.col("first").alias("doc_id"), "copies")
     empty = F.length("tokens") == 0
@@ -230,23 +235,41 @@ def join_similar(docs: DataFrame, threshold: float = THRESHOLD, n: int = NGRAM,
     classes = components(links.select(F.col("doc_id").alias("a"), F.col("least").alias("b"))).toDF("first", "class_id")
     counted = links.groupBy(F.col("doc_id").alias("first")).agg(F.sum("links").alias("links"))
     found = groups.join(classes, "first", "left").join(counted, "first", "left")
-    result = sets.select("doc_id", "set_key").join(found, "set_key").select(
+    return sets.select("doc_id", *keep, "set_key").join(found, "set_key").select(
         "doc_id",
+        *keep,
         F.coalesce("class_id", "first").alias("class_id"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
-    result = stored(result, "similar-documents")
-    discard(sets, groups, sketches, clusters, links)
-    return result
+
+
+@leaves_only_result("chosen-documents")
+def _chosen(docs: DataFrame, settings: dict[str, float]) -> DataFrame:
+    """The ``mark`` of the document that stays of each class of near
+    duplicates, and how many ``copies`` ``docs`` has of that very document."""
+    row = F.monotonically_increasing_id()
+    marked = docs.select(row.alias("doc_id"), "text", *(F.col(f"mark.{part}").alias(part) for part in _MARK))
+    classes = join_similar(marked, keep=_MARK, **settings)
+    documents = classes.groupBy("class_id", *_MARK).agg(F.count("*").alias("copies"))
+    order = F.struct(F.isnull("id").alias("unnamed"), F.struct(*_MARK).alias("mark"), "copies")
+    return documents.groupBy("class_id").agg(F.min(order).alias("first")).select("first.mark", "first.copies")
+
+
+# What tells a document apart: its id, and 96 bits of hashes of its text.
+_MARK = ("id", "hash", "check")
 
 
 def one_of_each(docs: DataFrame, **settings: float) -> DataFrame:
     """The documents without their near duplicates: of each class, the one
-    with the least id stays, or any if none has an id. Ids may repeat."""
-    # Written first, so that the row numbers stay the same on every read.
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered-documents")
-    classes = join_similar(rows.select(F.col("row").alias("doc_id"), "document.text"), **settings)
-    ids = rows.select("row", F.col("document.doc_id").alias("id"))
-    order = F.struct(F.isnull("id").alias("unnamed"), "id", "row")
-    first = classes.select(F.col("doc_id").alias("row"), "class_id").join(ids, "row").groupBy("class_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select("first.row"), "row", "left_semi").select("document.*")
+    with the least id stays, or any if none has an id. Ids may repeat; of
+    documents that are equal in id and text, one row stays.
+
+    Texts are read again instead of being kept in between, so ``docs`` must
+    give the same rows each time, as a stored table does.
+    """
+    mark = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), F.hash("text").alias("check"))
+    rows = docs.select("text", F.struct("*").alias("document"), mark.alias("mark"))
+    chosen = _chosen(rows, settings)
+    single = rows.join(chosen.where("copies = 1"), "mark", "left_semi")
+    repeated = rows.join(chosen.where("copies > 1"), "mark", "left_semi").dropDuplicates(["mark"])
+    return single.unionByName(repeated).select("document.*")
