@@ -3,7 +3,7 @@
 Each stage takes the documents that its predecessor has left and returns them
 with the same columns; the last one returns the pieces of the sequences. Every
 stage's result is written as Parquet before the next one starts, so a failed
-run loses one stage at most.
+run loses one stage at most; what a stage wrote on the way is deleted then.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from perpflow.llm import mixing, packing, quality, secret_scan, similarity
-from perpflow.llm.storage import stored
+from perpflow.llm.storage import leaves_only_result, stored
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +56,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages, applied to the table ``documents`` in ``sf_dir``."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = leaves_only_result(name.replace(" ", "-"))(stage)(spark, docs, sf_dir)
     return docs
