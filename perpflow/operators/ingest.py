@@ -85,7 +85,37 @@ def _with_reason(pages: DataFrame, shape_ok: Column, oi_ok: Column | None = None
 
 
 def _page_columns(pages: DataFrame) -> list[str]:
-    return ["page_id", "fetch_id", "attempt", "exchange", "feed", "symbol"]
+    names = ("page_id", "fetch_id", "attempt", "exchange", "feed", "symbol", "item_index")
+    return [name for name in names if name in pages.columns]
+
+
+def page_items(exchange: str) -> Column:
+    """The JSON text of each item in the body of a history page, NULL when the
+    body has no list of items."""
+    if exchange == "binance":
+        return _array("array<string>")
+    return _object(F.col("body"), f"struct<result:struct<list:array<string>>,{CORRUPT}:string>")["result"]["list"]
+
+
+def page_body(exchange: str, items: Column) -> Column:
+    """The body of a history page with these items, given as JSON text."""
+    text = F.concat(F.lit("["), F.array_join(items, ","), F.lit("]"))
+    return text if exchange == "binance" else F.concat(F.lit('{"result":{"list":'), text, F.lit("}}"))
+
+
+def single_item_pages(pages: DataFrame, exchange: str) -> DataFrame:
+    """Every item of a history page as a page of its own, so that a bad item
+    does not cost its neighbours; ``item_index`` is its place. A page without
+    a list of items stays as it is."""
+    whole = F.array(F.struct(F.lit(None).cast("int").alias("item_index"), F.col("body").alias("body")))
+    alone = F.transform(
+        page_items(exchange),
+        lambda item, i: F.struct(
+            i.alias("item_index"), page_body(exchange, F.array(F.coalesce(item, F.lit("null")))).alias("body")
+        ),
+    )
+    rest = [c for c in pages.columns if c != "body"]
+    return pages.select(*rest, F.explode(F.coalesce(alone, whole)).alias("_part")).select(*rest, "_part.*")
 
 
 def binance_kline_pages(responses: DataFrame) -> DataFrame:
@@ -287,14 +317,16 @@ def raw_rows(parsed: DataFrame, feed: Feed, run_ms: int) -> DataFrame:
 
 def page_rejects(parsed: DataFrame) -> DataFrame:
     """Quarantine rows of one feed: page-level reasons and bad-time items."""
+    known = F.col("item_index") if "item_index" in parsed.columns else F.lit(None)
     page_level = parsed.where(F.col("reason").isNotNull()).select(
-        "page_id", F.lit(None).cast("int").alias("item_index"), "exchange", "feed", "symbol", "reason"
+        "page_id", known.cast("int").alias("item_index"), "exchange", "feed", "symbol", "reason"
     )
     item_level = (
         parsed.where(F.col("reason").isNull())
-        .select("page_id", "exchange", "feed", "symbol", F.posexplode("items").alias("item_index", "_item"))
+        .select("page_id", "exchange", "feed", "symbol", known.alias("_known"), F.posexplode("items").alias("_place", "_item"))
         .where(F.col("_item._bad_time"))
-        .select("page_id", F.col("item_index").cast("int"), "exchange", "feed", "symbol", F.lit("bad_time").alias("reason"))
+        .select("page_id", F.coalesce("_known", "_place").cast("int").alias("item_index"), "exchange", "feed", "symbol",
+                F.lit("bad_time").alias("reason"))
     )
     return page_level.unionByName(item_level).select(*schemas.INGEST_REJECTS.fieldNames())
 

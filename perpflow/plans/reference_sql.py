@@ -642,3 +642,82 @@ PAGES_TO_HOURLY_SQL = (
     f"WITH {_RAW_ROWS_OF_PAGES} SELECT {_HOURLY_VALUES}, {REPLAY_RUN2_MS} AS updated_timestamp "
     f"FROM ({_hourly_from(ALL_EXCHANGE_EVENTS_SQL)})"
 )
+
+# History of the exchanges ------------------------------------------------------
+# Each stored record as a recorded page of its own, so that the rules for pages
+# judge it alone.
+
+
+def _pages_of_records(condition: str) -> str:
+    return (
+        "api_responses AS (SELECT record_id AS page_id, record_id AS fetch_id, 1 AS attempt, exchange, feed, symbol, "
+        "CASE exchange WHEN 'binance' THEN '[' || item || ']' ELSE '{\"result\":{\"list\":[' || item || ']}}' END AS body, "
+        f"CAST(NULL AS VARCHAR) AS error FROM exchange_history h WHERE {condition})"
+    )
+
+
+def _one_layout(exchange: str, feed: str, rows: str, **columns: str) -> str:
+    names = ("open", "high", "low", "close", "volume", "quote_volume", "rate", "mark_price")
+    cells = ", ".join(f"{columns.get(n, 'CAST(NULL AS VARCHAR)')} AS {n}" for n in names)
+    return (f"SELECT '{exchange}' AS exchange, '{feed}' AS feed, symbol, base, quot, {columns['time_ms']} AS time_ms, {cells}, "
+            f"updated_timestamp FROM ({rows})")
+
+
+_CANDLE_TEXTS = {name: name for name in ("open", "high", "low", "close", "volume")}
+
+LOADED_EXCHANGE_HISTORY_SQL = (
+    f"WITH universe AS MATERIALIZED ({MARKET_UNIVERSE_SQL}), "
+    + _pages_of_records("EXISTS (SELECT 1 FROM universe u WHERE u.exchange = h.exchange AND u.feed = h.feed AND u.symbol = h.symbol)")
+    + " " + " ".join([
+        _one_layout("binance", "kline", BINANCE_CANDLE_ROWS_OF_PAGES_SQL, time_ms="kline_timestamp",
+                    quote_volume="quot_asset_volume", **_CANDLE_TEXTS),
+        "UNION ALL", _one_layout("binance", "funding", BINANCE_FUNDING_ROWS_OF_PAGES_SQL, time_ms="funding_timestamp",
+                                 rate="rate", mark_price="mark_price"),
+        "UNION ALL", _one_layout("bybit", "kline", BYBIT_CANDLE_ROWS_OF_PAGES_SQL, time_ms="kline_timestamp",
+                                 quote_volume="turnover", **_CANDLE_TEXTS),
+        "UNION ALL", _one_layout("bybit", "funding", BYBIT_FUNDING_ROWS_OF_PAGES_SQL, time_ms="funding_timestamp", rate="rate"),
+    ])
+)
+
+RESUMED_REQUESTS_SQL = (
+    "SELECT r.fetch_id, r.exchange, r.feed, r.symbol, r.start_ms, r.end_ms, count(h.record_id) AS n_records, "
+    f"min(h.record_ms) AS first_ms, max(h.record_ms) AS last_ms FROM ({OPEN_BACKFILL_REQUESTS_SQL}) r LEFT JOIN exchange_history h "
+    "ON h.exchange = r.exchange AND h.feed = r.feed AND h.symbol = r.symbol AND h.record_ms BETWEEN r.start_ms AND r.end_ms "
+    "WHERE r.feed IN ('kline', 'funding') AND r.symbol IS NOT NULL AND r.start_ms IS NOT NULL AND r.end_ms IS NOT NULL GROUP BY ALL"
+)
+
+_RAW_KEYS = " UNION ALL ".join(
+    f"SELECT {f.time_column} - {f.time_column} % 3600000 AS agg_timestamp, '{f.exchange}' AS exchange, "
+    f"{_lower('base')} || '-usd' AS market, updated_timestamp FROM {f.table}" if f == feeds.BINANCE_OI else
+    f"SELECT {f.time_column} AS agg_timestamp, '{f.exchange}' AS exchange, {_lower('base')} || '-usd' AS market, "
+    f"updated_timestamp FROM {f.table}"
+    for f in feeds.FEEDS
+)
+
+STALE_HOURS_REFRESHED_SQL = (
+    f"WITH stale AS MATERIALIZED (SELECT r.agg_timestamp, r.exchange, r.market FROM ({_RAW_KEYS}) r LEFT JOIN ({HOURLY_CURRENT_SQL}) h "
+    "USING (agg_timestamp, exchange, market) GROUP BY ALL "
+    "HAVING max(h.updated_timestamp) IS NULL OR max(r.updated_timestamp) > max(h.updated_timestamp)), "
+    f"every_event AS (SELECT * FROM futures_exchanges_events_1h UNION ALL {ALL_EXCHANGE_EVENTS_SQL}) "
+    f"SELECT {_HOURLY_VALUES}, {REPLAY_RUN_MS} AS updated_timestamp FROM ("
+    + _hourly_from("SELECT e.* FROM every_event e JOIN stale s ON s.agg_timestamp = e.event_timestamp "
+                   "AND s.exchange = e.exchange AND s.market = e.market")
+    + ")"
+)
+
+_CANDLE_HOURS = " UNION ".join(
+    f"SELECT '{f.exchange}' AS exchange, {_lower('symbol')} AS symbol, {_hour(f.time_column)} AS hour FROM {{{f.exchange}}}"
+    for f in (feeds.BINANCE_KLINE, feeds.BYBIT_KLINE)
+)
+
+MISSING_CANDLE_HOURS_SQL = (
+    "WITH held AS MATERIALIZED (" + _CANDLE_HOURS.format(binance="binance_futures_klines_1h", bybit="bybit_futures_klines_1h") + "), "
+    + _pages_of_records("feed = 'kline'")
+    + ", offered AS MATERIALIZED ("
+    + _CANDLE_HOURS.format(binance=f"({BINANCE_CANDLE_ROWS_OF_PAGES_SQL})", bybit=f"({BYBIT_CANDLE_ROWS_OF_PAGES_SQL})")
+    + "), gaps AS (SELECT exchange, symbol, hour + 3600000 AS start_ms, next - 3600000 AS end_ms, (next - hour) // 3600000 - 1 "
+    "AS missing_hours FROM (SELECT *, lead(hour) OVER (PARTITION BY exchange, symbol ORDER BY hour) AS next FROM held) "
+    "WHERE next - hour > 3600000) "
+    "SELECT g.exchange, g.symbol, start_ms, end_ms, missing_hours, count(o.hour) AS recovered_hours FROM gaps g LEFT JOIN offered o "
+    "ON o.exchange = g.exchange AND o.symbol = g.symbol AND o.hour BETWEEN start_ms AND end_ms GROUP BY ALL"
+)

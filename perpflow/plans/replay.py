@@ -11,6 +11,8 @@ stored tables, so that a replay gives the same rows every time.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,11 @@ from perpflow import feeds, schemas
 from perpflow.operators import aggregate, events
 from perpflow.operators import ingest as ingest_ops
 from perpflow.operators.latest import latest_revisions
-from perpflow.plans import batch
+from perpflow.plans import backfill as backfill_jobs
+from perpflow.plans import batch, repair
 from perpflow.plans import ingest as ingest_jobs
 from perpflow.sinks import append, topic
-from perpflow.sources import backfill, fetch
+from perpflow.sources import backfill, fetch, history
 from perpflow.streaming import decode
 from perpflow.streaming import jobs as stream_jobs
 from perpflow.sources.tables import Bounds, TableFolder, Warehouse, new_run_folder
@@ -295,44 +298,49 @@ def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-# Record times of each exchange's history, as the stored raw tables hold them:
-# (exchange, feed) -> (raw table, time column).
-HISTORY_COLUMNS = {
-    ("binance", "kline"): ("binance_futures_klines_1h", "open_time"),
-    ("binance", "funding"): ("binance_futures_funding_1h", "funding_timestamp"),
-    ("bybit", "kline"): ("bybit_futures_klines_1h", "kline_timestamp"),
-    ("bybit", "funding"): ("bybit_futures_funding_1h", "funding_timestamp"),
-}
-
-
-def adaptive_backfill_paging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The adaptive paging walk's requests for every market of both
-    exchanges' candle and funding ingests over the replay's backfill range,
-    with the stored raw tables standing in for each exchange's history."""
+def exchange_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole stored history of every market that the candle and funding
+    ingests cover, fetched page by page and loaded."""
     folder = _folder(spark, data_dir)
+    records = folder.read("exchange_history")
+    span = records.agg(F.min("record_ms").alias("start"), F.max("record_ms").alias("end")).first()
     universe = market_universe(spark, data_dir)
-
-    def history(exchange: str, feed: str) -> DataFrame:
-        table, column = HISTORY_COLUMNS[(exchange, feed)]
-        return folder.read(table).select("symbol", F.col(column).alias("record_ms"))
-
-    walks = [
-        fetch.adaptive_paging(universe, history(exchange, feed), exchange, feed, REPLAY_BACKFILL_START_MS,
-                              REPLAY_BACKFILL_END_MS)
+    plans = [
+        backfill.backfill_plan(universe, exchange, feed, span.start or 0, span.end or 0)
         for exchange in ("binance", "bybit")
         for feed in ("kline", "funding")
     ]
-    out = walks[0]
-    for w in walks[1:]:
-        out = out.unionByName(w)
-    return out
+    plan = reduce(DataFrame.unionByName, plans)
+    out = _warehouse(spark, data_dir, "exchange-backfill", layered=False)
+    return backfill_jobs.exchange_backfill(plan, history.stored_exchange(records), out, REPLAY_RUN_MS)
+
+
+def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded candle and funding requests that were never answered,
+    fetched from the stored history and loaded."""
+    folder = _folder(spark, data_dir)
+    out = _warehouse(spark, data_dir, "backfill-resume", layered=False)
+    exchange = history.stored_exchange(folder.read("exchange_history"))
+    return backfill_jobs.backfill_resume(folder.read("api_responses"), exchange, out, REPLAY_RUN_MS)
+
+
+def late_revision_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repair.late_revision_refresh(_warehouse(spark, data_dir, "late-revisions"), REPLAY_RUN_MS)
+
+
+def candle_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing hours of every market's stored candles, filled from the stored
+    history."""
+    folder = _folder(spark, data_dir)
+    records = folder.read("exchange_history")
+    out = _warehouse(spark, data_dir, "gap-repair", layered=False)
+    return repair.candle_gap_repair(folder, records, history.stored_exchange(records), out, REPLAY_RUN_MS)
 
 
 def history_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candle and funding history fetched for every recorded request, with
     the recorded responses standing in for the exchanges: up to three
-    attempts per request, newest request first, a short page ending the
-    market's range."""
+    attempts per request, newest request first."""
     responses = _folder(spark, data_dir).read("api_responses")
     requests = fetch.recorded_requests(responses, ("kline", "funding"))
     return fetch.fetch_pages(requests, fetch.RecordedTransport(), requests_per_second=None)
@@ -417,6 +425,14 @@ def hourly_stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate.hourly_current(out.read("futures_aggregates_1h"))
 
 
+def topic_to_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed's events through an empty topic to the hourly table."""
+    root = new_run_folder(spark, "topic-to-hourly")
+    out = Warehouse(spark, f"{root}/tables")
+    return stream_jobs.topic_to_hourly(
+        _folder(spark, data_dir), feeds.FEEDS, f"{root}/topic", out, f"{root}/checkpoint", REPLAY_RUN_MS, ALL)
+
+
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _warehouse(spark, data_dir, "table-append", layered=False)
     batch_rows = _folder(spark, data_dir).read("futures_exchanges_events_1h")

@@ -126,6 +126,11 @@ API_RESPONSES = _schema(
 # The event topic: one serialised event per message.
 EVENT_MESSAGES = _schema(("message_id", S), ("publish_time", T.TimestampType()), ("value", S))
 
+# All that the exchanges keep, one record a row.
+EXCHANGE_HISTORY = _schema(
+    ("record_id", L), ("exchange", S), ("feed", S), ("symbol", S), ("record_ms", L), ("item", S),
+)
+
 CONFIGURED_MARKETS = _schema(("exchange", S), ("feed", S), ("symbol", S))
 
 # Side tables.
@@ -138,6 +143,22 @@ INGEST_REJECTS = _schema(
     ("symbol", S), ("reason", S),
 )
 DEAD_LETTERS = EVENT_MESSAGES
+# Backfill requests and what became of them: 'planned', then 'fetched' or 'failed'.
+BACKFILL_REQUESTS = _schema(
+    ("run_id", L), ("fetch_id", L), ("exchange", S), ("feed", S), ("symbol", S), ("start_ms", L), ("end_ms", L),
+    ("batch", L), ("state", S), ("n_records", L), ("first_ms", L), ("last_ms", L), ("last_error", S),
+)
+# Answers to backfill requests: pages, with how many records each one holds, when
+# they begin and end, how many share the first time, and how many of those at
+# ``end_ms`` earlier pages held already.
+FETCHED_PAGES = T.StructType(
+    API_RESPONSES.fields
+    + _schema(("page_rows", L), ("first_ms", L), ("last_ms", L), ("first_rows", L), ("skip", L)).fields
+)
+# Runs of hours without a candle, and how many of them could be fetched.
+CANDLE_GAPS = _schema(
+    ("exchange", S), ("symbol", S), ("start_ms", L), ("end_ms", L), ("missing_hours", L), ("recovered_hours", L),
+)
 INGESTED_PAGES = _schema(("page_id", L), ("feed_table", S), ("run_ms", L))
 INGEST_BATCHES = _schema(("batch_id", S), ("feed_table", S), ("run_ms", L), ("state", S))
 APPEND_REJECTS = _schema(("table_name", S), ("reason", S), ("row_json", S), ("written_ms", L))
@@ -155,10 +176,14 @@ TABLES: dict[str, tuple[T.StructType, str | None]] = {
     "futures_aggregates_1h": (HOURLY, "agg_timestamp"),
     "api_responses": (API_RESPONSES, "received_ms"),
     "event_messages": (EVENT_MESSAGES, None),
+    "exchange_history": (EXCHANGE_HISTORY, "record_ms"),
     "configured_markets": (CONFIGURED_MARKETS, None),
     "event_rejects": (EVENT_REJECTS, None),
     "ingest_rejects": (INGEST_REJECTS, None),
     "message_dead_letters": (DEAD_LETTERS, None),
+    "backfill_requests": (BACKFILL_REQUESTS, None),
+    "fetched_pages": (FETCHED_PAGES, None),
+    "candle_gaps": (CANDLE_GAPS, None),
     "ingested_pages": (INGESTED_PAGES, None),
     "ingest_batches": (INGEST_BATCHES, None),
     "append_rejects": (APPEND_REJECTS, None),

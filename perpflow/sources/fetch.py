@@ -2,20 +2,15 @@
 
 Requests are grouped per market and each group runs as one pandas task on an
 executor (``applyInPandas``): a market's requests are fetched newest first,
-each retried up to ``max_attempts`` times, and a successful page that is not
-full ends the market's range, since older history does not exist. Every
-attempt becomes one page row, shaped like the recorded ``api_responses``;
-callers store the pages before normalising them, because Spark may re-run a
-task and fetching has side effects.
+each retried up to ``max_attempts`` times. Every attempt becomes one page row,
+shaped like the recorded ``api_responses``; callers store the pages before
+normalising them, because Spark may re-run a task and fetching has side
+effects.
 
 The transport is injected: ``HttpTransport`` calls the public endpoints
 (this needs network access), ``RecordedTransport`` replays attempts recorded
 earlier, which is how the jobs are exercised offline. A transport is a
 picklable callable ``(request, attempt) -> (body, error)``.
-
-The module also computes the request walk of the adaptive paging backfill:
-after a full page the older remainder is queued again, split in two halves
-when it spans more than two page quanta, until a short page ends the range.
 """
 
 from __future__ import annotations
@@ -25,11 +20,9 @@ import sys
 import time
 import urllib.parse
 import urllib.request
-from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -43,9 +36,6 @@ from perpflow.functions.columns import HOUR_MS
 # pandas and PySpark, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PAGE_ROWS = {("binance", "kline"): 1000, ("binance", "funding"): 1000,
-             ("bybit", "kline"): 200, ("bybit", "funding"): 200}
-
 PAGE_SCHEMA = T.StructType([
     T.StructField("fetch_id", T.LongType()),
     T.StructField("attempt", T.IntegerType()),
@@ -93,7 +83,7 @@ class HttpTransport:
         if ex == "binance":
             if feed == "kline":
                 hours = (end - start) // HOUR_MS + 1
-                q = {"symbol": sym, "interval": "1h", "endTime": end, "limit": min(1000, hours)}
+                q = {"symbol": sym, "interval": "1h", "startTime": start, "endTime": end, "limit": min(1000, hours)}
                 return f"{BINANCE_API}/fapi/v1/klines?{urllib.parse.urlencode(q)}"
             if feed == "funding":
                 q = {"symbol": sym, "startTime": start, "endTime": end, "limit": 1000}
@@ -260,127 +250,3 @@ def recorded_snapshot_markets(responses: DataFrame) -> DataFrame:
             F.sort_array(F.collect_list(F.when(F.col("feed") == "ratio", F.col("_attempt")))).alias("recorded_ratio"),
         )
     )
-
-
-# Adaptive paging walk -----------------------------------------------------
-
-WALK_SCHEMA = T.StructType([
-    T.StructField("exchange", T.StringType()),
-    T.StructField("feed", T.StringType()),
-    T.StructField("symbol", T.StringType()),
-    T.StructField("request_no", T.IntegerType()),
-    T.StructField("start_ms", T.LongType()),
-    T.StructField("end_ms", T.LongType()),
-    T.StructField("page_first_ms", T.LongType()),
-    T.StructField("page_rows", T.IntegerType()),
-    T.StructField("last", T.BooleanType()),
-])
-
-# Spacing of records per feed: candles hourly, funding every eight hours.
-RECORD_MS = {"kline": HOUR_MS, "funding": 8 * HOUR_MS}
-# Task quantum of the walk per exchange, in hours: a remainder longer than
-# two quanta is split in two.
-QUANTUM_HOURS = {"binance": 1000, "bybit": 200}
-
-
-def _ceil(t: int, step: int) -> int:
-    return -(-t // step) * step
-
-
-def dense_page(exchange: str, feed: str, start: int, end: int) -> tuple[int, int]:
-    """(first record time, rows) of the page a request returns when the
-    exchange has a record at every step of the feed's spacing."""
-    step, limit = RECORD_MS[feed], PAGE_ROWS[(exchange, feed)]
-    if exchange == "binance" and feed == "kline":
-        # End time only, limit = whole hours of the range + 1: newest candles.
-        n = min(limit, (end - start) // HOUR_MS + 1)
-        return end - end % step - (n - 1) * step, n
-    first, last = _ceil(start, step), end - end % step
-    count = max(0, (last - first) // step + 1)
-    n = min(limit, count)
-    if exchange == "binance":  # oldest records first
-        return first, n
-    return last - (n - 1) * step, n  # newest first
-
-
-def stored_page(exchange: str, feed: str, times: np.ndarray, start: int, end: int) -> tuple[int | None, int]:
-    """(first record time, rows) of the page a request returns from a history
-    whose record times are ``times`` (sorted, distinct); no first time for an
-    empty page. Binance candle requests send only an end time and a limit of
-    the range's whole hours + 1, so they return the newest candles up to the
-    end, older ones than the start included; the other requests return the
-    records between start and end, oldest first on Binance and newest first
-    on Bybit, up to a page."""
-    limit = PAGE_ROWS[(exchange, feed)]
-    hi = int(np.searchsorted(times, end, side="right"))
-    if exchange == "binance" and feed == "kline":
-        n = min(limit, (end - start) // HOUR_MS + 1, hi)
-        return (int(times[hi - n]) if n else None), n
-    lo = int(np.searchsorted(times, start, side="left"))
-    n = min(limit, max(0, hi - lo))
-    if n == 0:
-        return None, 0
-    return (int(times[lo]) if exchange == "binance" else int(times[hi - n])), n
-
-
-def adaptive_walk(exchange: str, feed: str, start: int, end: int,
-                  page: Callable[[int, int], tuple[int | None, int]] | None = None,
-                  ) -> Iterator[tuple[int, int, int | None, int, bool]]:
-    """Requests of the adaptive backfill walk for one market, in queue order:
-    (start, end, first record time of the page, rows, last page). ``page``
-    answers a request with (first record time, rows); by default the
-    exchange has a record at every step (``dense_page``)."""
-    page = page or (lambda s, e: dense_page(exchange, feed, s, e))
-    quantum = QUANTUM_HOURS[exchange] * HOUR_MS
-    queue = deque([(start, end)])
-    while queue:
-        s, e = queue.popleft()
-        first, rows = page(s, e)
-        last = rows < PAGE_ROWS[(exchange, feed)]
-        yield s, e, first, rows, last
-        if first is not None and s < first and not last:
-            e = first - 1
-            if s + 2 * quantum < e:
-                mid = s + (e - s) // 2
-                queue.append((s, mid))
-                s = mid + 1
-            queue.append((s, e))
-
-
-def adaptive_paging(universe: DataFrame, history: DataFrame, exchange: str, feed: str, start_ms: int,
-                    end_ms: int) -> DataFrame:
-    """The request walk of the adaptive backfill for every market of
-    ``exchange`` and ``feed`` in ``universe`` over ``[start_ms, end_ms]``,
-    each request answered from ``history`` (symbol, record_ms): the record
-    times the exchange holds for each market.
-
-    Each market's walk is sequential (a request depends on the page before
-    it) and runs as one pandas group on an executor; the group holds the
-    market's distinct record times near the range, at most one per record
-    step, however many revisions or markets the tables hold. Markets without
-    history get one empty page.
-    """
-    markets = universe.where((F.col("exchange") == exchange) & (F.col("feed") == feed)).select("symbol").distinct()
-    reach = PAGE_ROWS[(exchange, feed)] * RECORD_MS[feed]
-    times = (
-        history.where(F.col("record_ms").between(start_ms - reach, end_ms))
-        .select("symbol", "record_ms")
-        .distinct()
-    )
-    per_market = markets.join(times, "symbol", "left")
-
-    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        sym = pdf["symbol"].iloc[0]
-        recorded = np.sort(pdf["record_ms"].dropna().to_numpy(dtype=np.int64))
-
-        def page(s: int, e: int) -> tuple[int | None, int]:
-            return stored_page(exchange, feed, recorded, s, e)
-
-        rows = [
-            (exchange, feed, sym, i, s, e, first, n, last)
-            for i, (s, e, first, n, last) in enumerate(adaptive_walk(exchange, feed, start_ms, end_ms, page))
-        ]
-        out = pd.DataFrame(rows, columns=WALK_SCHEMA.fieldNames())
-        return out.astype({"page_first_ms": "Int64"})
-
-    return per_market.groupBy("symbol").applyInPandas(walk, WALK_SCHEMA)

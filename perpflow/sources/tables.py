@@ -156,7 +156,7 @@ class Warehouse:
             _only_if_never_written(e)
             return _empty(self.spark, schema)
 
-    def scan_own(self, name: str, bounds: Bounds, column: str | None = None) -> DataFrame:
+    def scan_own(self, name: str, bounds: Bounds = Bounds(), column: str | None = None) -> DataFrame:
         """Rows written to this warehouse whose time column lies in ``bounds``."""
         column = column or time_column(name)
         if bounds == Bounds():

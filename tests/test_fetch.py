@@ -1,108 +1,13 @@
-"""Distributed fetches with a replaying transport, and the adaptive paging
-walk. Response bodies are made up for the tests."""
+"""Distributed fetches with a replaying transport. Response bodies are made up
+for the tests."""
 
 import json
 
-import numpy as np
-
 from conftest import H, HOUR
 
 from perpflow.sources import backfill, fetch
 
 
-def _hours_covered(exchange, feed, start, end):
-    """Brute force: every record time the walk's pages return."""
-    step = fetch.RECORD_MS[feed]
-    got = []
-    for _s, e, first, rows, _last in fetch.adaptive_walk(exchange, feed, start, end):
-        got += [first + i * step for i in range(rows)]
-    return got
-
-
-def test_walk_covers_every_hour_of_a_dense_history():
-    for exchange, span in (("bybit", 449), ("bybit", 5000), ("binance", 4321), ("binance", 35040)):
-        start, end = H, H + span * HOUR
-        got = _hours_covered(exchange, "kline", start, end)
-        hours = [H + i * HOUR for i in range(span + 1)]
-        assert sorted(set(got)) == hours, (exchange, span)
-        if exchange == "bybit":
-            # Bybit requests carry both bounds, so pages never overlap.
-            assert len(got) == len(hours)
-        # Binance candle requests send only an end time, so a split half may
-        # fetch hours again that the other half covers; never outside the range.
-
-
-def test_walk_splits_long_remainders_in_halves():
-    walk = list(fetch.adaptive_walk("bybit", "kline", H, H + 1000 * HOUR))
-    # First page: newest 200 hours; the remaining 801 hours exceed two quanta
-    # of 200 hours and are split in two.
-    assert walk[0][2] == H + 801 * HOUR and walk[0][3] == 200
-    rest_end = H + 801 * HOUR - 1
-    mid = H + (rest_end - H) // 2
-    assert (walk[1][0], walk[1][1]) == (H, mid)
-    assert (walk[2][0], walk[2][1]) == (mid + 1, rest_end)
-    assert walk[-1][4]
-
-
-def test_walk_of_oldest_first_pages_stops_after_one_page():
-    walk = list(fetch.adaptive_walk("binance", "funding", H, H + 9000 * 8 * HOUR))
-    assert len(walk) == 1 and walk[0][3] == 1000
-
-
-def test_stored_page_of_a_dense_history_is_the_dense_page():
-    for exchange, feed in fetch.PAGE_ROWS:
-        step = fetch.RECORD_MS[feed]
-        times = np.arange(H - 2000 * step, H + 3000 * step, step, dtype=np.int64)
-        for start, end in ((H, H + 10 * step), (H + 5, H + 1500 * step + 7), (H, H + 200 * step - 1),
-                           (H + 3, H + 3), (H, H + 199 * step)):
-            first, n = fetch.dense_page(exchange, feed, start, end)
-            # An empty page has no first record.
-            expected = (first if n else None, n)
-            assert fetch.stored_page(exchange, feed, times, start, end) == expected, (exchange, feed, start, end)
-
-
-def _walk_by_brute_force(exchange, feed, times, start, end):
-    """The walk with each page found by scanning the whole history."""
-    limit, out, queue = fetch.PAGE_ROWS[(exchange, feed)], [], [(start, end)]
-    quantum = fetch.QUANTUM_HOURS[exchange] * HOUR
-    while queue:
-        s, e = queue.pop(0)
-        if exchange == "binance" and feed == "kline":
-            page = [t for t in times if t <= e][-min(limit, (e - s) // HOUR + 1):]
-        else:
-            inside = [t for t in times if s <= t <= e]
-            page = inside[:limit] if exchange == "binance" else inside[-limit:] if inside else []
-        first = min(page) if page else None
-        out.append((s, e, first, len(page), len(page) < limit))
-        if first is not None and s < first and len(page) == limit:
-            e = first - 1
-            if s + 2 * quantum < e:
-                mid = s + (e - s) // 2
-                queue.append((s, mid))
-                s = mid + 1
-            queue.append((s, e))
-    return out
-
-
-def test_walk_over_a_gappy_history_runs_per_market_on_executors(spark):
-    # Made-up histories: hourly with gaps for A, dense for B, none for C.
-    dense = [H + i * HOUR for i in range(1000)]
-    gappy = [t for i, t in enumerate(dense) if i % 7 not in (2, 3)] + [H - 5 * HOUR]
-    history = spark.createDataFrame(
-        [("A", t) for t in gappy] + [("A", t) for t in gappy[:50]] + [("B", t) for t in dense],
-        "symbol string, record_ms long")
-    uni = spark.createDataFrame([("bybit", "kline", s, "configured") for s in ("A", "B", "C")] +
-                                [("binance", "kline", s, "configured") for s in ("A", "B", "C")],
-                                "exchange string, feed string, symbol string, origin string")
-    for exchange in ("bybit", "binance"):
-        out = fetch.adaptive_paging(uni, history, exchange, "kline", H, H + 999 * HOUR).collect()
-        for sym, times in (("A", sorted(gappy)), ("B", dense), ("C", [])):
-            got = [(r.start_ms, r.end_ms, r.page_first_ms, r.page_rows, r.last)
-                   for r in sorted((r for r in out if r.symbol == sym), key=lambda r: r.request_no)]
-            assert got == _walk_by_brute_force(exchange, "kline", times, H, H + 999 * HOUR), (exchange, sym)
-        assert len([r for r in out if r.symbol == "C"]) == 1
-
-
 def _requests(spark, rows):
     schema = ("fetch_id long, range_id long, exchange string, feed string, symbol string, start_ms long, "
               "end_ms long, recorded array<struct<attempt:int,body:string,error:string>>")

@@ -57,6 +57,11 @@ CASES = {
     "bybit_oi_ingest": sql.BYBIT_OI_ROWS_OF_PAGES_SQL,
     "ingest_rejects": sql.QUARANTINED_PAGES_AND_ITEMS_SQL,
     "pages_to_hourly": sql.PAGES_TO_HOURLY_SQL,
+    "exchange_backfill": sql.LOADED_EXCHANGE_HISTORY_SQL,
+    "backfill_resume": sql.RESUMED_REQUESTS_SQL,
+    "late_revision_refresh": sql.STALE_HOURS_REFRESHED_SQL,
+    "candle_gap_repair": sql.MISSING_CANDLE_HOURS_SQL,
+    "topic_to_hourly": sql.RAW_TO_HOURLY_SQL,
 }
 
 
