@@ -88,11 +88,11 @@ def test_failed_requests_stay_open_until_a_later_run_fetches_them(spark, scratch
         return json.dumps({"result": {"list": [[str(t), "1", "2", "0.5", "1.5", "10", "15"] for t in hours]}}), None
 
     out = Warehouse(spark, scratch)
-    plan = _plan(spark, (1, "AUSDT", H, H + 250 * HOUR), (2, "BUSDT", H, H + HOUR))
+    plan = _plan(spark, (1, "AUSDT", H, H + 250 * HOUR), (2, "BUSDT", H, H + 250 * HOUR))
     backfill.fetch_requests(plan, live_exchange(transport, requests_per_second=None), out, RUN)
     backfill.load_fetched(out, RUN)
     assert len(_closes(out)) == 251
-    again = stored_exchange(_history(spark, [("BUSDT", H + i * HOUR, _candle(H + i * HOUR)) for i in range(9)]))
+    again = stored_exchange(_history(spark, [("BUSDT", H + i * HOUR, _candle(H + i * HOUR)) for i in range(2)]))
     nothing = spark.createDataFrame([], schemas.API_RESPONSES)
     resumed = backfill.backfill_resume(nothing, again, out, RUN + 1).collect()
     assert [(r.fetch_id, r.symbol, r.n_records, r.first_ms, r.last_ms) for r in resumed] == [(2, "BUSDT", 2, H, H + HOUR)]
