@@ -32,16 +32,20 @@ END_OF_TEXT = 1
 RANK_GROUP = 10_000
 
 
+def written_bytes() -> dict[str, int]:
+    """The bytes that the characters of a byte-level vocabulary stand for."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in printable]
+    return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
+
+
 def _fast_words(definition: str) -> tiktoken.Encoding:
     """The tokenizer's merges as ranks, for single words of lower-case letters.
 
     The vocabulary writes bytes as printable characters and marks a word's end
     by ``</w>``; here a zero byte marks it. A token's id is its rank.
     """
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [byte for byte in range(256) if byte not in printable]
-    byte_of = {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
-    ranks = {}
+    byte_of, ranks = written_bytes(), {}
     for token, rank in json.loads(definition)["model"]["vocab"].items():
         letters = token.removesuffix("</w>") or token
         if all(letter in byte_of for letter in letters) and not token.startswith("<|"):

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perpflow.llm import html_text, licences, mixing, packing, personal_data, quality, secret_scan, similarity
+from perpflow.llm import best_fit, html_text, licences, mixing, packing, personal_data, quality, secret_scan, similarity
 from perpflow.llm.spans import by_place, digest, labelled
 from perpflow.llm.storage import stored
 
@@ -85,6 +85,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_pieces(stored(pieces, "token-pieces"))
 
 
+def best_fit_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """``documents`` in as few training sequences as best fit needs. The
+    environment variable TOKENIZER_DIR names the folder with the tokenizer."""
+    return best_fit.pack_documents(_table(spark, folder, "documents"), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page of ``pages``."""
     return html_text.extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
