@@ -159,7 +159,7 @@ FETCHED_PAGES = T.StructType(
 CANDLE_GAPS = _schema(
     ("exchange", S), ("symbol", S), ("start_ms", L), ("end_ms", L), ("missing_hours", L), ("recovered_hours", L),
 )
-INGESTED_PAGES = _schema(("page_id", L), ("feed_table", S), ("run_ms", L))
+INGESTED_PAGES = _schema(("page_id", L), ("feed_table", S), ("run_ms", L), ("received_ms", L))
 INGEST_BATCHES = _schema(("batch_id", S), ("feed_table", S), ("run_ms", L), ("state", S))
 APPEND_REJECTS = _schema(("table_name", S), ("reason", S), ("row_json", S), ("written_ms", L))
 
@@ -184,7 +184,7 @@ TABLES: dict[str, tuple[T.StructType, str | None]] = {
     "backfill_requests": (BACKFILL_REQUESTS, None),
     "fetched_pages": (FETCHED_PAGES, None),
     "candle_gaps": (CANDLE_GAPS, None),
-    "ingested_pages": (INGESTED_PAGES, None),
+    "ingested_pages": (INGESTED_PAGES, "received_ms"),
     "ingest_batches": (INGEST_BATCHES, None),
     "append_rejects": (APPEND_REJECTS, None),
 }

@@ -17,12 +17,14 @@ nothing is inferred.
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
 import uuid
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
+from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,9 +135,12 @@ class Warehouse:
     """A writable folder of parquet tables with one folder per UTC day,
     optionally layered over a read-only ``TableFolder``.
 
-    Appended rows lie in ``dt=<day>/write_id=<id>``, rows of a replaced day
-    directly in ``dt=<day>``. Reads name the day folders that they need, so a
-    read of two hours lists one or two folders however long the history is.
+    Appended rows lie in ``dt=<day>/write_id=<id>``, rows of a replaced day in
+    ``dt=<day>/version=<id>``. Which versions count, and which appended rows
+    they stand for, is said by the newest file in ``_versions``, so a new
+    version of many days comes into force at once. Reads name the day folders
+    that they need, so a read of two hours lists one or two folders however long
+    the history is.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: TableFolder | None = None):
@@ -151,11 +156,46 @@ class Warehouse:
         schema = table_schema(name)
         try:
             reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-            return reader.parquet(self.path(name) + folders)
+            rows, versions = reader.parquet(self.path(name) + folders), self._versions(name)
+            if versions is None:
+                return rows
+            folder = F.regexp_extract("_metadata.file_path", FOLDER_OF_FILE, 1)
+            return rows.where(folder.isin(versions["valid"]) | ~folder.contains("/version=") & ~folder.isin(versions["replaced"]))
         except AnalysisException as e:
             _only_if_never_written(e)
             return _empty(self.spark, schema)
 
+    def _version_folder(self, name: str) -> tuple[JavaObject, JavaObject]:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/_versions")
+        return folder.getFileSystem(self.spark._jsc.hadoopConfiguration()), folder
+
+    def _versions(self, name: str) -> dict | None:
+        """What the newest version file says: its ``number``, the ``valid``
+        version folders, and the folders of appended rows ``replaced`` by them.
+        None if no day was ever replaced."""
+        files, folder = self._version_folder(name)
+        if not files.exists(folder):
+            return None
+        newest = max((status.getPath().getName() for status in files.listStatus(folder) if status.getPath().getName().endswith(".json")), default=None)
+        if newest is None:
+            return None
+        stream = files.open(self.spark._jvm.org.apache.hadoop.fs.Path(folder, newest))
+        try:
+            return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _commit_versions(self, name: str, versions: dict) -> None:
+        """Put a new version file in force by renaming it, which is one step."""
+        files, folder = self._version_folder(name)
+        draft = self.spark._jvm.org.apache.hadoop.fs.Path(folder, f"_{uuid.uuid4().hex}")
+        stream = files.create(draft, False)
+        stream.write(bytearray(json.dumps(versions).encode()))
+        stream.close()
+        final = self.spark._jvm.org.apache.hadoop.fs.Path(folder, f"{versions['number']:012d}.json")
+        if files.exists(final) or not files.rename(draft, final):
+            raise RuntimeError(f"table {name} was changed by another job in the meantime")
+
     def scan_own(self, name: str, bounds: Bounds = Bounds(), column: str | None = None) -> DataFrame:
         """Rows written to this warehouse whose time column lies in ``bounds``."""
         column = column or time_column(name)
@@ -191,8 +231,9 @@ class Warehouse:
 
     def appended_days(self, name: str) -> list[str]:
         """Days that hold rows appended since they were last replaced."""
-        files = self._files(name, "/dt=*/write_id=*").inputFiles()
-        return sorted({_day_in_path(f) for f in files})
+        replaced = (self._versions(name) or {"replaced": []})["replaced"]
+        folders = {_folder_in_path(f) for f in self._files(name, "/dt=*/write_id=*").inputFiles()}
+        return sorted({folder.split("/")[0].removeprefix("dt=") for folder in folders - set(replaced)})
 
     def _by_day(self, name: str, df: DataFrame, stamp_ms: int | None) -> DataFrame:
         column = time_column(name)
@@ -246,17 +287,35 @@ class Warehouse:
         """Make ``df`` the whole content of every day that it has rows for,
         rows appended to those days included; other days stay as they are.
 
-        ``df`` may be computed from this very table: its result is first
-        stored with ``checkpoint()``. Spark writes the new files beside the old
-        ones and swaps the day folders when all are complete, so a failed
-        write leaves the table as it was.
+        ``df`` may be computed from this very table; rows appended after it was
+        read stay. All new files are complete before one small file puts them in
+        force, so a run stopped anywhere leaves the old or the new table whole.
         """
         if self.base is not None:
             raise ValueError("days of a table layered over a base folder can't be replaced")
-        ensure_checkpoint_dir(self.spark)
-        rows = self._by_day(name, df.checkpoint(eager=True), None)
-        writer = rows.write.partitionBy("dt").mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name))
+        before = self._versions(name)
+        if before is None:  # from now on, version folders count only if they are listed
+            before = {"number": 0, "valid": [], "replaced": []}
+            self._commit_versions(name, before)
+        read = {_folder_in_path(f) for f in df.inputFiles() if f"/{name}/dt=" in f}
+        version = f"v{uuid.uuid4().hex}"
+        rows = self._by_day(name, df, None).withColumn("version", F.lit(version))
+        rows.write.partitionBy("dt", "version").mode("append").parquet(self.path(name))
+        written = self.spark.read.option("recursiveFileLookup", True).schema(table_schema(name))
+        new = {_folder_in_path(f) for f in written.parquet(f"{self.path(name)}/dt=*/version={version}").inputFiles()}
+        days = {folder.split("/")[0] for folder in new}
+        of_other_days = [folder for folder in before["valid"] if folder.split("/")[0] not in days]
+        gone = {folder for folder in read if folder.split("/")[0] in days and "/write_id=" in folder}
+        self._commit_versions(name, {"number": before["number"] + 1, "valid": sorted({*of_other_days, *new}),
+                                     "replaced": sorted({*before["replaced"], *gone})})
+
+
+# The day folder and the folder in it that a file of a table lies in.
+FOLDER_OF_FILE = r"/(dt=[^/]+/[^/]+)/[^/]+$"
+
+
+def _folder_in_path(file: str) -> str:
+    return re.search(FOLDER_OF_FILE, file)[1]
 
 
 def _day_folders(days: list[str] | None) -> str:

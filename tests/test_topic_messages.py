@@ -57,7 +57,7 @@ def test_malformed_messages_are_dead_letters(spark):
     assert not [r.value for r in decode.decode_messages(_messages(spark, MALFORMED)).where("decodable").collect()]
 
 
-def test_two_streams_and_two_ranges_keep_each_others_rows(spark, scratch):
+def test_queries_with_their_own_checkpoints_keep_each_others_rows(spark, scratch):
     out = Warehouse(spark, f"{scratch}/tables")
     for n, message in enumerate((GOOD_1, GOOD_2)):
         _messages(spark, [message]).write.parquet(f"{scratch}/topic{n}")
