@@ -10,7 +10,7 @@ a single aggregation with one shuffle, partially aggregated on the map side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perpflow import schemas
@@ -90,6 +90,21 @@ def hourly_current(hourly: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
     return newest.select(*schemas.HOURLY.fieldNames())
 
 
+def hourly_point_in_time(hourly: DataFrame) -> DataFrame:
+    """The hourly table as it was known at any moment: each version of a row
+    with when it came (``known_from``) and when another took its place
+    (``known_to``, NULL for the current one). A version that changes nothing
+    but the stamp is part of the one before it."""
+    values = [c for c in schemas.HOURLY.fieldNames() if c not in ("updated_timestamp", *schemas.HOURLY_KEY)]
+    by_stamp = [(c, F.col(c)) for c in (*schemas.HOURLY_KEY, "updated_timestamp")]
+    versions = newest_per_key(hourly, by_stamp, values).withColumn("_values", F.struct(*values))
+    in_turn = Window.partitionBy(*schemas.HOURLY_KEY).orderBy("updated_timestamp")
+    changed = versions.withColumn("_before", F.lag("_values").over(in_turn)).where(~F.col("_values").eqNullSafe(F.col("_before")))
+    return changed.select(
+        *schemas.HOURLY_KEY, *values, F.col("updated_timestamp").alias("known_from"),
+        F.lead("updated_timestamp").over(in_turn).alias("known_to"))
+
+
 def merge_hourly(target: DataFrame, source: DataFrame) -> DataFrame:
     """Upsert ``source`` rows into the versioned hourly ``target``.
 

@@ -222,6 +222,17 @@ def _current(source: str, priority: str = "") -> str:
 
 HOURLY_CURRENT_SQL = _current("SELECT * FROM futures_aggregates_1h")
 
+_VALUES_OF_HOUR = "{" + ", ".join(f"'{c}': {c}" for c in schemas.HOURLY.fieldNames()[3:-1]) + "}"
+
+HOURLY_VERSIONS_SQL = (
+    f"WITH versions AS (SELECT *, {_VALUES_OF_HOUR} AS held FROM (SELECT *, row_number() OVER (PARTITION BY agg_timestamp, exchange, "
+    f"market, updated_timestamp ORDER BY {_HOURLY_ORDER}) AS rn FROM futures_aggregates_1h) WHERE rn = 1), "
+    "changed AS (SELECT *, held IS DISTINCT FROM lag(held) OVER key AS new FROM versions "
+    "WINDOW key AS (PARTITION BY agg_timestamp, exchange, market ORDER BY updated_timestamp)) "
+    f"SELECT {_HOURLY_VALUES}, updated_timestamp AS known_from, lead(updated_timestamp) OVER (PARTITION BY agg_timestamp, exchange, "
+    "market ORDER BY updated_timestamp) AS known_to FROM changed WHERE new"
+)
+
 HOURLY_MERGE_UPSERT_SQL = _current(
     f"SELECT *, 0 AS src FROM futures_aggregates_1h UNION ALL SELECT *, 1 AS src FROM ({HOURLY_REFRESH_SQL})",
     priority="src DESC, ",

@@ -203,6 +203,10 @@ def hourly_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hourly_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregate.hourly_point_in_time(_folder(spark, data_dir).read("futures_aggregates_1h"))
+
+
 def market_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate.market_daily(_folder(spark, data_dir).read("futures_aggregates_1h"))
 

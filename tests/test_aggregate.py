@@ -214,3 +214,11 @@ def test_fused_hourly_merge_equals_latest_values_then_merge(spark, data_root):
         fused = aggregate.hourly_market_aggregates(kept)
         assert fused.count() == merged.count()
         assert fused.exceptAll(merged.select(*fused.columns)).count() == 0
+
+
+def test_each_past_moment_shows_what_was_known_then(spark):
+    stamps = [(1, 5.0), (2, 5.0), (3, float("nan")), (4, float("nan")), (5, None), (6, 5.0), (6, 4.0), (6, 5.0)]
+    rows = [(H, "binance", "a-usd", "a", "usd", close, *[None] * (len(schemas.METRICS) - 1), u) for u, close in stamps]
+    table = spark.createDataFrame(rows, schemas.HOURLY)
+    known = aggregate.hourly_point_in_time(table).orderBy("known_from").collect()
+    assert [(str(r.price_open), r.known_from, r.known_to) for r in known] == [("5.0", 1, 3), ("nan", 3, 5), ("None", 5, 6), ("5.0", 6, None)]

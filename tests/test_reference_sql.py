@@ -35,6 +35,7 @@ CASES = {
     "hourly_current": sql.HOURLY_CURRENT_SQL,
     "hourly_refresh": sql.HOURLY_REFRESH_SQL,
     "hourly_merge_upsert": sql.HOURLY_MERGE_UPSERT_SQL,
+    "hourly_point_in_time": sql.HOURLY_VERSIONS_SQL,
     "market_daily": sql.MARKET_DAILY_SQL,
     "exchange_spread": sql.EXCHANGE_SPREAD_SQL,
     "binance_market_hours": sql.BINANCE_MARKET_HOURS_SQL,
