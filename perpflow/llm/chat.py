@@ -70,14 +70,17 @@ def reply_paths(messages: DataFrame) -> DataFrame:
 
     Each join doubles the length of the known parts of a path, so a thread of
     a thousand replies takes ten. A message whose parent doesn't exist starts
-    a path. Parents must not form a circle.
+    a path. Parents that form a circle raise an error.
     """
     ids = messages.select("message_id", "parent_id")
+    most = ids.count()
     leaves = ids.join(ids.select(F.col("parent_id").alias("message_id")), "message_id", "left_anti")
     paths = leaves.select(F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).cast("long").alias("steps"))
     jumps = stored(ids.join(ids.select(F.col("message_id").alias("parent_id")), "parent_id").select("message_id", "parent_id"), "replies")
     reach = 1
     while not jumps.isEmpty():
+        if reach > most:
+            raise ValueError("some messages answer each other in a circle")
         further = paths.join(jumps, "message_id").select(
             "leaf_id", F.col("parent_id").alias("message_id"), (F.col("steps") + reach).alias("steps")
         )
@@ -128,11 +131,12 @@ def messages_of_turns(turns: DataFrame) -> DataFrame:
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. The rows of a
     conversation follow each other by turn (NULL first), equal turns by role
-    and text. A message's id is ``<conv_id>:<number>``.
+    and text. A message's id is ``<conv_id>:<number>``, without a ``conv_id``
+    if that is NULL.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     numbered = turns.select("conv_id", "role", "text", F.row_number().over(order).alias("number"))
-    named = lambda number: F.concat_ws(":", "conv_id", number)
+    named = lambda number: F.concat_ws(":", F.coalesce(F.col("conv_id").cast("string"), F.lit("")), number)
     return numbered.select(
         named(F.col("number")).alias("message_id"),
         F.when(F.col("number") > 1, named(F.col("number") - 1)).alias("parent_id"),

@@ -31,7 +31,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(base, 256).alias("base_sha256"),
-        digest(F.concat(labelled(kinds), F.col("terms"))).alias("spans"),
+        digest(F.concat(labelled(kinds), F.array_sort("terms"))).alias("spans"),
     )
 
 
