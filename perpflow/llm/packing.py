@@ -29,7 +29,7 @@ from perpflow.llm.workers import share_package
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 1
 # Pieces of one length are ranked in independent groups of about so many.
-RANK_GROUP = 10_000
+RANK_GROUP = 1_000
 
 
 def written_bytes() -> dict[str, int]:
