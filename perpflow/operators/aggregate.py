@@ -10,11 +10,13 @@ a single aggregation with one shuffle, partially aggregated on the map side.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perpflow import schemas
-from perpflow.functions.columns import day_of
+from perpflow.functions.columns import HOUR_MS, day_of
 from perpflow.operators.latest import newest_per_key
 from perpflow.sources.tables import Bounds
 
@@ -121,6 +123,51 @@ def merge_hourly(target: DataFrame, source: DataFrame) -> DataFrame:
     return newest.select(*schemas.HOURLY.fieldNames())
 
 
+def without_superseded(events: DataFrame) -> DataFrame:
+    """Event rows that can still decide an hourly value, each once.
+
+    A row goes if a newer version of the same event has a value wherever this
+    one has. So no reader sees a difference, whatever rows are appended later.
+    Versions that are equal never replace each other."""
+    event = ["event", *schemas.EVENT_TABLE.fieldNames()[1:6]]
+    held = reduce(lambda a, b: a.bitwiseOR(b), (
+        F.when(F.col(m).isNotNull(), F.lit(1 << i)).otherwise(0) for i, m in enumerate(schemas.METRIC_NAMES)))
+    rows = events.withColumns({"_held": held, "_version": F.struct(*VERSION)})
+    # Spread by event once; both windows and the removal of repeats keep to that.
+    # The first leaves the newest version for each set of metrics, so that few
+    # rows of an event are left to compare.
+    newest = F.max("_version").over(Window.partitionBy(*event, "_held"))
+    left = rows.repartition(*event).withColumn("_newest", newest).where(F.col("_version") == F.col("_newest"))
+    others = F.collect_set(F.struct("_held", "_version")).over(Window.partitionBy(*event))
+    superseded = F.exists("_others", lambda other: (other["_version"] > F.col("_version")) & (
+        other["_held"].bitwiseAND(F.col("_held")) == F.col("_held")))
+    return left.withColumn("_others", others).where(~superseded).select(*schemas.EVENT_TABLE.fieldNames()).distinct()
+
+
+def return_correlations(hourly: DataFrame) -> DataFrame:
+    """How closely the hourly returns of each two markets of an exchange move
+    together: Pearson's correlation over the hours in which both have a return.
+
+    A return needs a positive ``price_close`` in its hour and the one before.
+    An hour meets with itself only, so its rows are as many as pairs of listed
+    markets, and each task sums them up before they are shuffled."""
+    hour_before = Window.partitionBy("exchange", "market").orderBy("agg_timestamp").rangeBetween(-HOUR_MS, -HOUR_MS)
+    returns = (
+        hourly.withColumn("before", F.max("price_close").over(hour_before))
+        .where("price_close > 0 and before > 0")
+        .select("exchange", "agg_timestamp", "market", (F.col("price_close") / F.col("before") - 1).alias("return"))
+    )
+    second = returns.withColumnsRenamed({"market": "market_b", "return": "return_b"})
+    pairs = returns.withColumnsRenamed({"market": "market_a", "return": "return_a"}).join(second, ["exchange", "agg_timestamp"])
+    spread = F.stddev_pop("return_a") * F.stddev_pop("return_b")
+    return (
+        pairs.where("market_a < market_b")
+        .groupBy("exchange", "market_a", "market_b")
+        .agg(F.count(F.lit(1)).alias("hours"), (F.covar_pop("return_a", "return_b") / F.nullif(spread, F.lit(0.0))).alias("correlation"))
+        .where("hours >= 2")
+    )
+
+
 def symbol_collisions(events: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
     """Market-hours whose events come from two or more source symbols, such
     as btcusdt and btcusdc on btc-usd. ``n_rows`` counts every row of the

@@ -15,13 +15,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perpflow import feeds, schemas
 from perpflow.feeds import Feed
-from perpflow.functions.columns import hour_floor, market_of, strict_double
+from perpflow.functions.columns import hour_floor, is_strict_number, market_of, strict_double
 
 Parse = Callable[[str], Column]
 
@@ -102,6 +103,12 @@ def extractions_of(feed: Feed) -> list[Extraction]:
     return [x for x in EXTRACTIONS if x.feed == feed]
 
 
+def is_readable(feed: Feed) -> Column:
+    """Whether no event of a raw record of ``feed`` would be rejected."""
+    fields = sorted({f for x in extractions_of(feed) for f in x.fields})
+    return reduce(lambda a, b: a & b, map(is_strict_number, fields))
+
+
 OUTCOME_COLUMNS = (
     ["event", "event_timestamp", "exchange", "market", "base", "quot"]
     + schemas.METRIC_NAMES

@@ -16,6 +16,8 @@ Parsing is ``from_json`` with a fixed schema per feed; nothing runs in Python.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,7 +87,7 @@ def _with_reason(pages: DataFrame, shape_ok: Column, oi_ok: Column | None = None
 
 
 def _page_columns(pages: DataFrame) -> list[str]:
-    names = ("page_id", "fetch_id", "attempt", "exchange", "feed", "symbol", "item_index")
+    names = ("page_id", "fetch_id", "attempt", "exchange", "feed", "symbol", "item_index", "skip")
     return [name for name in names if name in pages.columns]
 
 
@@ -300,10 +302,11 @@ def parse_pages(responses: DataFrame, feed: Feed) -> DataFrame:
     return PAGE_PARSERS[feed.name](responses)
 
 
-def raw_rows(parsed: DataFrame, feed: Feed, run_ms: int) -> DataFrame:
-    """Raw-table rows of every usable page and item, stamped ``run_ms``."""
-    items = parsed.where(F.col("reason").isNull()).select("symbol", F.explode("items").alias("_item"))
-    good = items.where(~F.col("_item._bad_time")).select("symbol", "_item.*")
+def raw_rows(parsed: DataFrame, feed: Feed, run_ms: int, keep: Sequence[str] = ()) -> DataFrame:
+    """Raw-table rows of every usable page and item, stamped ``run_ms``, after
+    the page columns named in ``keep``."""
+    items = parsed.where(F.col("reason").isNull()).select("symbol", *keep, F.explode("items").alias("_item"))
+    good = items.where(~F.col("_item._bad_time")).select("symbol", *keep, "_item.*")
     cells = {
         "symbol": F.col("symbol"),
         "base": symbol_base("symbol"),
@@ -311,6 +314,7 @@ def raw_rows(parsed: DataFrame, feed: Feed, run_ms: int) -> DataFrame:
         "updated_timestamp": F.lit(run_ms).cast("long"),
     }
     return good.select(
+        *keep,
         *[(cells[f.name] if f.name in cells else F.col(f.name)).cast(f.dataType).alias(f.name) for f in feed.schema.fields]
     )
 

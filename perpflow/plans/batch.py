@@ -133,6 +133,27 @@ def hourly_merge_upsert(target: DataFrame | Warehouse, event_table: DataFrame, o
     return out.read(table)
 
 
+def event_table_compaction(stored: DataFrame, out: Warehouse) -> DataFrame:
+    """Rewrite the event table without the rows that newer versions have fully
+    replaced. Every hourly result stays as it was.
+
+    ``stored`` are the rows to compact: all of ``out``'s event table, some of
+    its days, or those of another table. The new rows come into force in one
+    step. Returns the whole table after it."""
+    table = "futures_exchanges_events_1h"
+    out.replace_days(table, aggregate.without_superseded(stored))
+    return out.read(table)
+
+
+def market_correlation(store: Store, run_ms: int, bounds: Bounds = Bounds()) -> DataFrame:
+    """Correlation of the hourly returns of every two markets of an exchange,
+    from the newest raw candles."""
+    binance = feed_events(store, feeds.BINANCE_KLINE, run_ms, bounds, [events.BINANCE_PRICE])
+    prices = binance.unionByName(feed_events(store, feeds.BYBIT_KLINE, run_ms, bounds, [events.BYBIT_PRICE]))
+    hourly = aggregate.hourly_market_aggregates(prices)
+    return aggregate.return_correlations(hourly.select("agg_timestamp", "exchange", "market", "price_close"))
+
+
 def raw_to_hourly(store: Store, out: Warehouse, run_ms: int, bounds: Bounds | None = None) -> DataFrame:
     """Direct route end to end in one batch: the six raw tables through
     newest revisions and events to the hourly table. The events are computed

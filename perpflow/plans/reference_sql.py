@@ -399,18 +399,42 @@ _KIND_LABEL = "CASE " + " ".join(
     f"WHEN json_type(value, '$.{k}') = 'OBJECT' THEN '{k}'" for k in schemas.EVENT_KINDS
 ) + " ELSE 'price' END"
 
-FLATTENED_MESSAGES_SQL = (
-    f"SELECT {_KIND_LABEL} AS event, "
-    "TRY_CAST(json_extract_string(value, '$.event_timestamp') AS BIGINT) AS event_timestamp, "
-    + ", ".join(f"json_extract_string(value, '$.{c}') AS {c}" for c in ("exchange", "market", "base", "quot"))
-    + ", "
-    + ", ".join(_metric_from_json(k, m, t) for k, ms in schemas.KIND_METRICS.items() for m, t in ms)
-    + f", {REPLAY_RUN_MS} AS updated_timestamp, "
-    "TRY_CAST(json_extract_string(value, '$.source_timestamp') AS BIGINT) AS source_timestamp, "
-    "json_extract_string(value, '$.source_symbol') AS source_symbol "
-    f"FROM (SELECT value FROM event_messages WHERE {DECODABLE})"
+
+def _flattened(source: str, stamp: str, first: str = "") -> str:
+    """Messages of ``source``, all decodable, in the event-table layout."""
+    return (
+        f"SELECT {first}{_KIND_LABEL} AS event, "
+        "TRY_CAST(json_extract_string(value, '$.event_timestamp') AS BIGINT) AS event_timestamp, "
+        + ", ".join(f"json_extract_string(value, '$.{c}') AS {c}" for c in ("exchange", "market", "base", "quot"))
+        + ", "
+        + ", ".join(_metric_from_json(k, m, t) for k, ms in schemas.KIND_METRICS.items() for m, t in ms)
+        + f", {stamp} AS updated_timestamp, "
+        "TRY_CAST(json_extract_string(value, '$.source_timestamp') AS BIGINT) AS source_timestamp, "
+        f"json_extract_string(value, '$.source_symbol') AS source_symbol FROM ({source})"
+    )
+
+
+FLATTENED_MESSAGES_SQL = _flattened(f"SELECT value FROM event_messages WHERE {DECODABLE}", str(REPLAY_RUN_MS))
+
+# Dead letters once more, with numbers taken out of quotes and arrays taken apart;
+# the events of an array count only if all of them decode.
+_NUMBER_FIELDS = "|".join(["event_timestamp", "processed_timestamp", "source_timestamp", *schemas.METRIC_NAMES])
+_IS_ARRAY = "CASE WHEN coalesce(json_valid(value), false) THEN json_type(value) = 'ARRAY' ELSE false END"
+
+RECOVERED_DEAD_LETTERS_SQL = (
+    f"WITH letters AS MATERIALIZED ({UNDECODABLE_MESSAGES_SQL}), bare AS MATERIALIZED (SELECT message_id, publish_time, "
+    f"regexp_replace(value, '\"({_NUMBER_FIELDS})\"(\\s*:\\s*)\"(-?(0|[1-9][0-9]*)(\\.[0-9]+)?([eE][+-]?[0-9]+)?)\"', "
+    "'\"\\1\"\\2\\3', 'g') AS value FROM letters), "
+    f"parts AS MATERIALIZED (SELECT message_id, publish_time, 0 AS position, value FROM bare WHERE NOT {_IS_ARRAY} UNION ALL "
+    "SELECT message_id, publish_time, i, CAST(json_extract(value, '$[' || i || ']') AS VARCHAR) FROM "
+    f"(SELECT *, unnest(range(CAST(json_array_length(value) AS BIGINT))) AS i FROM bare WHERE {_IS_ARRAY})), "
+    f"judged AS (SELECT *, bool_and({DECODABLE}) OVER (PARTITION BY message_id) AS whole FROM parts) "
+    + _flattened("SELECT * FROM judged WHERE whole",
+                 "coalesce(TRY_CAST(json_extract_string(value, '$.processed_timestamp') AS BIGINT), epoch_ms(publish_time))",
+                 "message_id, CAST(position AS INTEGER) AS position, ")
 )
 
+
 def _payload_from_json(kind: str, metrics) -> str:
     fields = ", ".join(
         f"'{m}': TRY_CAST(json_extract_string(value, '$.{kind}.{m}') AS "
@@ -732,3 +756,48 @@ MISSING_CANDLE_HOURS_SQL = (
     "SELECT g.exchange, g.symbol, start_ms, end_ms, missing_hours, count(o.hour) AS recovered_hours FROM gaps g LEFT JOIN offered o "
     "ON o.exchange = g.exchange AND o.symbol = g.symbol AND o.hour BETWEEN start_ms AND end_ms GROUP BY ALL"
 )
+
+_BOTH_CANDLES = (feeds.BINANCE_KLINE, feeds.BYBIT_KLINE)
+
+
+def _candles(feed: feeds.Feed, rows: str, record_ms: str) -> str:
+    fields = sorted({f for x in ev.extractions_of(feed) for f in x.fields})
+    return (f"SELECT '{feed.exchange}' AS exchange, {_lower('symbol')} AS symbol, kline_timestamp, updated_timestamp, close, "
+            f"{record_ms} AS record_ms, {' AND '.join(_ok(f) for f in fields)} AS readable FROM ({rows})")
+
+
+BROKEN_CANDLES_REPLACED_SQL = (
+    "WITH newest AS (" + " UNION ALL ".join(_candles(f, _latest(f), "0") for f in _BOTH_CANDLES) + "), "
+    "broken AS MATERIALIZED (SELECT *, CASE WHEN updated_timestamp < kline_timestamp + 3600000 THEN 'partial' WHEN NOT readable "
+    f"THEN 'corrupt' END AS reason FROM newest WHERE kline_timestamp + 3600000 <= {REPLAY_RUN_MS}), "
+    + _pages_of_records("feed = 'kline'")
+    + ", final AS (SELECT exchange, symbol, kline_timestamp, arg_max(close, record_ms) AS close FROM ("
+    + _candles(feeds.BINANCE_KLINE, BINANCE_CANDLE_ROWS_OF_PAGES_SQL, "open_time") + " UNION ALL "
+    + _candles(feeds.BYBIT_KLINE, BYBIT_CANDLE_ROWS_OF_PAGES_SQL, "CAST(start_time AS BIGINT)")
+    + ") WHERE readable GROUP BY ALL) "
+    "SELECT b.exchange, b.symbol, b.kline_timestamp, b.reason, b.close AS stored_close, f.close AS fetched_close FROM broken b "
+    "LEFT JOIN final f ON f.exchange = b.exchange AND f.symbol = b.symbol AND f.kline_timestamp = b.kline_timestamp "
+    "WHERE b.reason IS NOT NULL"
+)
+
+# A NULL in a version counts as less than any value.
+_VERSION = ("({0}.updated_timestamp, {0}.source_timestamp IS NOT NULL, coalesce({0}.source_timestamp, 0), "
+            "{0}.source_symbol IS NOT NULL, coalesce({0}.source_symbol, ''))")
+
+COMPACTED_EVENTS_SQL = (
+    "SELECT DISTINCT * FROM futures_exchanges_events_1h old WHERE NOT EXISTS (SELECT 1 FROM futures_exchanges_events_1h new WHERE "
+    + " AND ".join(f"new.{c} = old.{c}" for c in schemas.EVENT_TABLE.fieldNames()[:6])
+    + f" AND {_VERSION.format('new')} > {_VERSION.format('old')} AND "
+    + " AND ".join(f"(old.{m} IS NULL OR new.{m} IS NOT NULL)" for m in schemas.METRIC_NAMES)
+    + ")"
+)
+
+CORRELATED_MARKETS_SQL = (
+    f"WITH closes AS MATERIALIZED (SELECT agg_timestamp, exchange, market, price_close FROM ({RAW_TO_HOURLY_SQL})), "
+    "moves AS MATERIALIZED (SELECT h.agg_timestamp, h.exchange, h.market, h.price_close / b.price_close - 1 AS move FROM closes h "
+    "JOIN closes b ON b.exchange = h.exchange AND b.market = h.market AND b.agg_timestamp = h.agg_timestamp - 3600000 "
+    "WHERE h.price_close > 0 AND b.price_close > 0) "
+    "SELECT a.exchange, a.market AS market_a, b.market AS market_b, count(*) AS hours, CASE WHEN min(a.move) < max(a.move) "
+    "AND min(b.move) < max(b.move) THEN corr(a.move, b.move) END AS correlation FROM moves a JOIN moves b "
+    "ON b.exchange = a.exchange AND b.agg_timestamp = a.agg_timestamp AND a.market < b.market GROUP BY ALL HAVING count(*) >= 2"
+)

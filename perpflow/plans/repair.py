@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from perpflow import feeds, schemas
-from perpflow.functions.columns import HOUR_MS, day_of, hour_floor, market_of
+from perpflow.functions.columns import HOUR_MS, day_of, hour_floor, market_of, strict_long
 from perpflow.operators import aggregate, events, ingest
+from perpflow.operators.latest import latest_revisions, newest_per_key
 from perpflow.plans import batch
 from perpflow.plans.backfill import fetch_requests
 from perpflow.plans.ingest import RowSets
+from perpflow.sources.backfill import page_ms
 from perpflow.sources.history import Exchange
 from perpflow.sources.tables import Bounds, TableFolder, Warehouse
+from perpflow.streaming import decode
 
 EVENTS, HOURLY = "futures_exchanges_events_1h", "futures_aggregates_1h"
 CANDLE_FEEDS = (feeds.BINANCE_KLINE, feeds.BYBIT_KLINE)
@@ -147,3 +150,87 @@ def candle_gap_repair(store: TableFolder | Warehouse, listed: DataFrame, exchang
         result = counted.agg(F.count("added.hour").alias("recovered_hours"))
         out.rewrite("candle_gaps", result, write_id, stamp_ms=run_ms)
     return out.written("candle_gaps", write_id)
+
+
+# Unfinished and unreadable candles ----------------------------------------------
+
+def broken_candles(store: TableFolder | Warehouse, run_ms: int) -> DataFrame:
+    """Past hours whose newest candle was stored before the hour ended
+    ('partial') or has a price or volume that is no number ('corrupt')."""
+    parts = []
+    for feed in CANDLE_FEEDS:
+        before = store.read(feed.table).where(~F.col("updated_timestamp").eqNullSafe(F.lit(run_ms)))
+        end = F.col("kline_timestamp") + HOUR_MS
+        reason = F.when(F.col("updated_timestamp") < end, "partial").when(~events.is_readable(feed), "corrupt")
+        parts.append(latest_revisions(before, feed).where(end <= run_ms).select(
+            F.lit(feed.exchange).alias("exchange"), "symbol", "kline_timestamp", reason.alias("reason"), F.col("close").alias("stored_close")))
+    return parts[0].unionByName(parts[1]).where("reason is not null")
+
+
+def _final_candles(pages: DataFrame, feed: feeds.Feed, run_ms: int) -> DataFrame:
+    """The last readable candle that ``pages`` hold for each symbol and hour,
+    as raw rows."""
+    alone = ingest.single_item_pages(pages.where(F.col("exchange") == feed.exchange), feed.exchange)
+    rows = ingest.raw_rows(ingest.parse_pages(alone, feed), feed, run_ms, keep=("item_index", "skip")).where(events.is_readable(feed))
+    # Of records with one time, Binance lists the last one last, Bybit first.
+    if feed == feeds.BINANCE_KLINE:
+        time, place = F.col("open_time"), F.col("item_index")
+    else:
+        time, place = strict_long("start_time"), -F.col("item_index")
+    ranked = rows.withColumns({"_time": time, "_earlier": -F.col("skip"), "_place": place})
+    keys = [("_symbol", F.lower("symbol")), ("_hour", F.col("kline_timestamp"))]
+    return newest_per_key(ranked, keys, ["_time", "_earlier", "_place", *feed.schema.fieldNames()])
+
+
+def candle_value_repair(store: TableFolder | Warehouse, listed: DataFrame, exchange: Exchange, out: Warehouse, run_ms: int) -> DataFrame:
+    """Fetch the final candle of every past hour whose newest stored one is
+    unfinished or unreadable, and append it to the raw tables, stamped
+    ``run_ms``, which must be later than every stored stamp.
+
+    ``listed`` has the ``exchange`` and ``symbol`` of every market as the
+    exchange writes it. Broken hours that fit one answer share a request.
+    Returns each broken candle's close and that of its replacement, NULL where
+    the exchange has no readable one; such candles stay as they are."""
+    write_id = f"value-repair-{run_ms}"
+    with _kept(broken_candles(store, run_ms)) as broken:
+        names = listed.select("exchange", F.col("symbol").alias("listed"), F.lower("symbol").alias("symbol")).distinct()
+        width = F.when(F.col("exchange") == "binance", F.lit(page_ms("binance"))).otherwise(F.lit(page_ms("bybit")))
+        hour = hour_floor("kline_timestamp")
+        requests = broken.join(names, ["exchange", "symbol"]).groupBy("exchange", "listed", F.floor(hour / width).alias("page")).agg(
+            F.min(hour).alias("start_ms"), (F.max(hour) + HOUR_MS - 1).alias("end_ms"))
+        requests = requests.select(F.xxhash64(F.lit(run_ms), "exchange", "listed", "page").alias("fetch_id"), "exchange",
+                                   F.lit("kline").alias("feed"), F.col("listed").alias("symbol"), "start_ms", "end_ms")
+        fetch_requests(requests, exchange, out, run_ms)
+        pages = out.scan_own("fetched_pages").where(F.col("run_id") == run_ms)
+        added = []
+        for feed in CANDLE_FEEDS:
+            wanted = broken.where(F.col("exchange") == feed.exchange).select(F.col("symbol").alias("_symbol"), F.col("kline_timestamp").alias("_hour"))
+            out.rewrite(feed.table, _final_candles(pages, feed, run_ms).join(wanted, ["_symbol", "_hour"], "left_semi"), write_id)
+            added.append(out.written(feed.table, write_id).select(
+                F.lit(feed.exchange).alias("exchange"), F.lower("symbol").alias("symbol"), "kline_timestamp", F.col("close").alias("fetched_close")))
+        result = broken.join(added[0].unionByName(added[1]), ["exchange", "symbol", "kline_timestamp"], "left")
+        out.rewrite("candle_repairs", result, write_id, stamp_ms=run_ms)
+    return out.written("candle_repairs", write_id)
+
+
+# Dead letters ---------------------------------------------------------------------
+
+def dead_letter_replay(store: Warehouse, letters: DataFrame, run_ms: int) -> DataFrame:
+    """Recover the events of dead letters whose only fault is their wrapping,
+    append them to the event table and bring their hours up to date.
+
+    ``letters`` has one row for each undecodable message. An event counts as
+    written when it was processed, or else published, so that it doesn't
+    outrank newer versions. Recovered messages are noted last and never
+    replayed again; a stopped run is started again with the same ``run_ms``,
+    which must be later than every stored stamp. Returns the recovered events."""
+    write_id = f"dead-letters-{run_ms}"
+    replayed = store.scan_own("replayed_events").where(F.col("run_ms") != run_ms).select("message_id").distinct()
+    found = decode.recovered_events(letters.join(replayed, "message_id", "left_anti"))
+    written = F.coalesce("processed_timestamp", F.unix_millis("publish_time"))
+    with _kept(decode.flatten(found, written, keep=("message_id", "position"))) as recovered:
+        store.rewrite(EVENTS, recovered, write_id)
+        keys = recovered.where("event_timestamp is not null").select(F.col("event_timestamp").alias("agg_timestamp"), "exchange", "market")
+        append_hourly_versions(store, keys.distinct(), run_ms, write_id)
+        store.rewrite("replayed_events", recovered.withColumn("run_ms", F.lit(run_ms)), write_id, stamp_ms=run_ms)
+    return store.written("replayed_events", write_id).drop("run_ms")

@@ -215,6 +215,15 @@ def exchange_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate.exchange_spread(_folder(spark, data_dir).read("futures_aggregates_1h"))
 
 
+def event_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _warehouse(spark, data_dir, "event-compaction", layered=False)
+    return batch.event_table_compaction(_folder(spark, data_dir).read("futures_exchanges_events_1h"), out)
+
+
+def market_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.market_correlation(_folder(spark, data_dir), REPLAY_RUN_MS, ALL)
+
+
 def binance_market_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.binance_market_hours(_folder(spark, data_dir), REPLAY_RUN_MS, ALL)
 
@@ -341,6 +350,14 @@ def candle_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.candle_gap_repair(folder, records, history.stored_exchange(records), out, REPLAY_RUN_MS)
 
 
+def candle_value_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unfinished and unreadable candles, replaced from the stored history."""
+    folder = _folder(spark, data_dir)
+    records = folder.read("exchange_history")
+    out = _warehouse(spark, data_dir, "value-repair", layered=False)
+    return repair.candle_value_repair(folder, records, history.stored_exchange(records), out, REPLAY_RUN_MS)
+
+
 def history_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candle and funding history fetched for every recorded request, with
     the recorded responses standing in for the exchanges: up to three
@@ -392,6 +409,11 @@ def message_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_aside(spark, data_dir, "message_dead_letters", letters)
 
 
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    letters = decode.dead_letters(_folder(spark, data_dir).read("event_messages"))
+    return repair.dead_letter_replay(_warehouse(spark, data_dir, "dead-letters"), letters, REPLAY_RUN_MS)
+
+
 def event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_folder(spark, "event-publish")
     events_flat = batch.all_exchange_events(_folder(spark, data_dir), REPLAY_RUN_MS, ALL)

@@ -159,6 +159,14 @@ FETCHED_PAGES = T.StructType(
 CANDLE_GAPS = _schema(
     ("exchange", S), ("symbol", S), ("start_ms", L), ("end_ms", L), ("missing_hours", L), ("recovered_hours", L),
 )
+# Candles that were unfinished or unreadable, and what took their place.
+CANDLE_REPAIRS = _schema(
+    ("exchange", S), ("symbol", S), ("kline_timestamp", L), ("reason", S), ("stored_close", S), ("fetched_close", S),
+)
+# Events recovered from dead letters: the message, the event's place in it, and the run.
+REPLAYED_EVENTS = T.StructType(
+    _schema(("message_id", S), ("position", T.IntegerType())).fields + EVENT_TABLE.fields + _schema(("run_ms", L)).fields
+)
 INGESTED_PAGES = _schema(("page_id", L), ("feed_table", S), ("run_ms", L), ("received_ms", L))
 INGEST_BATCHES = _schema(("batch_id", S), ("feed_table", S), ("run_ms", L), ("state", S))
 APPEND_REJECTS = _schema(("table_name", S), ("reason", S), ("row_json", S), ("written_ms", L))
@@ -184,6 +192,8 @@ TABLES: dict[str, tuple[T.StructType, str | None]] = {
     "backfill_requests": (BACKFILL_REQUESTS, None),
     "fetched_pages": (FETCHED_PAGES, None),
     "candle_gaps": (CANDLE_GAPS, None),
+    "candle_repairs": (CANDLE_REPAIRS, None),
+    "replayed_events": (REPLAYED_EVENTS, None),
     "ingested_pages": (INGESTED_PAGES, "received_ms"),
     "ingest_batches": (INGEST_BATCHES, None),
     "append_rejects": (APPEND_REJECTS, None),

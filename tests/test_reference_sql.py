@@ -63,6 +63,10 @@ CASES = {
     "late_revision_refresh": sql.STALE_HOURS_REFRESHED_SQL,
     "candle_gap_repair": sql.MISSING_CANDLE_HOURS_SQL,
     "topic_to_hourly": sql.RAW_TO_HOURLY_SQL,
+    "candle_value_repair": sql.BROKEN_CANDLES_REPLACED_SQL,
+    "event_table_compaction": sql.COMPACTED_EVENTS_SQL,
+    "market_correlation": sql.CORRELATED_MARKETS_SQL,
+    "dead_letter_replay": sql.RECOVERED_DEAD_LETTERS_SQL,
 }
 
 
