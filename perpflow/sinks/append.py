@@ -21,7 +21,7 @@ from perpflow.sources.tables import Warehouse, table_schema
 def check_rows(batch: DataFrame, name: str, required: Sequence[str]) -> DataFrame:
     """The batch bound to table ``name``'s schema by name, with a
     ``_misfit`` column naming the first problem of each row (NULL if none)
-    and ``_row`` holding the original row as JSON."""
+    and ``_row`` holding such a row as JSON."""
     schema = table_schema(name)
     have = dict(batch.dtypes)
     cells, problems = [], []
@@ -36,7 +36,7 @@ def check_rows(batch: DataFrame, name: str, required: Sequence[str]) -> DataFram
             problems.append(F.when(value.isNull(), F.lit(f"null:{f.name}")))
         cells.append(value.alias(f.name))
     misfit = F.coalesce(*problems) if problems else F.lit(None).cast("string")
-    return batch.select(*cells, misfit.alias("_misfit"), F.to_json(F.struct(*batch.columns)).alias("_row"))
+    return batch.select(*cells, misfit.alias("_misfit"), F.when(misfit.isNotNull(), F.to_json(F.struct(*batch.columns))).alias("_row"))
 
 
 def append_checked(out: Warehouse, name: str, batch: DataFrame, required: Sequence[str],
