@@ -36,11 +36,14 @@ CONTENT = frozenset(("article", "main"))
 FRAME_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar".split())
 # Words in a class or id that declare a part of the page's frame.
 FRAME_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|newsletter|subscribe"
+    r"(?:^|[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|newsletter|subscribe"
     r"|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|sidebar|side|widget|footer|masthead|topbar|toolbar|share|social"
-    r"|comments?|disqus|replies|related|recommended|login|search)(?:$|[\s_-])",
+    r"|comments?|disqus|replies|related|recommended|login|search)(?:$|[_-])",
     re.IGNORECASE,
 )
+# Names of a page's layout, which mention what it has, and names of its content.
+LAYOUT_NAME = re.compile(r"(?:no|has|with|without|hide|is|layout)[_-]|.*[_-](?:layout|page|template)$", re.IGNORECASE)
+CONTENT_NAMES = frozenset("content main article post entry story".split())
 # Nodes under this importance are removed, once so many pages show them.
 LEAST_IMPORTANCE, LEAST_PAGES = 0.3, 5
 
@@ -58,6 +61,11 @@ class _Node(NamedTuple):
     hidden: bool
     framed: bool
     article: bool
+    in_form: bool  # framed by a form alone, which may hold the whole page
+
+
+def _declares_frame(name: str) -> bool:
+    return bool(FRAME_NAME.search(name)) and not LAYOUT_NAME.match(name)
 
 
 class _Blocks(HTMLParser):
@@ -65,7 +73,7 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [_Node("", "", False, False, False)]
+        self.open = [_Node("", "", False, False, False, False)]
         self.blocks: list[Block] = []
         self.parts: list[str] = []
 
@@ -88,19 +96,25 @@ class _Blocks(HTMLParser):
             if any(node.tag == "p" for node in self.open):
                 self._close("p")
         above, given = self.open[-1], dict(attrs)
-        name = " ".join(filter(None, (given.get("class"), given.get("id"))))
-        article = above.article or tag in CONTENT or given.get("role") == "main" or given.get("itemprop") == "articleBody"
-        framed = (
-            above.framed
-            or tag in FRAME
+        names = f"{given.get('class') or ''} {given.get('id') or ''}".split()
+        main = tag == "main" or given.get("role") == "main"
+        article = above.article or main or tag in CONTENT or given.get("itemprop") == "articleBody"
+        # A name that speaks for content leaves the matter to the style tree.
+        content = tag in CONTENT or any(name.lower() in CONTENT_NAMES for name in names)
+        frame = (
+            (tag in FRAME and tag != "form")
             or (tag == "header" and not article)
             or given.get("role") in FRAME_ROLES
-            or (tag not in ("html", "body", *CONTENT) and bool(FRAME_NAME.search(name)))
+            or (tag not in ("html", "body") and not content and any(map(_declares_frame, names)))
         )
+        # The main element is never part of a frame, whatever it stands in.
+        inherited = above.framed and not main and not (above.in_form and content)
+        framed = inherited or frame or tag == "form"
+        in_form = framed and not frame and (above.in_form if inherited else True)
         hidden = above.hidden or tag in HIDDEN or "hidden" in given
         style = f"{tag}.{given['class']}" if given.get("class") else tag
         path = above.path if tag in INLINE else f"{above.path}/{style}"
-        self.open.append(_Node(tag, path, hidden, framed, article))
+        self.open.append(_Node(tag, path, hidden, framed, article, in_form))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
