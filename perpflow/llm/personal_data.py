@@ -141,4 +141,4 @@ def sanitise(docs: DataFrame, **thresholds: float) -> DataFrame:
     for each protected value and each revealing word."""
     found = find_personal_data(docs, **thresholds)
     spans = by_place(F.concat(labelled(KINDS), F.col("terms")), KINDS + TERM_KINDS)
-    return found.select("doc_id", masked(F.col("text"), spans).alias("text"))
+    return found.withColumn("spans", spans).select("doc_id", masked(F.col("text"), "spans").alias("text"))

@@ -2,18 +2,17 @@
 
 A rule's regular expression can match a text only if the text holds certain
 three-letter sequences. These are derived from the expression as a Boolean
-query. The index has a posting for each row and each trigram that some rule
-asks for; the expression itself runs only on the few rows whose postings
-satisfy the query. A row's postings stay with it, so repeated rows and rows
-without an id are searched like any other. Rules without mandatory trigrams
-run on every row.
+query. The index has a posting for each text and each trigram that some rule
+asks for; the expression itself runs only on the few texts whose postings
+satisfy the query. Texts are known by their hash, so repeated rows and rows
+without an id are searched like any other; two texts with one hash may be
+searched in vain, but never missed. Rules without mandatory trigrams run on
+every text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 from re import _constants as ops
 from re import _parser as parser
 
@@ -21,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perpflow.llm.spans import by_place, labelled, masked, with_spans, with_text
+from perpflow.llm.storage import stored
 
 # Rule names and patterns, in the order in which spans at one place are listed.
 RULES = {
@@ -66,12 +66,28 @@ def trigram_query(pattern: str) -> list[set[str]]:
     ]
 
 
-def _satisfied(postings: Column) -> Column:
-    """The rules whose trigram query holds for a row's postings."""
-    queries = {rule: trigram_query(pattern) for rule, pattern in RULES.items()}
-    holds = lambda trigrams: F.size(F.array_except(F.array(*map(F.lit, sorted(trigrams))), postings)) == 0
-    named = [F.when(reduce(or_, map(holds, query)), F.lit(rule)) for rule, query in queries.items() if all(query)]
-    return F.array_compact(F.array(*named))
+def _candidates(texts: DataFrame) -> DataFrame:
+    """``text_key`` and ``rules``: the rules whose trigram query the postings
+    of a text satisfy. Texts that satisfy none are left out."""
+    clauses = [
+        (rule, number, trigram, len(trigrams))
+        for rule, pattern in RULES.items()
+        for number, trigrams in enumerate(trigram_query(pattern))
+        for trigram in sorted(trigrams)
+    ]
+    wanted = sorted({trigram for _, _, trigram, _ in clauses})
+    held = F.array_compact(F.array(*(F.when(F.contains("lowered", F.lit(trigram)), trigram) for trigram in wanted)))
+    lowered = texts.select("text_key", F.lower("text").alias("lowered"))
+    postings = lowered.select("text_key", F.explode(held).alias("trigram"))
+    queries = texts.sparkSession.createDataFrame(clauses, "rule string, clause int, trigram string, needed int")
+    return (
+        postings.join(F.broadcast(queries), "trigram")
+        .groupBy("text_key", "rule", "clause", "needed")
+        .agg(F.count_distinct("trigram").alias("held"))
+        .where(F.col("held") == F.col("needed"))
+        .groupBy("text_key")
+        .agg(F.collect_set("rule").alias("rules"))
+    )
 
 
 def _long_enough(span: Column) -> Column:
@@ -87,11 +103,9 @@ def find_secrets(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     than ``doc_id`` and ``text`` are ignored; an empty table gives an empty
     result.
     """
-    texts = docs.select("doc_id", *keep, F.coalesce("text", F.lit("")).alias("text"))
-    wanted = sorted({trigram for pattern in RULES.values() for trigrams in trigram_query(pattern) for trigram in trigrams})
-    lowered = texts.withColumn("lowered", F.lower("text"))
-    held = F.filter(F.array(*map(F.lit, wanted)), lambda trigram: F.contains("lowered", trigram))
-    narrowed = lowered.withColumn("postings", held).withColumn("rules", _satisfied(F.col("postings"))).drop("lowered", "postings")
+    texts = docs.select("doc_id", *keep, F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
+    # Written first, so that the join knows its size: few texts are candidates.
+    narrowed = texts.join(stored(_candidates(texts), "secret-candidates"), "text_key", "left").drop("text_key")
     unindexed = {rule for rule, pattern in RULES.items() if not all(trigram_query(pattern))}
     where = {
         rule: F.col("text") if rule in unindexed else F.when(F.array_contains("rules", rule), F.col("text")) for rule in RULES
@@ -104,4 +118,5 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     """Every document with a mark in place of each secret. All columns stay;
     ``n_chars``, if there is one, follows the text."""
     found = find_secrets(docs.select("doc_id", "text", F.struct("*").alias("document")), keep=("document",))
-    return with_text(found, docs, masked(F.col("text"), by_place(labelled(tuple(RULES)), tuple(RULES))))
+    found = found.withColumn("spans", by_place(labelled(tuple(RULES)), tuple(RULES)))
+    return with_text(found, docs, masked(F.col("text"), "spans"))
