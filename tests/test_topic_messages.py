@@ -189,3 +189,13 @@ def test_stream_route_equals_the_batch_route_on_stored_messages(spark, data_root
         batched = replay_jobs.flatten_events(spark, folder).drop("updated_timestamp")
         assert streamed.count() == batched.count()
         assert streamed.exceptAll(batched).count() == 0 and batched.exceptAll(streamed).count() == 0
+
+
+def test_a_batch_of_several_files_refreshes_each_hour_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "MESSAGES_IN_FLIGHT", 1)
+    folder, out = f"{scratch}/topic", Warehouse(spark, f"{scratch}/tables")
+    for start, value in enumerate((GOOD_1, GOOD_1.replace('"price_open": 1.5', '"price_open": 4.5'))):
+        _topic(spark, folder, [value], start=start)
+    jobs.start_hourly_refresh(spark, folder, out, f"{scratch}/checkpoint", available_now=True).awaitTermination()
+    assert [r.price_open for r in out.read("futures_aggregates_1h").collect()] == [4.5]
+    assert out.read("futures_exchanges_events_1h").count() == 2
