@@ -199,3 +199,14 @@ def test_a_batch_of_several_files_refreshes_each_hour_once(spark, scratch, monke
     jobs.start_hourly_refresh(spark, folder, out, f"{scratch}/checkpoint", available_now=True).awaitTermination()
     assert [r.price_open for r in out.read("futures_aggregates_1h").collect()] == [4.5]
     assert out.read("futures_exchanges_events_1h").count() == 2
+
+
+def test_published_events_are_stored_in_one_write_however_many_there_are(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "MESSAGES_IN_FLIGHT", 1)
+    written, write = [], jobs._write_batch
+    monkeypatch.setattr(jobs, "_write_batch", lambda out, messages, *rest: (written.append(messages.count()), write(out, messages, *rest)))
+    store = Warehouse(spark, f"{scratch}/raw")
+    store.append(feeds.BYBIT_FUNDING.table, R.frame(spark, schemas.BYBIT_FUNDING, [R.bybit_funding(ts=H + i * HOUR) for i in range(3)]))
+    out = Warehouse(spark, f"{scratch}/tables")
+    hourly = jobs.topic_to_hourly(store, [feeds.BYBIT_FUNDING], f"{scratch}/topic", out, f"{scratch}/checkpoint", H + 9 * HOUR, Bounds())
+    assert written == [3] and hourly.count() == 3
