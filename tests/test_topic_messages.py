@@ -210,3 +210,25 @@ def test_published_events_are_stored_in_one_write_however_many_there_are(spark,
     out = Warehouse(spark, f"{scratch}/tables")
     hourly = jobs.topic_to_hourly(store, [feeds.BYBIT_FUNDING], f"{scratch}/topic", out, f"{scratch}/checkpoint", H + 9 * HOUR, Bounds())
     assert written == [3] and hourly.count() == 3
+
+
+def test_small_files_share_a_slice_and_a_late_day_is_opened_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "MESSAGES_IN_FLIGHT", 4)
+    folder, held, write = f"{scratch}/the topic", [], jobs._write_batch
+    for start, values in enumerate(([GOOD_1] * 2, [GOOD_2, BAD[0]], [NO_PAYLOAD] * 3)):
+        _topic(spark, folder, values, start=10 * start)
+
+    def counted(out, messages, *rest):
+        held.append(messages.count())
+        write(out, messages, *rest)
+
+    monkeypatch.setattr(jobs, "_write_batch", counted)
+    out = Warehouse(spark, f"{scratch}/tables")
+    q = jobs.start_event_ingest(spark, folder, out, f"{scratch}/checkpoint", trigger_seconds=1)
+    q.processAllAvailable()
+    q.stop()
+    assert held == [4, 3]
+    stored = out.read("futures_exchanges_events_1h")
+    assert stored.count() == 6 and jobs.stored_dead_letters(out).count() == 1
+    assert len({os.path.dirname(file) for file in stored.inputFiles()}) == 1
+    assert not os.listdir(f"{scratch}/tables/_aside")
