@@ -141,3 +141,13 @@ def test_one_feed_goes_through_the_topic_alone(spark, scratch):
         hourly = stream_jobs.topic_to_hourly(
             store, [feeds.BYBIT_FUNDING], f"{scratch}/topic", out, f"{scratch}/checkpoint", RUN, stream_jobs.Bounds())
         assert [(r.agg_timestamp, r.funding_rate, r.oi_open, r.updated_timestamp) for r in hourly.collect()] == [(H, 0.5, None, RUN)]
+
+
+def test_a_stored_history_is_asked_once_for_any_number_of_requests(spark, scratch, monkeypatch):
+    monkeypatch.setattr(backfill, "REQUESTS_PER_BATCH", 1)
+    records = [("AUSDT", H + i * HOUR, _candle(H + i * HOUR)) for i in (0, 199, 200, 399)]
+    out = Warehouse(spark, scratch)
+    plan = _plan(spark, (1, "AUSDT", H, H + 199 * HOUR), (2, "AUSDT", H + 200 * HOUR, H + 399 * HOUR), (3, "BUSDT", H, H + HOUR))
+    found = backfill.fetch_requests(plan, stored_exchange(_history(spark, records)), out, RUN).collect()
+    assert {(r.fetch_id, r.state, r.n_records) for r in found} == {(1, "fetched", 2), (2, "fetched", 2), (3, "fetched", 0)}
+    assert {r.batch for r in found} == {0}
