@@ -232,3 +232,13 @@ def test_small_files_share_a_slice_and_a_late_day_is_opened_once(spark, scratch,
     assert stored.count() == 6 and jobs.stored_dead_letters(out).count() == 1
     assert len({os.path.dirname(file) for file in stored.inputFiles()}) == 1
     assert not os.listdir(f"{scratch}/tables/_aside")
+
+
+def test_a_backlog_of_small_files_is_drained_in_one_write(spark, scratch, monkeypatch):
+    written, write = [], jobs._write_batch
+    monkeypatch.setattr(jobs, "_write_batch", lambda out, *rest: (written.append(rest[1]), write(out, *rest)))
+    for start in range(3):
+        _topic(spark, f"{scratch}/topic", [GOOD_1], start=start)
+    out = Warehouse(spark, f"{scratch}/tables")
+    jobs.drain_events(spark, f"{scratch}/topic", out, f"{scratch}/checkpoint")
+    assert len(written) == 1 and out.read("futures_exchanges_events_1h").count() == 3
