@@ -242,3 +242,21 @@ def test_a_backlog_of_small_files_is_drained_in_one_write(spark, scratch, monkey
     out = Warehouse(spark, f"{scratch}/tables")
     jobs.drain_events(spark, f"{scratch}/topic", out, f"{scratch}/checkpoint")
     assert len(written) == 1 and out.read("futures_exchanges_events_1h").count() == 3
+
+
+def test_slices_are_parted_into_events_and_dead_letters_once_a_batch(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "MESSAGES_IN_FLIGHT", 2)
+    appended, append = [], Warehouse.append
+    monkeypatch.setattr(Warehouse, "append", lambda self, name, *rest, **named: (appended.append(name), append(self, name, *rest, **named))[1])
+    for start, values in enumerate(([GOOD_1, BAD[0]], [GOOD_2, BAD[1]], [NO_PAYLOAD])):
+        _topic(spark, f"{scratch}/topic", values, start=10 * start)
+    out = Warehouse(spark, f"{scratch}/tables")
+    q = jobs.start_event_ingest(spark, f"{scratch}/topic", out, f"{scratch}/checkpoint", trigger_seconds=1)
+    q.processAllAvailable()
+    q.stop()
+    assert appended == ["futures_exchanges_events_1h", "message_dead_letters"]
+    stored = out.read("futures_exchanges_events_1h").orderBy("updated_timestamp").collect()
+    assert [(r.exchange, r.event, r.price_open, r.volume_base) for r in stored] == [
+        ("binance", "price", 1.5, None), ("bybit", "volume", None, 3.0), ("bybit", "price", None, None)]
+    assert len({r.updated_timestamp for r in stored} - {None}) == 3
+    assert {(r.message_id, r.value) for r in jobs.stored_dead_letters(out).collect()} == {("id1", BAD[0]), ("id11", BAD[1])}
