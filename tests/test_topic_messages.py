@@ -260,3 +260,14 @@ def test_slices_are_parted_into_events_and_dead_letters_once_a_batch(spark, scra
         ("binance", "price", 1.5, None), ("bybit", "volume", None, 3.0), ("bybit", "price", None, None)]
     assert len({r.updated_timestamp for r in stored} - {None}) == 3
     assert {(r.message_id, r.value) for r in jobs.stored_dead_letters(out).collect()} == {("id1", BAD[0]), ("id11", BAD[1])}
+
+
+def test_a_large_file_is_not_read_again_for_every_slice(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "MESSAGES_IN_FLIGHT", 2)
+    read, write = [], jobs._write_batch
+    monkeypatch.setattr(jobs, "_write_batch", lambda out, messages, *rest: (read.append(set(messages.inputFiles())), write(out, messages, *rest)))
+    _topic(spark, f"{scratch}/topic", [GOOD_1, GOOD_2, BAD[0], NO_PAYLOAD, GOOD_1])
+    out = Warehouse(spark, f"{scratch}/tables")
+    jobs.drain_events(spark, f"{scratch}/topic", out, f"{scratch}/checkpoint")
+    assert len(read) == 3 and sum(map(len, read)) == len(set().union(*read))
+    assert out.read("futures_exchanges_events_1h").count() == 4 and jobs.stored_dead_letters(out).count() == 1
